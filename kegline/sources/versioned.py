@@ -1,0 +1,147 @@
+"""Tables replaced atomically by publishing new versions.
+
+A table root holds immutable version folders and an append-only commit log::
+
+    <root>/v/<version>/...            data written by one Spark job
+    <root>/_commits/                  JSON lines, one per published version
+
+A version becomes visible only when its commit line is appended, after the
+data job has succeeded, so readers never see a half-written table and a
+failed write leaves the previous version in place. A commit either replaces
+the whole table or replaces some values of one partition column (for
+example one crawl's output); readers take, per partition value, the newest
+commit that covers it. Nothing is ever deleted; retiring old versions is a
+storage-retention decision left to the operator of the table.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+SUPPORTED_FORMATS = ("parquet", "json")
+
+COMMIT_DDL = "version STRING, committed_ns BIGINT, fmt STRING, partition_by ARRAY<STRING>, replaced ARRAY<STRING>, whole BOOLEAN"
+
+
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def check_format(fmt: str) -> None:
+    if fmt not in SUPPORTED_FORMATS:
+        raise ValueError(f"unsupported table format {fmt!r}; use one of {SUPPORTED_FORMATS}")
+
+
+def publish(
+    df: DataFrame,
+    root: str,
+    *,
+    partition_by: tuple[str, ...] = (),
+    fmt: str = "parquet",
+    replace_values: list | None = None,
+    writer_options: dict | None = None,
+) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and commit it.
+
+    ``replace_values`` (only with exactly one partition column) replaces just
+    those partition values and keeps the rest of the table; otherwise the
+    whole table is replaced. Returns the version name.
+    """
+    check_format(fmt)
+    if replace_values is not None and len(partition_by) != 1:
+        raise ValueError("partial replacement needs exactly one partition column")
+    spark = df.sparkSession
+    version = _new_version()
+    path = f"{root}/v/{version}"
+    writer = df.write.mode("errorifexists").options(**(writer_options or {}))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.format(fmt).save(path)
+    record = {
+        "version": version,
+        "committed_ns": time.time_ns(),
+        "fmt": fmt,
+        "partition_by": list(partition_by),
+        "replaced": None if replace_values is None else [None if v is None else str(v) for v in replace_values],
+        "whole": replace_values is None,
+    }
+    spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1).write.mode("append").text(
+        f"{root}/_commits"
+    )
+    return version
+
+
+def _commits(spark: SparkSession, root: str) -> list[dict]:
+    """Commit records in publish order. The log has one short line per
+    publish, so it is read on the driver."""
+    try:
+        rows = spark.read.schema(COMMIT_DDL).json(f"{root}/_commits").collect()
+    except Exception as exc:  # no commit yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
+    out = [r.asDict() for r in rows]
+    out.sort(key=lambda r: (r["committed_ns"], r["version"]))
+    return out
+
+
+def exists(spark: SparkSession, root: str) -> bool:
+    return bool(_commits(spark, root))
+
+
+def read(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
+    """The visible rows of the table at ``root``.
+
+    Pass ``schema`` to keep partition columns typed as written (a partition
+    value like ``"01"`` must not turn into the integer 1) and to read a table
+    whose every partition value is null.
+    """
+    commits = _commits(spark, root)
+    if not commits:
+        raise FileNotFoundError(f"no published version under {root}")
+    last_whole = max(i for i, c in enumerate(commits) if c["whole"]) if any(c["whole"] for c in commits) else None
+    live = commits[last_whole:] if last_whole is not None else commits
+    owner: dict = {}
+    for i, c in enumerate(live):
+        if not c["whole"]:
+            for v in c["replaced"]:
+                owner[v] = i
+    parts = []
+    for i, c in enumerate(live):
+        reader = spark.read.format(c["fmt"])
+        if schema is not None:
+            reader = reader.schema(schema)
+        path = f"{root}/v/{c['version']}"
+        df = reader.load(path)
+        if c["whole"]:
+            taken = [v for v, j in owner.items() if j > i]
+            if taken:
+                col = F.col(c["partition_by"][0]).cast("string")
+                named = [v for v in taken if v is not None]
+                keep = (col.isNull() | ~col.isin(named)) if named else F.lit(True)
+                if None in taken:
+                    keep = keep & col.isNotNull()
+                df = df.where(keep)
+        else:
+            mine = [v for v, j in owner.items() if j == i]
+            col = F.col(c["partition_by"][0]).cast("string")
+            cond = col.isin([v for v in mine if v is not None]) if any(v is not None for v in mine) else F.lit(False)
+            if None in mine:
+                cond = cond | col.isNull()
+            df = df.where(cond)
+        parts.append(df)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def version_paths(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all visible versions (for tools that read files directly)."""
+    return [f"{root}/v/{c['version']}" for c in _commits(spark, root)]
