@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kegline.plans import layers, record_reports as rr, snapshot_reports as sr
+from kegline.plans import history_reports as hr, layers, record_reports as rr, response_reports as rs, snapshot_reports as sr
 from tests.conftest import assert_same_bag
 
 CASES = [
@@ -31,6 +31,15 @@ CASES = [
     (layers.gold_per_crawl, layers.GOLD_PER_CRAWL_SQL),
     (layers.bronze_json_round_trip, layers.BRONZE_JSON_ROUND_TRIP_SQL),
     (layers.silver_compaction, layers.SILVER_COMPACTION_SQL),
+    (hr.brewery_lifecycle, hr.BREWERY_LIFECYCLE_SQL),
+    (hr.new_breweries_by_month, hr.NEW_BREWERIES_BY_MONTH_SQL),
+    (hr.record_count_anomalies, hr.RECORD_COUNT_ANOMALIES_SQL),
+    (hr.latest_brewery_state, hr.LATEST_BREWERY_STATE_SQL),
+    (rs.effective_responses, rs.EFFECTIVE_RESPONSES_SQL),
+    (rs.page_gap_check, rs.PAGE_GAP_CHECK_SQL),
+    (rs.response_latency_percentiles, rs.RESPONSE_LATENCY_PERCENTILES_SQL),
+    (rs.late_response_report, rs.LATE_RESPONSE_REPORT_SQL),
+    (rs.crawl_sessions, rs.CRAWL_SESSIONS_SQL),
 ]
 
 
