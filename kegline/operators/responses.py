@@ -113,13 +113,16 @@ def crawl_chains(crawl_runs: DataFrame, max_depth: int = 32) -> Chains:
     m = chain.join(maybe_broadcast(runs, small), "crawl_id")
     roots = runs.select(F.col("crawl_id").alias("chain_id"), F.col("start_page").alias("chain_start"))
     m = m.join(maybe_broadcast(roots, small), "chain_id")
-    w = Window.partitionBy("chain_id").orderBy(
-        F.when(F.col("crawl_id") == F.col("chain_id"), 0).otherwise(1), "start_page", "started_at", "crawl_id"
-    )
+    is_root = F.col("crawl_id") == F.col("chain_id")
     m = m.select(
-        "crawl_id", "chain_id", "chain_start",
-        F.when(F.col("crawl_id") == F.col("chain_id"), F.col("chain_start")).otherwise(F.col("start_page")).alias("member_start"),
-    ).withColumn("member_end", F.lead("member_start").over(w))
+        "crawl_id", "chain_id", "chain_start", "started_at",
+        F.when(is_root, F.col("chain_start")).otherwise(F.col("start_page")).alias("member_start"),
+        F.when(is_root, 0).otherwise(1).alias("_root_last"),
+    )
+    w = Window.partitionBy("chain_id").orderBy("_root_last", "member_start", "started_at", "crawl_id")
+    m = m.withColumn("member_end", F.lead("member_start").over(w)).select(
+        "crawl_id", "chain_id", "chain_start", "member_start", "member_end"
+    )
     return Chains(m, small)
 
 

@@ -67,7 +67,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -109,6 +109,31 @@ def spark_rows(df, columns: list[str]) -> Counter:
     return out
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _match_close(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Pair rows that differ only by floating-point rounding."""
+    if not missing or not extra:
+        return missing, extra
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, cand in enumerate(right):
+            if _close(row, cand):
+                right.pop(i)
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
 def assert_same_bag(df, sql: str, data_dir: str, columns: list[str] | None = None):
     """The Spark result equals the DuckDB result as a bag of rows."""
     cols = columns or df.columns
@@ -116,6 +141,7 @@ def assert_same_bag(df, sql: str, data_dir: str, columns: list[str] | None = Non
     got = spark_rows(df, cols)
     missing = expected - got
     extra = got - expected
+    missing, extra = _match_close(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
