@@ -46,3 +46,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, data_dir, job, sql):
     assert_same_bag(job(spark, data_dir), sql, data_dir)
+
+
+def test_upsert_merge_matches_sql(spark, data_dir):
+    from kegline.plans import merges
+
+    assert_same_bag(merges.silver_upsert_merge(spark, data_dir), merges.SILVER_UPSERT_MERGE_SQL, data_dir)
+
+
+def test_history_matches_sql(spark, data_dir):
+    from kegline.plans import merges
+
+    assert_same_bag(merges.brewery_history_scd2(spark, data_dir), merges.BREWERY_HISTORY_SCD2_SQL, data_dir)
