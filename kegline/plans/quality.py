@@ -70,7 +70,7 @@ c AS (
     CASE WHEN country IS NULL OR trim(country, ' \t\n\r') = '' THEN 'missing_country' END,
     CASE WHEN b.id IS NULL OR trim(b.id, ' \t\n\r') = '' THEN 'missing_id' END,
     CASE WHEN name IS NULL OR trim(name, ' \t\n\r') = '' THEN 'missing_name' END,
-    CASE WHEN k.kind IS NULL THEN 'unknown_type' END], x -> x IS NOT NULL) AS reasons
+    CASE WHEN k.kind IS NULL THEN 'unknown_type' END], lambda x: x IS NOT NULL) AS reasons
   FROM brewery_records b LEFT JOIN k ON k.kind = lower(trim(b.brewery_type, ' \t\n\r'))
 )
 SELECT id, crawl_id, page, pos, len(reasons) = 0 AS is_valid, reasons FROM c
