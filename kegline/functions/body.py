@@ -10,12 +10,17 @@ scalar facts per body; the records themselves are extracted on the JVM
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
+# Ship this module's code with each task, so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PROFILE_TYPE = StructType([
     StructField("json_type", StringType()),      # array/object/string/number/boolean/null; null if not JSON
     StructField("falsy", BooleanType()),         # value is [], {}, null, a zero, false or ""
@@ -28,9 +33,6 @@ def _reject_constant(name: str):
     raise ValueError(f"not standard JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
-
-
 def _type_name(v) -> str:
     if v is None:
         return "null"
@@ -50,7 +52,7 @@ def profile_text(body: str | None) -> tuple:
     if body is None:
         return (None, None, None, None)
     try:
-        value = _DECODER.decode(body)
+        value = json.loads(body, parse_constant=_reject_constant)
     except ValueError:
         return (None, None, None, None)
     kind = _type_name(value)

@@ -8,13 +8,18 @@ digits - is a JVM regular expression.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship this module's code with each task, so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Java regex classes for "Unicode letter or decimal digit".
 LETTER_OR_DIGIT = r"[\p{L}\p{Nd}]"
 NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{Nd}]"
