@@ -59,6 +59,10 @@ def write_silver(records: DataFrame, root: str, *, partition_col: str = "country
     files; adaptive execution splits a hot country over several tasks.
     """
     versioned.check_format(fmt)
+    if partition_col not in records.columns:
+        raise ValueError(
+            f"records have no {partition_col!r} column (an empty collection without a schema has no columns)"
+        )
     renamed = rename_columns(records, SILVER_RENAMES)
     out = renamed.hint("rebalance", partition_col)
     versioned.publish(out, root, partition_by=(partition_col,), fmt=fmt)
