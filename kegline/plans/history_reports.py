@@ -209,3 +209,75 @@ SELECT id, arg_max_null(name, (started_at, crawl_id)) AS name, arg_max_null(brew
   min(started_at) AS first_seen, max(started_at) AS last_seen, arg_max_null(is_latest, (started_at, crawl_id)) AS present_in_latest
 FROM j GROUP BY id
 """
+
+
+# DuckDB: versions (one row per crawl and id, same tie-breaks as the jobs) and
+# consecutive crawl pairs; ``cur`` is a later crawl's versions, ``prv`` the
+# earlier crawl's versions keyed by the later crawl.
+PAIRS_SQL = """
+WITH crawls AS (
+  SELECT r.crawl_id, c.endpoint, c.started_at,
+         row_number() OVER (PARTITION BY c.endpoint ORDER BY c.started_at, r.crawl_id) AS seq
+  FROM (SELECT DISTINCT crawl_id FROM brewery_records) r JOIN crawl_runs c USING (crawl_id)
+), v AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT b.*, row_number() OVER (PARTITION BY b.crawl_id, b.id ORDER BY b.page, b.pos, b.landed_at,
+       name NULLS FIRST, brewery_type NULLS FIRST, address_1 NULLS FIRST, address_2 NULLS FIRST, address_3 NULLS FIRST,
+       city NULLS FIRST, state_province NULLS FIRST, postal_code NULLS FIRST, country NULLS FIRST,
+       longitude NULLS FIRST, latitude NULLS FIRST, phone NULLS FIRST, website_url NULLS FIRST,
+       state NULLS FIRST, street NULLS FIRST) AS rk
+    FROM brewery_records b) WHERE rk = 1
+), pairs AS (
+  SELECT a.crawl_id, p.crawl_id AS prev_crawl_id FROM crawls a JOIN crawls p ON a.endpoint = p.endpoint AND p.seq = a.seq - 1
+), cur AS (SELECT p.prev_crawl_id, v.* FROM pairs p JOIN v USING (crawl_id)),
+prv AS (SELECT p.crawl_id AS next_id, v.* FROM pairs p JOIN v ON v.crawl_id = p.prev_crawl_id)
+"""
+
+
+def _diff_list_sql(fields):
+    items = ", ".join(f"CASE WHEN c.{f} IS DISTINCT FROM r.{f} THEN '{f}' END" for f in fields)
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+SNAPSHOT_DIFF_SQL = PAIRS_SQL + f"""
+, j AS (
+  SELECT coalesce(c.crawl_id, r.next_id) AS crawl_id, coalesce(c.prev_crawl_id, r.crawl_id) AS prev_crawl_id,
+         coalesce(c.id, r.id) AS id, c.id IS NULL AS gone, r.id IS NULL AS new, {_diff_list_sql(H.DIFF_FIELDS)} AS diff
+  FROM cur c FULL JOIN prv r ON c.crawl_id = r.next_id AND c.id = r.id
+)
+SELECT crawl_id, prev_crawl_id, id,
+       CASE WHEN new THEN 'added' WHEN gone THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN new OR gone THEN []::VARCHAR[] ELSE diff END AS changed_fields
+FROM j WHERE new OR gone OR len(diff) > 0
+"""
+
+FIELD_CHANGE_COUNTS_SQL = PAIRS_SQL + """
+, common AS (SELECT c.crawl_id, """ + ", ".join(
+    f"c.{f} IS DISTINCT FROM r.{f} AS d_{f}" for f in CHANGE_COUNT_FIELDS
+) + """ FROM cur c JOIN prv r ON c.crawl_id = r.next_id AND c.id = r.id),
+agg AS (SELECT crawl_id, count(*) AS n_common, """ + ", ".join(
+    f"count(*) FILTER (WHERE d_{f}) AS n_{f}" for f in CHANGE_COUNT_FIELDS
+) + """ FROM common GROUP BY crawl_id)
+""" + " UNION ALL ".join(
+    f"SELECT p.crawl_id, p.prev_crawl_id, '{f}' AS field, coalesce(a.n_common, 0) AS n_common, "
+    f"coalesce(a.n_{f}, 0) AS n_changed FROM pairs p LEFT JOIN agg a USING (crawl_id)"
+    for f in CHANGE_COUNT_FIELDS
+)
+
+CHURN_BY_COUNTRY_SQL = PAIRS_SQL + """
+, j AS (
+  SELECT coalesce(c.crawl_id, r.next_id) AS crawl_id, coalesce(c.prev_crawl_id, r.crawl_id) AS prev_crawl_id,
+         CASE WHEN r.id IS NULL THEN c.country ELSE r.country END AS country, r.id IS NULL AS new, c.id IS NULL AS gone
+  FROM cur c FULL JOIN prv r ON c.crawl_id = r.next_id AND c.id = r.id
+)
+SELECT crawl_id, prev_crawl_id, nullif(lower(trim(country, ' \t\n\r')), '') AS country_key,
+       count(*) FILTER (WHERE new) AS n_added, count(*) FILTER (WHERE gone) AS n_removed
+FROM j WHERE new OR gone GROUP BY ALL
+"""
+
+CLOSURES_BY_CRAWL_SQL = PAIRS_SQL + """
+, b AS (SELECT c.crawl_id, lower(trim(r.brewery_type, ' \t\n\r')) AS prev_type, lower(trim(c.brewery_type, ' \t\n\r')) AS t
+        FROM cur c JOIN prv r ON c.crawl_id = r.next_id AND c.id = r.id)
+SELECT crawl_id, prev_type, count(*) AS n_closed FROM b
+WHERE t = 'closed' AND (prev_type IS NULL OR prev_type <> 'closed') GROUP BY ALL
+"""

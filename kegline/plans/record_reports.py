@@ -158,7 +158,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     values = rec.select(
         F.explode(
             F.array(*[
-                F.struct(F.lit(f.name).alias("c"), F.col(f.name).cast("string").alias("v")) for f in fields
+                F.struct(F.lit(f.name).alias("c"), _distinct_key(F.col(f.name), f.dataType).alias("v")) for f in fields
             ])
         ).alias("cv")
     ).where(F.col("cv.v").isNotNull())
@@ -171,6 +171,30 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _distinct_key(col, dtype):
+    """Text key of a value for distinct counting; -0.0 and 0.0 are one value."""
+    from pyspark.sql.types import DoubleType, FloatType
+
+    if isinstance(dtype, (DoubleType, FloatType)):
+        col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    return col.cast("string")
+
+
+NULL_PROFILE_COLUMNS = [
+    ("id", True), ("name", True), ("brewery_type", True), ("address_1", True), ("address_2", True),
+    ("address_3", True), ("city", True), ("state_province", True), ("postal_code", True), ("country", True),
+    ("longitude", False), ("latitude", False), ("phone", True), ("website_url", True), ("state", True),
+    ("street", True), ("crawl_id", False), ("page", False), ("pos", False), ("landed_at", False),
+]
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+    + (f"count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}, ' \t\n\r') = '')" if is_text else "0")
+    + f" AS n_blank, count(DISTINCT {c}) AS n_distinct FROM brewery_records"
+    for c, is_text in NULL_PROFILE_COLUMNS
+)
+
+
 def phone_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digits of each distinct (id, phone) and whether their length is plausible."""
     rec = tables.records(spark, data_dir).where(F.col("phone").isNotNull())
