@@ -73,8 +73,16 @@ def versions(records: DataFrame, keys: tuple[str, ...] = ("crawl_id", "id")) ->
     )
 
 
-def current_breweries(records: DataFrame, crawl_runs: DataFrame) -> DataFrame:
-    """Versions of each endpoint's latest crawl, one row per brewery id."""
+def current_breweries(records: DataFrame, crawl_runs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Versions of each endpoint's latest crawl, one row per brewery id.
+
+    ``columns`` limits the listing fields carried along, so the scan reads
+    only those (plus id, crawl_id, page, pos, landed_at). Rows tied on page,
+    pos and landed_at are then broken by the carried fields only.
+    """
     seq = crawl_sequence(records, crawl_runs)
+    if columns is not None:
+        keep = ["id", "crawl_id", *ORDER_COLUMNS, *[c for c in columns if c not in ("id", "crawl_id", *ORDER_COLUMNS)]]
+        records = records.select(*keep)
     latest = restrict_to(records, "crawl_id", seq.latest_ids(), seq.small)
     return versions(latest, keys=("id",))

@@ -26,9 +26,9 @@ def listed_versions(records: DataFrame, seq: CrawlSequence, fields: list[str]) -
     Columns: id, crawl_id, endpoint, seq, started_at, prev_crawl_id,
     next_crawl_id, and ``fields``.
     """
-    rest = [c for c in records.columns if c not in ("id", "crawl_id") and c not in ORDER_COLUMNS]
+    rest = [c for c in records.columns if c in fields and c not in ("id", "crawl_id") and c not in ORDER_COLUMNS]
     ordered = ORDER_COLUMNS + rest
-    by_id = records.repartition("id")
+    by_id = records.select("id", "crawl_id", *ordered).repartition("id")
     v = by_id.groupBy("id", "crawl_id").agg(F.min(F.struct(*ordered)).alias("_v"))
     v = v.select("id", "crawl_id", *[F.col(f"_v.{c}").alias(c) for c in fields])
     crawls = seq.broadcastable().select("crawl_id", "endpoint", "seq", "started_at", "prev_crawl_id", "next_crawl_id")

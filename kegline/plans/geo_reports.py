@@ -11,8 +11,9 @@ from kegline.operators.crawls import current_breweries
 from kegline.sources import tables
 
 
-def _located(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_breweries(tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir))
+def _located(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    cols = ["latitude", "longitude", *extra]
+    cur = current_breweries(tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir), cols)
     return cur.where(geo.usable())
 
 
@@ -35,7 +36,7 @@ def duplicate_clusters(spark: SparkSession, data_dir: str, km: float = 2.0) -> D
     definition and collapse to one node first; only distinct locations are
     paired through the spatial grid.
     """
-    pts = _located(spark, data_dir).select(
+    pts = _located(spark, data_dir, "name").select(
         "id", "latitude", "longitude", text.name_key(F.col("name")).alias("name_key")
     ).where(F.col("name_key").isNotNull())
     loc = ["name_key", "latitude", "longitude"]

@@ -79,7 +79,7 @@ SELECT id, crawl_id, page, pos, len(reasons) = 0 AS is_valid, reasons FROM c
 
 def duplicate_brewery_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current breweries sharing a normalised name and postal code."""
-    cur = current_breweries(tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir))
+    cur = current_breweries(tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir), ["name", "postal_code"])
     postal = F.upper(F.regexp_replace(F.col("postal_code"), r"\s", ""))
     keyed = cur.select(
         "id", text.name_key(F.col("name")).alias("name_key"), F.when(F.length(postal) > 0, postal).alias("postal_key")

@@ -39,13 +39,14 @@ WITH crawls AS (
 """
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_breweries(tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir))
+def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current breweries carrying only ``columns`` (the scan reads just those)."""
+    return current_breweries(tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir), list(columns))
 
 
 def counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current breweries per raw (country, state_province)."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, "country", "state_province")
     return cur.groupBy("country", "state_province").agg(F.count("*").alias("n_breweries"))
 
 
@@ -56,7 +57,7 @@ SELECT country, state_province, count(*) AS n_breweries FROM cur GROUP BY ALL
 
 def top_cities_per_country(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` cities with most current breweries per country (ties by city bytes)."""
-    cur = _current(spark, data_dir).where(F.col("city").isNotNull())
+    cur = _current(spark, data_dir, "country", "city").where(F.col("city").isNotNull())
     counts = cur.groupBy("country", "city").agg(F.count("*").alias("n_breweries"))
     ranked = top_k_per_group(
         counts, ["country"], [F.desc("n_breweries"), F.asc("city")], k, salt_on=["city"]
@@ -75,7 +76,7 @@ SELECT country, rank, city, n_breweries FROM (
 
 def type_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each raw brewery type among a country's current breweries."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, "country", "brewery_type")
     by_type = cur.groupBy("country", "brewery_type").agg(F.count("*").alias("n"))
     totals = by_type.groupBy("country").agg(F.sum("n").alias("total"))
     return join_null_safe(by_type, totals, ["country"]).select(
@@ -96,7 +97,7 @@ def country_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     The window runs over the per-country counts - one row per distinct country
     value - not over breweries.
     """
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, "country")
     counts = cur.groupBy("country").agg(F.count("*").alias("n_breweries"))
     w = Window.orderBy(F.desc("n_breweries"))
     return counts.select("country", "n_breweries", F.dense_rank().over(w).cast("int").alias("rank"))
@@ -111,7 +112,7 @@ FROM cur GROUP BY country
 
 def state_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (country, state) a column of current counts for every brewery type."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, "country", "state_province", "brewery_type")
     aggs = [F.count(F.when(F.col("brewery_type") == k, 1)).alias(f"n_{k}") for k in BREWERY_KINDS]
     other = F.count(F.when(~F.col("brewery_type").isin(BREWERY_KINDS) | F.col("brewery_type").isNull(), 1))
     return cur.groupBy("country", "state_province").agg(*aggs, other.alias("n_other"))
@@ -128,7 +129,7 @@ FROM cur GROUP BY country, state_province
 
 def country_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean coordinates of current breweries with usable coordinates per country."""
-    cur = _current(spark, data_dir).where(geo.usable())
+    cur = _current(spark, data_dir, "country", "latitude", "longitude").where(geo.usable())
     return cur.groupBy("country").agg(
         F.count("*").alias("n"),
         F.avg("latitude").alias("mean_latitude"),
@@ -147,7 +148,7 @@ FROM cur WHERE {USABLE_SQL} GROUP BY country
 
 def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current breweries per one-degree cell (floor of latitude and longitude)."""
-    cur = _current(spark, data_dir).where(geo.usable())
+    cur = _current(spark, data_dir, "latitude", "longitude").where(geo.usable())
     return cur.groupBy(
         F.floor("latitude").cast("int").alias("lat_cell"),
         F.floor("longitude").cast("int").alias("lon_cell"),
@@ -163,7 +164,7 @@ FROM cur WHERE {USABLE_SQL} GROUP BY ALL
 
 def chain_domains(spark: SparkSession, data_dir: str, min_breweries: int = 3) -> DataFrame:
     """Website hosts shared by at least ``min_breweries`` current breweries."""
-    cur = _current(spark, data_dir).select("id", text.url_host(F.col("website_url")).alias("host"))
+    cur = _current(spark, data_dir, "website_url").select("id", text.url_host(F.col("website_url")).alias("host"))
     by_host = cur.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("*").alias("n_breweries"), F.sort_array(F.collect_list("id")).alias("brewery_ids")
     )
@@ -181,7 +182,7 @@ FROM h WHERE host IS NOT NULL AND host <> '' GROUP BY host HAVING count(*) >= 3
 
 def name_token_frequency(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most common case-folded name tokens among current breweries."""
-    cur = _current(spark, data_dir).select("id", text.tokens(F.col("name")).alias("toks"))
+    cur = _current(spark, data_dir, "name").select("id", text.tokens(F.col("name")).alias("toks"))
     pairs = cur.select("id", F.explode(F.array_distinct("toks")).alias("token"))
     counts = pairs.groupBy("token").agg(F.count("*").alias("n_breweries"))
     ranked = top_k_per_group(
@@ -200,7 +201,7 @@ def stratified_sample_by_country(
     the smallest keys. Sampling without replacement by smallest random keys
     makes every subset of the stratum's size equally likely.
     """
-    cur = _current(spark, data_dir).select("country", "id", "name", "brewery_type")
+    cur = _current(spark, data_dir, "country", "name", "brewery_type").select("country", "id", "name", "brewery_type")
     keyed = cur.withColumn("_key", F.xxhash64(F.lit(seed), F.col("id")))
     sizes = keyed.groupBy("country").agg(F.count("*").alias("_n")).withColumn(
         "_m", F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction), 0).cast("long"))
