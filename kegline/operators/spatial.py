@@ -67,27 +67,39 @@ def pairs_within(points: DataFrame, km: float, key: list[str] | None = None) ->
     return j.select(*key, "id_a", "id_b", d.alias("distance_km")).where(F.col("distance_km") <= km)
 
 
-# Finest search radius for nearest neighbours and the growth factor per round.
-KNN_START_KM = 0.05
-KNN_GROWTH = 4.0
+# Finest cell edge for nearest-neighbour search (as a distance) and the
+# factor between consecutive levels.
+KNN_FINEST_KM = 0.5
+KNN_LEVEL_FACTOR = 2
+
+
+def _knn_levels() -> list[float]:
+    """Cell edges (chord lengths) from fine to one that spans the whole sphere."""
+    edges = [chord(KNN_FINEST_KM)]
+    while edges[-1] < 2.0:
+        edges.append(edges[-1] * KNN_LEVEL_FACTOR)
+    return edges
 
 
 def nearest_neighbours(points: DataFrame, k: int = 3) -> DataFrame:
     """For each point id, its ``k`` nearest other ids by haversine distance.
 
     Ties are broken by neighbour id. Points sharing exact coordinates are first
-    collapsed to one location that keeps only its ``k + 1`` smallest ids,
-    since no query needs more from one location; a location with more than
-    ``k`` members answers its members from its own ids at distance 0. The
-    other locations search in rounds of growing radius: a round's answer is
-    final when ``k`` candidates lie within the radius the probed cells are
-    guaranteed to cover.
+    collapsed to one location keeping only its ``k + 1`` smallest ids, since no
+    query needs more from one location; a location with more than ``k``
+    members answers its members from its own ids at distance 0.
+
+    Every other point is searched once, at a level chosen from cell counts:
+    if the point's own cell at level L holds ``k + 1`` candidates, those lie
+    within one cell diagonal (sqrt(3) edges), which is inside the radius that
+    the 27 cells around the point guarantee at level L + 1 (2 edges). So the
+    true ``k`` nearest are among the candidates found at L + 1, and ranking
+    the candidates is exact - one join, no rounds.
     """
-    spark = points.sparkSession
     loc_key = ["latitude", "longitude"]
     sizes = points.groupBy(*loc_key).agg(F.count("*").alias("m"))
     smallest = top_k_per_group(points.select("id", *loc_key), loc_key, [F.asc("id")], k + 1, rank_col="_r").drop("_r")
-    reps = smallest.join(sizes, loc_key)  # <= k+1 ids per location
+    reps = cut_lineage(smallest.join(sizes, loc_key))  # <= k+1 ids per location
 
     # Crowded locations: answers at distance 0 from the location's own ids.
     crowded_members = points.join(sizes.where(F.col("m") > k), loc_key)
@@ -95,37 +107,39 @@ def nearest_neighbours(points: DataFrame, k: int = 3) -> DataFrame:
     own = own.select(F.col("q.id").alias("id"), F.col("c.id").alias("neighbor_id"), F.lit(0.0).alias("distance_km"))
     crowded_answers = top_k_per_group(own, ["id"], [F.asc("distance_km"), F.asc("neighbor_id")], k)
 
-    # Sparse locations: all members are in ``reps``; search the other locations' ids.
-    queries = reps.where(F.col("m") <= k).select("id", *loc_key)
+    edges = _knn_levels()
+    top = len(edges) - 1
     cand = with_unit_vector(reps.select("id", *loc_key))
-    answers = []
-    km = KNN_START_KM
-    pending = cut_lineage(queries)
-    while True:
-        edge = chord(km) * (1 + 1e-9)
-        indexed = cand.select(F.col("id").alias("neighbor_id"), F.col("latitude").alias("lat_b"),
-                              F.col("longitude").alias("lon_b"), cell_of(edge).alias("cell"))
-        probes = with_unit_vector(pending).select("id", "latitude", "longitude", probe_cells(edge).alias("cell"))
-        j = probes.join(indexed, "cell").where(F.col("id") != F.col("neighbor_id"))
-        d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"))
-        j = j.select("id", "neighbor_id", d.alias("distance_km"))
-        whole = km >= math.pi * EARTH_RADIUS_KM
-        inside = j if whole else j.where(F.col("distance_km") <= km)
-        best = top_k_per_group(inside, ["id"], [F.asc("distance_km"), F.asc("neighbor_id")], k)
-        found = best.groupBy("id").agg(F.count("*").alias("n"))
-        if whole:
-            answers.append(best)
-            break
-        done_ids = found.where(F.col("n") >= k).select("id")
-        answers.append(best.join(done_ids, "id", "left_semi"))
-        pending = cut_lineage(pending.join(done_ids, "id", "left_anti"))
-        if pending.limit(1).count() == 0:
-            break
-        km = min(km * KNN_GROWTH, math.pi * EARTH_RADIUS_KM)
-    out = crowded_answers
-    for a in answers:
-        out = out.unionByName(a)
-    return out.select("id", F.col("rank").cast("int"), "neighbor_id", "distance_km")
+    level_cells = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("level"), cell_of(e).alias("cell")) for i, e in enumerate(edges)
+    ])).alias("lc")
+    indexed = cand.select("id", *loc_key, level_cells).select(
+        F.col("id").alias("neighbor_id"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"),
+        "lc.level", "lc.cell",
+    )
+    counts = indexed.groupBy("level", "cell").agg(F.count("*").alias("n"))
+    full = indexed.join(counts, ["level", "cell"]).where(F.col("n") >= k + 1)
+    first_full = full.groupBy(F.col("neighbor_id").alias("id")).agg(F.min("level").alias("_l"))
+    queries = reps.where(F.col("m") <= k).select("id", *loc_key)
+    q = queries.join(first_full, "id", "left").select(
+        "id", *loc_key, F.least(F.coalesce(F.col("_l") + 1, F.lit(top)), F.lit(top)).alias("level")
+    )
+    probe = F.explode(F.array(*[
+        F.struct((F.col("_bx") + dx).alias("cx"), (F.col("_by") + dy).alias("cy"), (F.col("_bz") + dz).alias("cz"))
+        for dx, dy, dz in OFFSETS
+    ]))
+    edge_of_level = F.element_at(F.array(*[F.lit(e) for e in edges]), F.col("level") + 1)
+    probes = with_unit_vector(q).select(
+        "id", *loc_key, "level",
+        F.floor(F.col("_x") / edge_of_level).alias("_bx"), F.floor(F.col("_y") / edge_of_level).alias("_by"),
+        F.floor(F.col("_z") / edge_of_level).alias("_bz"),
+    ).select("id", *loc_key, "level", probe.alias("cell"))
+    j = probes.join(indexed, ["level", "cell"]).where(F.col("id") != F.col("neighbor_id"))
+    d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"))
+    found = top_k_per_group(
+        j.select("id", "neighbor_id", d.alias("distance_km")), ["id"], [F.asc("distance_km"), F.asc("neighbor_id")], k
+    )
+    return crowded_answers.unionByName(found).select("id", F.col("rank").cast("int"), "neighbor_id", "distance_km")
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -164,10 +178,10 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    feats = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
+    pts = cut_lineage(points)
+    feats = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(feats)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    pts = cut_lineage(points)
     for _ in range(max_rounds):
         assigned = assign_nearest(pts, centres)
         stats = assigned.groupBy("cluster").agg(

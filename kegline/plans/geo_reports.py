@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kegline.functions import geo, text
 from kegline.operators import spatial
 from kegline.operators.crawls import current_breweries
+from kegline.runtime import cut_lineage
 from kegline.sources import tables
 
 
@@ -19,7 +20,7 @@ def _located(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 def nearest_breweries(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` nearest other current breweries of each current brewery."""
-    pts = _located(spark, data_dir).select("id", "latitude", "longitude")
+    pts = cut_lineage(_located(spark, data_dir).select("id", "latitude", "longitude"))
     return spatial.nearest_neighbours(pts, k)
 
 
@@ -55,7 +56,7 @@ def duplicate_clusters(spark: SparkSession, data_dir: str, km: float = 2.0) -> D
 
 def location_clusters(spark: SparkSession, data_dir: str, k: int = 50, seed: int = 7) -> DataFrame:
     """Partition current brewery locations into ``k`` k-means clusters (a fixed point of Lloyd's algorithm)."""
-    pts = _located(spark, data_dir).select("id", "latitude", "longitude")
+    pts = cut_lineage(_located(spark, data_dir).select("id", "latitude", "longitude"))
     n_distinct = pts.select("latitude", "longitude").distinct().limit(k).count()
     if n_distinct == 0:
         return spark.createDataFrame([], "id STRING, cluster INT, centroid_latitude DOUBLE, centroid_longitude DOUBLE")

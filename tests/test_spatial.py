@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-
 import numpy as np
+import pytest
 
 from kegline.functions.geo import EARTH_RADIUS_KM
 from kegline.plans import geo_reports, snapshot_reports
-from tests.conftest import duck
+from tests.conftest import data_root, duck
+
+DIRS = ["sf0.01", "odd"]
 
 
 def _points(data_dir):
@@ -25,7 +27,9 @@ def _dist_matrix(df):
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.clip(a, 0, 1)))
 
 
-def test_nearest_breweries_brute_force(spark, data_dir):
+@pytest.mark.parametrize("folder", DIRS)
+def test_nearest_breweries_brute_force(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
     pts = _points(data_dir)
     d = _dist_matrix(pts)
     ids = pts["id"].tolist()
@@ -47,7 +51,9 @@ def test_nearest_breweries_brute_force(spark, data_dir):
         assert np.allclose(gd, ed, rtol=1e-9, atol=1e-9), (a, got[a], expected[a])
 
 
-def test_close_pairs_brute_force(spark, data_dir):
+@pytest.mark.parametrize("folder", DIRS)
+def test_close_pairs_brute_force(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
     pts = _points(data_dir)
     d = _dist_matrix(pts)
     ids = pts["id"].tolist()
@@ -87,7 +93,9 @@ def test_location_clusters_is_fixed_point(spark, data_dir):
     assert np.all(own <= d2.min(axis=1) + 1e-9)
 
 
-def test_duplicate_clusters_brute_force(spark, data_dir):
+@pytest.mark.parametrize("folder", DIRS)
+def test_duplicate_clusters_brute_force(spark, folder):
+    data_dir = f"{data_root()}/{folder}"
     import unicodedata
 
     import regex
