@@ -16,7 +16,7 @@ previous layer readable and readers never see half a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -295,12 +295,24 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def write_ingest_report(verdicts: DataFrame, path: str) -> None:
+    """Per chain: accepted record count, or the first bad page and its status when rejected."""
+    verdicts.select(
+        F.col("chain_id").alias("crawl_id"), "is_complete", "end_page", "n_records", "first_bad_page", "first_bad_status"
+    ).coalesce(1).write.mode("errorifexists").parquet(path)
+
+
 def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged responses of intact chains to bronze, read back as typed rows."""
-    lines, _ = bronze_lines(spark, tables.responses(spark, data_dir), tables.crawl_runs(spark, data_dir))
+    """Logged responses of intact chains to bronze, read back as typed rows.
+
+    Also writes ``_report`` beside bronze: one row per chain with its record
+    count, or the first bad page and its status for a rejected chain.
+    """
+    lines, verdicts = bronze_lines(spark, tables.responses(spark, data_dir), tables.crawl_runs(spark, data_dir))
     root = run_dir(spark, "bronze")
-    write_bronze(lines, root)
-    return read_bronze(spark, root)
+    write_bronze(lines, f"{root}/bronze")
+    write_ingest_report(verdicts, f"{root}/_report")
+    return read_bronze(spark, f"{root}/bronze")
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,7 +340,12 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines, _ = bronze_lines(spark, tables.responses(spark, data_dir), tables.crawl_runs(spark, data_dir))
     bronze_root, silver_root, gold_root = (run_dir(spark, n) for n in ("bronze", "silver", "gold"))
-    write_bronze(lines, bronze_root)
+    # The bronze record count is observed while bronze is written (no extra pass).
+    seen = Observation("bronze")
+    write_bronze(lines.observe(seen, F.count(F.lit(1)).alias("records")), bronze_root)
+    spark.createDataFrame([(seen.get["records"],)], "bronze_records BIGINT").coalesce(1).write.parquet(
+        f"{bronze_root}/_report"
+    )
     bronze = read_bronze(spark, bronze_root)
     schema = write_silver(bronze, silver_root)
     write_gold(gold_counts(read_silver(spark, silver_root, schema).select(*GOLD_KEYS)), gold_root)

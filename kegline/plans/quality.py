@@ -53,6 +53,7 @@ def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = spark.read.parquet(f"{base}/checked")
     layers.write_silver(checked.where("is_valid").drop("reasons", "is_valid"), f"{base}/silver")
     checked.where(~F.col("is_valid")).write.mode("errorifexists").parquet(f"{base}/quarantine")
+    reason_counts(checked).coalesce(1).write.mode("errorifexists").parquet(f"{base}/report")
     return checked.select("id", "crawl_id", "page", "pos", "is_valid", "reasons")
 
 
