@@ -26,21 +26,27 @@ def _norm_lower(col: str) -> F.Column:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breweries added, removed and changed between consecutive crawls."""
+    """Breweries added, removed and changed between consecutive crawls.
+
+    Each version row yields up to two events - its own 'added'/'changed'
+    against the previous crawl and a 'removed' for the next crawl - from one
+    window pass, so the records are shuffled once.
+    """
     rec, seq = _seq_and_records(spark, data_dir)
     v = H.with_neighbours(H.listed_versions(rec, seq, H.DIFF_FIELDS), H.DIFF_FIELDS)
-    changed_list = F.array_compact(F.array(*[F.when(H.differs(f), F.lit(f)) for f in H.DIFF_FIELDS]))
-    changed_list = F.array_sort(changed_list)
-    now = v.select(
-        "crawl_id", "prev_crawl_id", "id",
-        F.when(H.added(v), "added").when(H.listed_in_previous(v) & (F.size(changed_list) > 0), "changed").alias("change"),
-        F.when(H.listed_in_previous(v), changed_list).otherwise(F.array().cast("array<string>")).alias("changed_fields"),
-    ).where(F.col("change").isNotNull())
-    gone = v.where(H.removed_next(v)).select(
-        F.col("next_crawl_id").alias("crawl_id"), F.col("crawl_id").alias("prev_crawl_id"), "id",
-        F.lit("removed").alias("change"), F.array().cast("array<string>").alias("changed_fields"),
-    )
-    return now.unionByName(gone)
+    changed_list = F.array_sort(F.array_compact(F.array(*[F.when(H.differs(f), F.lit(f)) for f in H.DIFF_FIELDS])))
+    no_fields = F.array().cast("array<string>")
+    now_change = F.when(H.added(v), "added").when(H.listed_in_previous(v) & (F.size(changed_list) > 0), "changed")
+    now = F.when(now_change.isNotNull(), F.struct(
+        F.col("crawl_id").alias("crawl_id"), F.col("prev_crawl_id").alias("prev_crawl_id"), now_change.alias("change"),
+        F.when(now_change == "changed", changed_list).otherwise(no_fields).alias("changed_fields"),
+    ))
+    gone = F.when(H.removed_next(v), F.struct(
+        F.col("next_crawl_id").alias("crawl_id"), F.col("crawl_id").alias("prev_crawl_id"), F.lit("removed").alias("change"),
+        no_fields.alias("changed_fields"),
+    ))
+    events = v.select("id", F.explode(F.array_compact(F.array(now, gone))).alias("e"))
+    return events.select("e.crawl_id", "e.prev_crawl_id", "id", "e.change", "e.changed_fields")
 
 
 # Fields counted by field_change_counts, in output order.
@@ -125,13 +131,13 @@ def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     v = H.with_neighbours(H.listed_versions(rec, seq, ["country"]), [])
     key = _norm_lower("country")
     key = F.when(F.length(key) > 0, key)
-    adds = v.where(H.added(v)).select("crawl_id", "prev_crawl_id", key.alias("country_key"), F.lit(1).alias("a"), F.lit(0).alias("r"))
-    rems = v.where(H.removed_next(v)).select(
-        F.col("next_crawl_id").alias("crawl_id"), F.col("crawl_id").alias("prev_crawl_id"), key.alias("country_key"),
-        F.lit(0).alias("a"), F.lit(1).alias("r"),
-    )
-    return adds.unionByName(rems).groupBy("crawl_id", "prev_crawl_id", "country_key").agg(
-        F.sum("a").cast("long").alias("n_added"), F.sum("r").cast("long").alias("n_removed")
+    add = F.when(H.added(v), F.struct(F.col("crawl_id").alias("crawl_id"), F.col("prev_crawl_id").alias("prev_crawl_id"),
+                                       F.lit(1).alias("a"), F.lit(0).alias("r")))
+    rem = F.when(H.removed_next(v), F.struct(F.col("next_crawl_id").alias("crawl_id"), F.col("crawl_id").alias("prev_crawl_id"),
+                                             F.lit(0).alias("a"), F.lit(1).alias("r")))
+    events = v.select(key.alias("country_key"), F.explode(F.array_compact(F.array(add, rem))).alias("e"))
+    return events.groupBy("e.crawl_id", "e.prev_crawl_id", "country_key").agg(
+        F.sum("e.a").cast("long").alias("n_added"), F.sum("e.r").cast("long").alias("n_removed")
     )
 
 

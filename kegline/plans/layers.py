@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from kegline.operators import responses as R
 from kegline.operators.crawls import crawl_sequence
-from kegline.runtime import join_null_safe, maybe_broadcast, restrict_to, run_dir
+from kegline.runtime import cut_lineage, join_null_safe, maybe_broadcast, restrict_to, run_dir
 from kegline.sources import tables, versioned
 from kegline.sources.files import JSON_WRITE_OPTIONS, read_json, rename_columns, write_json_lines
 
@@ -258,9 +258,11 @@ def bronze_lines(spark: SparkSession, responses: DataFrame, crawl_runs: DataFram
     crawl), page, pos and ``record`` (the element as VARIANT, every key kept).
     """
     chains = R.crawl_chains(crawl_runs)
-    flags = R.attempt_flags(responses)
+    # Narrow per-attempt flags are materialised once, so bodies are parsed once;
+    # the verdicts (one row per chain) are reused by the filter and the report.
+    flags = cut_lineage(R.attempt_flags(responses))
     pages = R.chain_pages(R.effective(flags), chains)
-    verdicts = R.chain_verdicts(pages)
+    verdicts = cut_lineage(R.chain_verdicts(pages))
     good = verdicts.where("is_complete").select("chain_id", "end_page")
     # Keep only kept pages' attempts before bodies are shuffled.
     members = maybe_broadcast(chains.members, chains.small)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kegline.functions import body as B
 from kegline.operators import responses as R
-from kegline.runtime import count_if_small, maybe_broadcast, run_dir
+from kegline.runtime import count_if_small, cut_lineage, maybe_broadcast, run_dir
 from kegline.sources import tables
 
 NARROW = ["response_id", "crawl_id", "page", "attempt", "status_code", "fetched_at"]
@@ -128,7 +128,7 @@ def crawl_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.responses(spark, data_dir)
     runs = tables.crawl_runs(spark, data_dir).select("crawl_id", "start_page", F.col("state").alias("logged_state"))
     small = count_if_small(runs) is not None
-    flags = R.attempt_flags(raw)
+    flags = cut_lineage(R.attempt_flags(raw))  # narrow; bodies are parsed once
     counts = R.distinct_attempts(flags.select("response_id", "crawl_id", "is_error")).groupBy("crawl_id").agg(
         F.count("*").alias("n_attempts"), F.count(F.when(F.col("is_error"), 1)).alias("n_errors")
     )
