@@ -1,9 +1,10 @@
 """Per-brewery history across consecutive crawls of an endpoint.
 
-``listed_versions`` shuffles the landed records once, by brewery id; the
-version selection (one row per crawl and id) and every later window over an
-id's versions reuse that partitioning, so a history job costs one shuffle of
-the records. Windows are per brewery id: at most one row per crawl.
+``listed_versions`` picks one version per (crawl, id) with a hash aggregate
+whose map-side partial step collapses repeats before the shuffle, so even an
+id that held a large share of all rows would reach the shuffle as a handful
+of rows. The windows that compare an id's versions then partition those
+version rows by id: at most one row per crawl per id.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ def listed_versions(records: DataFrame, seq: CrawlSequence, fields: list[str]) -
     """
     rest = [c for c in records.columns if c in fields and c not in ("id", "crawl_id") and c not in ORDER_COLUMNS]
     ordered = ORDER_COLUMNS + rest
-    by_id = records.select("id", "crawl_id", *ordered).repartition("id")
-    v = by_id.groupBy("id", "crawl_id").agg(F.min(F.struct(*ordered)).alias("_v"))
+    narrow = records.select("id", "crawl_id", *ordered)
+    v = narrow.groupBy("id", "crawl_id").agg(F.min(F.struct(*ordered)).alias("_v"))
     v = v.select("id", "crawl_id", *[F.col(f"_v.{c}").alias(c) for c in fields])
     crawls = seq.broadcastable().select("crawl_id", "endpoint", "seq", "started_at", "prev_crawl_id", "next_crawl_id")
     return v.join(crawls, "crawl_id")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegline.operators.crawls import crawl_sequence, versions
-from kegline.runtime import maybe_broadcast, run_dir
+from kegline.runtime import cut_lineage, maybe_broadcast, run_dir
 from kegline.sources import tables, versioned
 
 # Fields whose change counts as an update of the current table.
@@ -122,8 +122,7 @@ def silver_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def history(spark: SparkSession, root: str) -> DataFrame:
     """Closed rows plus open rows, with ``valid_to`` and ``is_current``."""
     closed = _read_or_empty(spark, f"{root}/closed", CLOSED_DDL)
-    opened = versioned.read(spark, f"{root}/open", OPEN_DDL) if versioned.exists(spark, f"{root}/open") else \
-        spark.createDataFrame([], OPEN_DDL)
+    opened = versioned.read_or_empty(spark, f"{root}/open", OPEN_DDL)
     rows = closed.drop("round").unionByName(opened.withColumn("valid_to", F.lit(None).cast("timestamp")))
     return rows.withColumn("is_current", F.col("valid_to").isNull())
 
@@ -135,13 +134,18 @@ def extend_history(spark: SparkSession, root: str, crawl: DataFrame, round_no: i
     tracked fields). Closed rows are appended under ``closed/round=N``; the
     open rows are republished as a new version of ``open``.
     """
-    opened = versioned.read(spark, f"{root}/open", OPEN_DDL) if versioned.exists(spark, f"{root}/open") else \
-        spark.createDataFrame([], OPEN_DDL)
+    opened = versioned.read_or_empty(spark, f"{root}/open", OPEN_DDL)
     starts = crawl.select("endpoint", F.col("started_at").alias("_s")).distinct()
     touched = opened.join(maybe_broadcast(starts, True), "endpoint")
     untouched = opened.join(maybe_broadcast(starts.select("endpoint"), True), "endpoint", "left_anti")
     new = crawl.select("id", "endpoint", F.col("started_at").alias("valid_from"), *HISTORY_FIELDS)
-    j = touched.alias("o").join(new.alias("n"), ["id", "endpoint"], "full_outer")
+    # Materialised once: the closed rows and the new open rows both read it.
+    j = cut_lineage(touched.alias("o").join(new.alias("n"), ["id", "endpoint"], "full_outer").select(
+        "id", "endpoint",
+        F.struct(F.col("o.valid_from").alias("valid_from"), F.col("o._s").alias("_s"),
+                 *[F.col(f"o.{f}").alias(f) for f in HISTORY_FIELDS]).alias("o"),
+        F.struct(F.col("n.valid_from").alias("valid_from"), *[F.col(f"n.{f}").alias(f) for f in HISTORY_FIELDS]).alias("n"),
+    ))
     same = F.col("o.valid_from").isNotNull() & F.col("n.valid_from").isNotNull() & ~_differs(HISTORY_FIELDS, "o", "n")
     ends = F.col("o.valid_from").isNotNull() & ~same
     closed = j.where(ends).select(

@@ -95,6 +95,14 @@ def exists(spark: SparkSession, root: str) -> bool:
     return bool(_commits(spark, root))
 
 
+def read_or_empty(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """Like ``read``, but an empty frame with ``schema`` when nothing was published yet."""
+    commits = _commits(spark, root)
+    if not commits:
+        return spark.createDataFrame([], schema)
+    return _read_commits(spark, root, commits, schema)
+
+
 def read(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
     """The visible rows of the table at ``root``.
 
@@ -105,6 +113,10 @@ def read(spark: SparkSession, root: str, schema: StructType | str | None = None)
     commits = _commits(spark, root)
     if not commits:
         raise FileNotFoundError(f"no published version under {root}")
+    return _read_commits(spark, root, commits, schema)
+
+
+def _read_commits(spark: SparkSession, root: str, commits: list[dict], schema) -> DataFrame:
     last_whole = max(i for i, c in enumerate(commits) if c["whole"]) if any(c["whole"] for c in commits) else None
     live = commits[last_whole:] if last_whole is not None else commits
     owner: dict = {}
