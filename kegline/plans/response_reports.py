@@ -148,7 +148,7 @@ def crawl_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = counts.join(ends, "crawl_id", "left").join(stats, "crawl_id", "left").join(
         maybe_broadcast(runs, small), "crawl_id", "left"
     )
-    complete = F.col("_ok_pages") == (F.col("end_page") - F.col("start_page"))
+    complete = F.coalesce(F.col("_ok_pages"), F.lit(0)) == (F.col("end_page") - F.col("start_page"))
     verdict = F.when(F.col("end_page").isNull(), "incomplete").when(complete, "complete").otherwise("invalid")
     return out.select(
         "crawl_id", "n_attempts", "n_errors", "end_page",
@@ -386,3 +386,123 @@ def schema_drift_by_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     both = cur.join(prev, ["crawl_id", "prev_crawl_id", "key_name"], "full_outer")
     change = F.when(F.col("_prev").isNull(), "added").when(F.col("_cur").isNull(), "removed")
     return both.select("crawl_id", "prev_crawl_id", "key_name", change.alias("change")).where(F.col("change").isNotNull())
+
+
+# ---------------------------------------------------------------- reference SQL over the flags
+
+# DuckDB regex for an empty JSON value (the same set as the job's pattern).
+EMPTY_JSON_RE = r'[ \t\n\r]*(\[[ \t\n\r]*\]|\{[ \t\n\r]*\}|null|false|""|-?0(\.0+)?([eE][+-]?[0-9]+)?)[ \t\n\r]*'
+
+# DuckDB: distinct responses with their flags (``g``) and the effective
+# response per crawl page (``e``).
+FLAGS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM api_responses),
+f AS (
+  SELECT *, (status_code IS NULL OR status_code BETWEEN 400 AND 599) AS is_error,
+         coalesce(json_valid(body), false) AS valid,
+         CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) END AS jt
+  FROM d
+), g AS (
+  SELECT *,
+    NOT is_error AND (body IS NULL OR regexp_full_match(body, '[ \\t\\n\\r]*') OR regexp_full_match(body, '{EMPTY_JSON_RE}')) AS is_empty,
+    CASE WHEN jt = 'ARRAY' THEN json_array_length(body) END AS n_el,
+    coalesce(CASE WHEN jt = 'ARRAY' THEN coalesce(list_bool_and(list_transform(json_extract(body, '$[*]'),
+                                                   lambda x: json_type(x) = 'OBJECT')), true) END, false) AS all_obj
+  FROM f
+), e AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY crawl_id, page ORDER BY attempt DESC, fetched_at DESC, response_id DESC) AS rk
+    FROM g) WHERE rk = 1
+)
+"""
+
+DECODE_RESPONSES_SQL = FLAGS_SQL + """
+SELECT response_id, crawl_id, page, attempt, status_code,
+       CASE WHEN is_error THEN 'error' WHEN valid THEN 'json' ELSE 'text' END AS kind, is_empty,
+       CAST(n_el AS INTEGER) AS n_elements
+FROM g
+"""
+
+PAGES_UNTIL_EMPTY_SQL = FLAGS_SQL + """
+, s AS (SELECT crawl_id, min(page) FILTER (WHERE is_empty) AS stop FROM e GROUP BY crawl_id)
+SELECT crawl_id, page, response_id, status_code, body FROM e JOIN s USING (crawl_id)
+WHERE stop IS NULL OR page < stop
+"""
+
+QUARANTINE_BAD_PAGES_SQL = FLAGS_SQL + """
+SELECT response_id, crawl_id, page, attempt, status_code,
+       CASE WHEN NOT valid THEN 'not_json' WHEN jt <> 'ARRAY' THEN 'not_array' ELSE 'non_object_element' END AS reason
+FROM g WHERE NOT is_error AND NOT is_empty AND NOT all_obj
+"""
+
+SHORT_PAGE_CHECK_SQL = FLAGS_SQL + """
+, data AS (SELECT * FROM e WHERE NOT is_error AND all_obj AND n_el >= 1),
+last AS (SELECT crawl_id, max(page) AS lp FROM data GROUP BY crawl_id)
+SELECT d.crawl_id, d.page, CAST(d.n_el AS INTEGER) AS n_records, r.per_page
+FROM data d JOIN last USING (crawl_id) JOIN crawl_runs r USING (crawl_id)
+WHERE d.n_el < r.per_page AND d.page < last.lp
+"""
+
+CRAWL_HEALTH_REPORT_SQL = FLAGS_SQL + """
+, att AS (SELECT crawl_id, count(*) AS n_attempts, count(*) FILTER (WHERE is_error) AS n_errors FROM g GROUP BY crawl_id),
+er AS (SELECT e.*, r.start_page FROM e LEFT JOIN crawl_runs r USING (crawl_id)),
+ends AS (SELECT crawl_id, min(page) FILTER (WHERE is_empty AND page >= start_page) AS end_page FROM er GROUP BY crawl_id),
+st AS (SELECT er.crawl_id,
+              sum(CASE WHEN NOT is_error AND all_obj THEN n_el ELSE 0 END) AS n_records,
+              count(*) FILTER (WHERE page >= start_page AND NOT is_error AND all_obj) AS ok
+       FROM er JOIN ends USING (crawl_id) WHERE end_page IS NULL OR page < end_page GROUP BY er.crawl_id)
+SELECT a.crawl_id, a.n_attempts, a.n_errors, ends.end_page, coalesce(st.n_records, 0) AS n_records,
+       CASE WHEN ends.end_page IS NULL THEN 'incomplete'
+            WHEN coalesce(st.ok, 0) = ends.end_page - r.start_page THEN 'complete' ELSE 'invalid' END AS verdict,
+       r.state AS logged_state
+FROM att a LEFT JOIN ends USING (crawl_id) LEFT JOIN st USING (crawl_id) LEFT JOIN crawl_runs r USING (crawl_id)
+"""
+
+# DuckDB: bronze rows of intact chains (a chain is a crawl and the crawls
+# resuming it), as ``bronze``.
+BRONZE_SQL = FLAGS_SQL + """
+, runs AS (SELECT crawl_id, coalesce(resumed_from, crawl_id) AS chain_id, start_page, started_at FROM crawl_runs),
+m AS (SELECT r.crawl_id, r.chain_id, root.start_page AS chain_start, r.started_at,
+             CASE WHEN r.crawl_id = r.chain_id THEN root.start_page ELSE r.start_page END AS member_start
+      FROM runs r JOIN crawl_runs root ON root.crawl_id = r.chain_id),
+m2 AS (SELECT *, lead(member_start) OVER (PARTITION BY chain_id
+              ORDER BY crawl_id <> chain_id, member_start, started_at, crawl_id) AS member_end FROM m),
+p AS (SELECT m2.chain_id, m2.chain_start, e.* FROM e JOIN m2 USING (crawl_id)
+      WHERE e.page >= m2.member_start AND (m2.member_end IS NULL OR e.page < m2.member_end)),
+ends AS (SELECT chain_id, any_value(chain_start) AS cs, min(page) FILTER (WHERE is_empty) AS end_page FROM p GROUP BY chain_id),
+ok AS (SELECT ends.chain_id, ends.end_page FROM ends
+       LEFT JOIN p ON p.chain_id = ends.chain_id AND p.page < ends.end_page AND NOT p.is_error AND p.all_obj
+       WHERE ends.end_page IS NOT NULL GROUP BY ends.chain_id, ends.end_page, ends.cs
+       HAVING count(p.page) = ends.end_page - ends.cs),
+el AS (SELECT p.chain_id AS crawl_id, p.page, unnest(range(json_array_length(p.body)::BIGINT)) AS pos, p.body
+       FROM p JOIN ok ON ok.chain_id = p.chain_id AND p.page < ok.end_page),
+bronze AS (
+  SELECT crawl_id, page, CAST(pos AS INTEGER) AS pos,
+""" + ",\n".join(
+    f"    json_extract_string(body, '$[' || pos || '].{n}') AS {n}" if t == "string"
+    else f"    TRY_CAST(json_extract_string(body, '$[' || pos || '].{n}') AS DOUBLE) AS {n}"
+    for n, t in [
+        ("id", "string"), ("name", "string"), ("brewery_type", "string"), ("address_1", "string"),
+        ("address_2", "string"), ("address_3", "string"), ("city", "string"), ("state_province", "string"),
+        ("postal_code", "string"), ("country", "string"), ("longitude", "double"), ("latitude", "double"),
+        ("phone", "string"), ("website_url", "string"), ("state", "string"), ("street", "string"),
+    ]
+) + """
+  FROM el
+)
+"""
+
+INGEST_TO_BRONZE_SQL = BRONZE_SQL + "SELECT * FROM bronze"
+
+RESUME_STOPPED_CRAWL_SQL = BRONZE_SQL + """
+SELECT crawl_id, page, pos, id, name, brewery_type, country FROM bronze
+WHERE crawl_id IN (SELECT resumed_from FROM crawl_runs WHERE resumed_from IS NOT NULL)
+"""
+
+FULL_REFRESH_SQL = BRONZE_SQL + """
+SELECT brewery_type, nullif(country, '') AS country, count(*) AS brewery_count FROM bronze GROUP BY 1, 2
+"""
+
+STREAMING_INGEST_RESPONSES_SQL = BRONZE_SQL + """
+SELECT crawl_id, page, pos, id, name, brewery_type, country FROM bronze
+"""

@@ -8,6 +8,7 @@ import tempfile
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -64,6 +65,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, float):
         if math.isnan(v):
             return None
