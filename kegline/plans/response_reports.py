@@ -506,3 +506,38 @@ SELECT brewery_type, nullif(country, '') AS country, count(*) AS brewery_count F
 STREAMING_INGEST_RESPONSES_SQL = BRONZE_SQL + """
 SELECT crawl_id, page, pos, id, name, brewery_type, country FROM bronze
 """
+
+# DuckDB: top-level keys of every element of every intact data page, as ``kv``.
+ELEMENT_KEYS_SQL = FLAGS_SQL + """
+, el AS (SELECT crawl_id, unnest(json_extract(body, '$[*]')) AS x FROM e WHERE NOT is_error AND all_obj),
+kv AS (SELECT crawl_id, x, unnest(json_keys(x)) AS k FROM el)
+"""
+
+INFER_RECORD_SCHEMA_SQL = ELEMENT_KEYS_SQL + """
+, t AS (SELECT k, json_type(x, '$."' || k || '"') AS jt FROM kv),
+a AS (SELECT k, count(*) AS n_present, count(*) FILTER (WHERE jt = 'NULL') AS n_null,
+             bool_or(jt = 'VARCHAR') AS s, bool_or(jt IN ('BIGINT', 'UBIGINT')) AS i, bool_or(jt = 'DOUBLE') AS dbl,
+             bool_or(jt = 'HUGEINT') AS big, bool_or(jt = 'BOOLEAN') AS b, bool_or(jt = 'OBJECT') AS o,
+             bool_or(jt = 'ARRAY') AS arr
+      FROM t GROUP BY k),
+c AS (SELECT *, s::INT + b::INT + o::INT + arr::INT + (i OR dbl OR big)::INT AS kinds FROM a)
+SELECT k AS key_name,
+       CASE WHEN kinds <> 1 OR s THEN 'STRING' WHEN dbl THEN 'DOUBLE' WHEN big THEN 'DECIMAL' WHEN i THEN 'BIGINT'
+            WHEN b THEN 'BOOLEAN' WHEN o THEN 'STRUCT' ELSE 'ARRAY' END AS spark_type,
+       n_present, n_null
+FROM c
+"""
+
+SCHEMA_DRIFT_BY_CRAWL_SQL = ELEMENT_KEYS_SQL + """
+, ks AS (SELECT DISTINCT crawl_id, k FROM kv),
+cr AS (SELECT c.crawl_id, lag(c.crawl_id) OVER (PARTITION BY c.endpoint ORDER BY c.started_at, c.crawl_id) AS prev_crawl_id
+       FROM crawl_runs c WHERE c.crawl_id IN (SELECT crawl_id FROM ks)),
+pairs AS (SELECT * FROM cr WHERE prev_crawl_id IS NOT NULL)
+SELECT p.crawl_id, p.prev_crawl_id, k AS key_name, 'added' AS change
+FROM pairs p JOIN ks a ON a.crawl_id = p.crawl_id
+WHERE NOT EXISTS (SELECT 1 FROM ks b WHERE b.crawl_id = p.prev_crawl_id AND b.k = a.k)
+UNION ALL
+SELECT p.crawl_id, p.prev_crawl_id, k AS key_name, 'removed' AS change
+FROM pairs p JOIN ks b ON b.crawl_id = p.prev_crawl_id
+WHERE NOT EXISTS (SELECT 1 FROM ks a WHERE a.crawl_id = p.crawl_id AND a.k = b.k)
+"""
