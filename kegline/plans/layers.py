@@ -251,13 +251,15 @@ SELECT nullif(country, '') AS country, count(*) AS n_rows FROM brewery_records G
 
 # ---------------------------------------------------------------- bronze from responses
 
-def bronze_lines(spark: SparkSession, responses: DataFrame, crawl_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def bronze_lines(spark: SparkSession, responses: DataFrame, crawl_runs: DataFrame,
+                 chains: R.Chains | None = None) -> tuple[DataFrame, DataFrame]:
     """Bronze rows of every intact chain, and the per-chain verdicts.
 
     Returns (lines, verdicts). ``lines`` has crawl_id (the chain's first
     crawl), page, pos and ``record`` (the element as VARIANT, every key kept).
+    ``chains`` may be passed in when it was already resolved from ``crawl_runs``.
     """
-    chains = R.crawl_chains(crawl_runs)
+    chains = chains or R.crawl_chains(crawl_runs)
     # Narrow per-attempt flags are materialised once, so bodies are parsed once;
     # the verdicts (one row per chain) are reused by the filter and the report.
     flags = cut_lineage(R.attempt_flags(responses))

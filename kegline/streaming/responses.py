@@ -180,8 +180,11 @@ def ingest_stream(stream: DataFrame, crawl_runs: DataFrame, root: str, checkpoin
     from kegline.operators import responses as R
     from kegline.plans.layers import bronze_lines, write_bronze
 
+    from kegline.runtime import cut_lineage
+
     spark = stream.sparkSession
-    chains = R.crawl_chains(crawl_runs)
+    resolved = R.crawl_chains(crawl_runs)
+    chains = R.Chains(cut_lineage(resolved.members), resolved.small)  # resolved once for all batches
     members = chains.members.select("crawl_id", "chain_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -199,7 +202,7 @@ def ingest_stream(stream: DataFrame, crawl_runs: DataFrame, root: str, checkpoin
             return
         crawl_ids = [r[0] for r in chains.members.where(F.col("chain_id").isin(chain_ids)).select("crawl_id").collect()]
         seen = spark.read.schema(RESPONSE_DDL).parquet(f"{root}/seen").where(F.col("crawl_id").isin(crawl_ids))
-        lines, verdicts = bronze_lines(spark, seen, crawl_runs)
+        lines, verdicts = bronze_lines(spark, seen, crawl_runs, chains)
         complete = [r[0] for r in verdicts.where("is_complete").select("chain_id").collect()]
         if complete:
             write_bronze(lines.where(F.col("crawl_id").isin(complete)), f"{root}/bronze", chain_ids=complete)

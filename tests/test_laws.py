@@ -83,3 +83,37 @@ def test_resume_equals_ingest_of_resumed_chains(spark, data_dir):
     assert resumed.exceptAll(bronze).count() == 0 and bronze.exceptAll(resumed).count() == 0
     pages = resumed.groupBy("crawl_id", "page", "pos").count().where("count > 1").count()
     assert pages == 0
+
+
+def test_approx_distinct_within_promise(spark, data_dir):
+    from kegline.plans import record_reports
+
+    exact = {c: n for c, n in duck(data_dir).execute(
+        "SELECT country, count(DISTINCT id) FROM brewery_records GROUP BY country").fetchall()}
+    got = {r["country"]: r["approx_ids"] for r in record_reports.approx_distinct_breweries_per_country(spark, data_dir).collect()}
+    assert set(got) == set(exact)
+    for c, n in exact.items():
+        if n < 100:
+            assert got[c] == n, c
+        else:
+            assert abs(got[c] - n) <= 0.05 * n, c
+
+
+def test_approx_latency_ranks_within_one_percent(spark, data_dir):
+    import math
+
+    from kegline.plans import response_reports
+
+    sql = """SELECT CASE WHEN status_code IS NULL THEN 'transport' ELSE CAST(status_code // 100 AS VARCHAR) || 'xx' END,
+                    list_sort(list(elapsed_ms))
+             FROM (SELECT DISTINCT response_id, status_code, elapsed_ms FROM api_responses WHERE elapsed_ms IS NOT NULL)
+             GROUP BY 1"""
+    values = dict(duck(data_dir).execute(sql).fetchall())
+    for r in response_reports.approx_latency_percentiles(spark, data_dir).collect():
+        vals = values[r["status_class"]]
+        n = len(vals)
+        assert r["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n), (r["status_class"], col)
