@@ -194,6 +194,74 @@ def read_paginated(spark: SparkSession, source: RestSource, staging_dir: str, en
         lo, size, wave = hi, size * 2, wave + 1
 
 
+def read_paginated_many(spark: SparkSession, source: RestSource, endpoints: DataFrame, staging_dir: str,
+                        first_wave: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Page through many collections at once, each to its first empty page.
+
+    ``endpoints`` has columns ``endpoint`` and ``start_page``. Every wave
+    fetches the next block of pages of all endpoints that are still open, in
+    parallel, and stages it. The per-endpoint outcome of a wave (first empty
+    page, first failed page) is one row per open endpoint. An endpoint ends at
+    its first empty page, fails at an error page before that, and fails when
+    it reaches ``max_pages`` pages.
+
+    Returns (responses of the pages before each finished endpoint's end,
+    outcome per endpoint with ``end_page``, ``failed_page``, ``status``).
+    """
+    from kegline.operators.responses import empty_body
+
+    size = first_wave or source.concurrency
+    state = {r["endpoint"]: {"next": r["start_page"], "start": r["start_page"], "end": None, "bad": None}
+             for r in endpoints.select("endpoint", "start_page").collect()}
+    wave = 0
+    while True:
+        open_eps = [e for e, st in state.items() if st["end"] is None and st["bad"] is None]
+        if not open_eps:
+            break
+        ranges = []
+        for e in open_eps:
+            st = state[e]
+            hi = st["next"] + size
+            if source.max_pages is not None:
+                hi = min(hi, st["start"] + source.max_pages)
+            if hi <= st["next"]:
+                st["bad"] = (None, None, f"no empty page within max_pages={source.max_pages}")
+                continue
+            ranges.append((e, st["next"], hi))
+            st["next"] = hi
+        if not ranges:
+            break
+        block = spark.createDataFrame(ranges, "endpoint STRING, lo BIGINT, hi BIGINT").select(
+            "endpoint", F.explode(F.sequence(F.col("lo"), F.col("hi") - 1)).alias("page")
+        )
+        fetch_pages(block, source).write.mode("errorifexists").parquet(f"{staging_dir}/wave={wave}")
+        staged = spark.read.parquet(f"{staging_dir}/wave={wave}")
+        err = F.col("status_code").isNull() | F.col("status_code").between(400, 599)
+        outcome = staged.groupBy("endpoint").agg(
+            F.min(F.when(~err & empty_body(F.col("body")), F.col("page"))).alias("end"),
+            F.min(F.when(err, F.struct("page", "status_code", "error"))).alias("bad"),
+        ).collect()
+        for r in outcome:
+            st = state[r["endpoint"]]
+            bad, end = r["bad"], r["end"]
+            if bad is not None and (end is None or bad["page"] < end):
+                st["bad"] = (bad["page"], bad["status_code"], bad["error"])
+            elif end is not None:
+                st["end"] = end
+        size, wave = size * 2, wave + 1
+    result = spark.createDataFrame(
+        [(e, st["end"], None if st["bad"] is None else st["bad"][0], None if st["bad"] is None else st["bad"][1],
+          None if st["bad"] is None else st["bad"][2]) for e, st in state.items()],
+        "endpoint STRING, end_page BIGINT, failed_page BIGINT, status INT, error STRING",
+    )
+    if wave == 0:
+        return spark.createDataFrame([], RESPONSE_SCHEMA), result
+    done = result.where(F.col("end_page").isNotNull()).select("endpoint", "end_page")
+    every = spark.read.schema(RESPONSE_SCHEMA).parquet(staging_dir)
+    kept = every.join(F.broadcast(done), "endpoint").where(F.col("page") < F.col("end_page")).drop("end_page")
+    return kept, result
+
+
 def records_of(responses: DataFrame) -> DataFrame:
     """Records of fetched pages, one row per array element, with page and position.
 
