@@ -117,3 +117,26 @@ def test_approx_latency_ranks_within_one_percent(spark, data_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[col]]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n), (r["status_class"], col)
+
+
+def test_flatten_pages_records_equal_as_parsed_json(spark, data_dir):
+    import json
+
+    from kegline.plans import response_reports
+
+    sql = response_reports.FLAGS_SQL + """
+    SELECT crawl_id, page, CAST(i AS INTEGER) AS pos, json_extract(body, '$[' || i || ']')::VARCHAR AS record
+    FROM (SELECT *, unnest(range(json_array_length(body)::BIGINT)) AS i FROM e WHERE NOT is_error AND all_obj)"""
+    expected = {(c, p, i): json.loads(r) for c, p, i, r in duck(data_dir).execute(sql).fetchall()}
+    got = {(r["crawl_id"], r["page"], r["pos"]): json.loads(r["record"])
+           for r in response_reports.flatten_pages(spark, data_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, want in expected.items():
+        have = got[k]
+        assert have.keys() == want.keys(), k
+        for f, v in want.items():
+            w = have[f]
+            if isinstance(v, (int, float)) and not isinstance(v, bool):
+                assert float(w) == float(v), (k, f)
+            else:
+                assert w == v, (k, f)
