@@ -51,11 +51,6 @@ def tokens(col: Column) -> Column:
     return F.regexp_extract_all(casefold(col), F.lit(f"{LETTER_OR_DIGIT}+"), 0)
 
 
-def collapse_spaces(col: Column) -> Column:
-    """Trim and collapse inner runs of white space to one space."""
-    return F.regexp_replace(F.trim(F.regexp_replace(col, r"\s+", " ")), r"^\s+|\s+$", "")
-
-
 def is_blank(col: Column) -> Column:
     """Null, or empty after trimming white space."""
     return col.isNull() | (F.length(F.regexp_replace(col, r"^\s+|\s+$", "")) == 0)

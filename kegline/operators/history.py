@@ -45,17 +45,17 @@ def with_neighbours(v: DataFrame, fields: list[str]) -> DataFrame:
     return out
 
 
-def listed_in_previous(df: DataFrame) -> Column:
+def listed_in_previous() -> Column:
     """The id was also listed in the immediately preceding crawl."""
     return F.col("_prev_seq") == F.col("seq") - 1
 
 
-def added(df: DataFrame) -> Column:
+def added() -> Column:
     """Listed now, not in the preceding crawl (which exists)."""
-    return F.col("prev_crawl_id").isNotNull() & (F.col("_prev_seq").isNull() | ~listed_in_previous(df))
+    return F.col("prev_crawl_id").isNotNull() & (F.col("_prev_seq").isNull() | ~listed_in_previous())
 
 
-def removed_next(df: DataFrame) -> Column:
+def removed_next() -> Column:
     """Listed now and missing from the next crawl (which exists)."""
     return F.col("next_crawl_id").isNotNull() & (F.col("_next_seq").isNull() | (F.col("_next_seq") != F.col("seq") + 1))
 

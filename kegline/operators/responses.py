@@ -154,7 +154,6 @@ def chain_verdicts(pages: DataFrame) -> DataFrame:
         F.count(F.when(F.col("is_data"), 1)).alias("n_pages_ok"),
         F.sum(F.when(F.col("is_data"), F.col("n_elements"))).alias("n_records"),
         F.min(F.when(bad, F.struct("page", "status_code"))).alias("_bad"),
-        F.max("page").alias("_max_page"),
     )
     v = ends.join(stats, "chain_id", "left")
     complete = F.col("end_page").isNotNull() & (

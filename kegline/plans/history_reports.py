@@ -36,12 +36,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     v = H.with_neighbours(H.listed_versions(rec, seq, H.DIFF_FIELDS), H.DIFF_FIELDS)
     changed_list = F.array_sort(F.array_compact(F.array(*[F.when(H.differs(f), F.lit(f)) for f in H.DIFF_FIELDS])))
     no_fields = F.array().cast("array<string>")
-    now_change = F.when(H.added(v), "added").when(H.listed_in_previous(v) & (F.size(changed_list) > 0), "changed")
+    now_change = F.when(H.added(), "added").when(H.listed_in_previous() & (F.size(changed_list) > 0), "changed")
     now = F.when(now_change.isNotNull(), F.struct(
         F.col("crawl_id").alias("crawl_id"), F.col("prev_crawl_id").alias("prev_crawl_id"), now_change.alias("change"),
         F.when(now_change == "changed", changed_list).otherwise(no_fields).alias("changed_fields"),
     ))
-    gone = F.when(H.removed_next(v), F.struct(
+    gone = F.when(H.removed_next(), F.struct(
         F.col("next_crawl_id").alias("crawl_id"), F.col("crawl_id").alias("prev_crawl_id"), F.lit("removed").alias("change"),
         no_fields.alias("changed_fields"),
     ))
@@ -60,7 +60,7 @@ def field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consecutive crawl pair and field: ids in both crawls, and how many changed it."""
     rec, seq = _seq_and_records(spark, data_dir)
     v = H.with_neighbours(H.listed_versions(rec, seq, CHANGE_COUNT_FIELDS), CHANGE_COUNT_FIELDS)
-    common = v.where(H.listed_in_previous(v))
+    common = v.where(H.listed_in_previous())
     counts = common.groupBy("crawl_id").agg(
         F.count("*").alias("n_common"),
         *[F.count(F.when(H.differs(f), 1)).alias(f"c_{f}") for f in CHANGE_COUNT_FIELDS],
@@ -131,9 +131,9 @@ def churn_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     v = H.with_neighbours(H.listed_versions(rec, seq, ["country"]), [])
     key = _norm_lower("country")
     key = F.when(F.length(key) > 0, key)
-    add = F.when(H.added(v), F.struct(F.col("crawl_id").alias("crawl_id"), F.col("prev_crawl_id").alias("prev_crawl_id"),
+    add = F.when(H.added(), F.struct(F.col("crawl_id").alias("crawl_id"), F.col("prev_crawl_id").alias("prev_crawl_id"),
                                        F.lit(1).alias("a"), F.lit(0).alias("r")))
-    rem = F.when(H.removed_next(v), F.struct(F.col("next_crawl_id").alias("crawl_id"), F.col("crawl_id").alias("prev_crawl_id"),
+    rem = F.when(H.removed_next(), F.struct(F.col("next_crawl_id").alias("crawl_id"), F.col("crawl_id").alias("prev_crawl_id"),
                                              F.lit(0).alias("a"), F.lit(1).alias("r")))
     events = v.select(key.alias("country_key"), F.explode(F.array_compact(F.array(add, rem))).alias("e"))
     return events.groupBy("e.crawl_id", "e.prev_crawl_id", "country_key").agg(
@@ -147,7 +147,7 @@ def closures_by_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     v = H.with_neighbours(H.listed_versions(rec, seq, ["brewery_type"]), ["brewery_type"])
     now = _norm_lower("brewery_type")
     before = _norm_lower("prev_brewery_type")
-    closed = H.listed_in_previous(v) & (now == "closed") & (before.isNull() | (before != "closed"))
+    closed = H.listed_in_previous() & (now == "closed") & (before.isNull() | (before != "closed"))
     return v.where(closed).groupBy("crawl_id", before.alias("prev_type")).agg(F.count("*").alias("n_closed"))
 
 

@@ -36,7 +36,6 @@ BRONZE_FIELDS = [
     ("postal_code", "string"), ("country", "string"), ("longitude", "double"), ("latitude", "double"),
     ("phone", "string"), ("website_url", "string"), ("state", "string"), ("street", "string"),
 ]
-BRONZE_LINE_DDL = "crawl_id BIGINT, page BIGINT, pos INT, record VARIANT"
 GOLD_DDL = "brewery_type STRING, country STRING, brewery_count BIGINT"
 
 

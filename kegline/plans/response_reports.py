@@ -18,7 +18,6 @@ from kegline.sources import tables
 NARROW = ["response_id", "crawl_id", "page", "attempt", "status_code", "fetched_at"]
 
 # DuckDB helpers shared by the reference SQL below.
-DISTINCT_RESPONSES_SQL = "WITH d AS (SELECT DISTINCT * FROM api_responses)"
 EFFECTIVE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM api_responses),
 e AS (

@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kegline.sources.versioned import check_format
-
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -67,7 +65,3 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
         seen.add(name.lower())
     # One projection renames all columns at once, so a swap stays a swap.
     return df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, result)])
-
-
-def check_table_format(fmt: str) -> None:
-    check_format(fmt)

@@ -152,8 +152,3 @@ def _read_commits(spark: SparkSession, root: str, commits: list[dict], schema) -
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
-
-
-def version_paths(spark: SparkSession, root: str) -> list[str]:
-    """Folders of all visible versions (for tools that read files directly)."""
-    return [f"{root}/v/{c['version']}" for c in _commits(spark, root)]
