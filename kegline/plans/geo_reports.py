@@ -67,3 +67,39 @@ def location_clusters(spark: SparkSession, data_dir: str, k: int = 50, seed: int
     return assigned.join(F.broadcast(table), "cluster").select(
         "id", F.col("cluster").cast("int"), "centroid_latitude", "centroid_longitude"
     )
+
+
+# DuckDB: usable current breweries as ``pts``, and the same haversine formula.
+POINTS_SQL = """
+WITH crawls AS (
+  SELECT r.crawl_id,
+         row_number() OVER (PARTITION BY c.endpoint ORDER BY c.started_at DESC, r.crawl_id DESC) AS rn
+  FROM (SELECT DISTINCT crawl_id FROM brewery_records) r JOIN crawl_runs c USING (crawl_id)
+), cur AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT b.*, row_number() OVER (PARTITION BY b.id ORDER BY b.page, b.pos, b.landed_at, b.crawl_id) AS rk
+    FROM brewery_records b WHERE b.crawl_id IN (SELECT crawl_id FROM crawls WHERE rn = 1)
+  ) WHERE rk = 1
+), pts AS (
+  SELECT id, latitude, longitude FROM cur
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND latitude BETWEEN -90 AND 90
+    AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)
+), d AS (
+  SELECT a.id AS id, b.id AS other,
+         2 * 6371.0088 * asin(sqrt(least(1.0, greatest(0.0,
+           pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude))
+             * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2))))) AS distance_km
+  FROM pts a JOIN pts b ON a.id <> b.id
+)
+"""
+
+NEAREST_BREWERIES_SQL = POINTS_SQL + """
+SELECT id, CAST(rank AS INTEGER) AS rank, other AS neighbor_id, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance_km, other) AS rank FROM d
+) WHERE rank <= 3
+"""
+
+CLOSE_BREWERY_PAIRS_SQL = POINTS_SQL + """
+SELECT id AS id_a, other AS id_b, distance_km FROM d WHERE id < other AND distance_km <= 0.5
+"""
