@@ -75,14 +75,19 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
     return latest.where(F.col("op") == "upsert")
 
 
-def merge_crawl(spark: SparkSession, root: str, crawl: DataFrame, round_no: int) -> int:
+def merge_crawl(spark: SparkSession, root: str, crawl: DataFrame, round_no: int,
+                current: DataFrame | None = None) -> tuple[int, DataFrame]:
     """Merge one round of crawl versions (all endpoints) into the current table.
 
-    Returns the number of change rows written (0 when nothing changed).
+    ``current`` is the table as it stood after the previous round, when the
+    caller still holds it; otherwise it is rebuilt from the change log.
+    Returns the number of change rows written (0 when nothing changed) and
+    the current table after this round, materialised in the shared folder so
+    the next round neither re-reads the whole log nor recomputes this one.
     """
-    cur = current_table(spark, root)
+    before = current if current is not None else current_table(spark, root)
     endpoints = crawl.select("endpoint").distinct()
-    cur = cur.join(maybe_broadcast(endpoints, True), "endpoint", "left_semi")
+    cur = before.join(maybe_broadcast(endpoints, True), "endpoint", "left_semi")
     new = crawl.select("id", "endpoint", "crawl_id", *MERGE_FIELDS)
     j = new.alias("n").join(cur.alias("c"), ["id", "endpoint"], "full_outer")
     ins_or_upd = F.col("c.op").isNull() | _differs(MERGE_FIELDS, "n", "c")
@@ -99,8 +104,15 @@ def merge_crawl(spark: SparkSession, root: str, crawl: DataFrame, round_no: int)
     changes = upserts.unionByName(deletes).drop("round")
     # Appending keeps a repeated merge of the same crawl harmless: it finds
     # nothing to change and adds no rows.
-    changes.write.mode("append").parquet(f"{root}/changes/round={round_no}")
-    return spark.read.parquet(f"{root}/changes/round={round_no}").count()
+    path = f"{root}/changes/round={round_no}"
+    changes.write.mode("append").parquet(path)
+    written = spark.read.schema(CHANGE_DDL.replace(", round INT", "")).parquet(path).withColumn("round", F.lit(round_no))
+    after = cut_lineage(
+        before.join(written.select("id"), "id", "left_anti").unionByName(
+            written.where(F.col("op") == "upsert").select(*before.columns)
+        )
+    )
+    return written.count(), after
 
 
 def silver_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +120,9 @@ def silver_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "current_breweries")
     v = crawl_versions(spark, tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir), root)
     rounds = [r[0] for r in v.select("round").distinct().orderBy("round").collect()]
+    current = None
     for r in rounds:
-        merge_crawl(spark, root, v.where(F.col("round") == r), r)
+        _, current = merge_crawl(spark, root, v.where(F.col("round") == r), r, current)
     cur = current_table(spark, root)
     return cur.select(
         F.col("id").alias("brewery_id"), F.col("name").alias("brewery_name"), "brewery_type", "address_1", "city",
