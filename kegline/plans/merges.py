@@ -76,14 +76,15 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_crawl(spark: SparkSession, root: str, crawl: DataFrame, round_no: int,
-                current: DataFrame | None = None) -> tuple[int, DataFrame]:
+                current: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge one round of crawl versions (all endpoints) into the current table.
 
     ``current`` is the table as it stood after the previous round, when the
     caller still holds it; otherwise it is rebuilt from the change log.
-    Returns the number of change rows written (0 when nothing changed) and
-    the current table after this round, materialised in the shared folder so
-    the next round neither re-reads the whole log nor recomputes this one.
+    Returns the change rows written by this round (none when nothing
+    changed) and the current table after it, materialised in the shared
+    folder so the next round neither re-reads the whole log nor recomputes
+    this one.
     """
     before = current if current is not None else current_table(spark, root)
     endpoints = crawl.select("endpoint").distinct()
@@ -112,7 +113,7 @@ def merge_crawl(spark: SparkSession, root: str, crawl: DataFrame, round_no: int,
             written.where(F.col("op") == "upsert").select(*before.columns)
         )
     )
-    return written.count(), after
+    return written, after
 
 
 def silver_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
