@@ -147,3 +147,16 @@ def test_partial_replace_keeps_other_partitions(spark, tmp_path):
 def test_missing_table_is_reported(spark, tmp_path):
     with pytest.raises((FileNotFoundError, AnalysisException)):
         versioned.read(spark, str(tmp_path / "none"), "v STRING")
+
+
+def test_gold_per_crawl_replaces_only_recomputed_crawls(spark, tmp_path):
+    root = str(tmp_path / "per_crawl")
+    # Made-up landed rows for two crawls.
+    rows = [("a", "micro", "Wales", 1), ("b", "micro", "Wales", 1), ("a", "micro", "Wales", 2), ("c", "bar", "", 2)]
+    df = spark.createDataFrame(rows, "id STRING, brewery_type STRING, country STRING, crawl_id BIGINT")
+    layers.write_gold_per_crawl(df, root)
+    changed = spark.createDataFrame([("a", "large", "Wales", 2)], "id STRING, brewery_type STRING, country STRING, crawl_id BIGINT")
+    layers.write_gold_per_crawl(changed, root, crawl_ids=[2])
+    got = sorted(tuple(r) for r in versioned.read(spark, root, layers.GOLD_PER_CRAWL_DDL)
+                 .select("crawl_id", "brewery_type", "country", "n_breweries").collect())
+    assert got == [(1, "micro", "Wales", 2), (2, "large", "Wales", 1)]
