@@ -142,28 +142,28 @@ def nearest_neighbours(points: DataFrame, k: int = 3) -> DataFrame:
     return crowded_answers.unionByName(found).select("id", F.col("rank").cast("int"), "neighbor_id", "distance_km")
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's connected component.
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Smallest node of each node's connected component.
 
     ``nodes`` has column ``node``; ``edges`` has ``a`` and ``b``. Labels
     propagate to neighbours (min) and then jump along labels (the label of
-    the label), so long chains converge in few rounds. Each round is
-    checkpointed in the shared folder to keep the plan short.
+    the label), so long chains converge in few rounds. The rounds go on until
+    no label changes. Each is checkpointed in the shared folder, which keeps
+    the plan short and survives lost executors.
     """
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        via = und.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        new = labels.unionByName(via).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = new.alias("n").join(new.alias("l"), F.col("n.label") == F.col("l.node"), "left").select(
-            F.col("n.node").alias("node"), F.least(F.col("n.label"), F.coalesce(F.col("l.label"), F.col("n.label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
-            break
-    return labels
+    both = cut_lineage(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = nodes.select("node", F.col("node").alias("label"))
+    while True:
+        via = both.join(labels.select(F.col("node").alias("b"), "label"), "b").select(
+            F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old"))
+        new = labels.select("node", "label", F.col("label").alias("old")).unionByName(via).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("old").alias("old"))
+        further = new.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = cut_lineage(new.join(further, "label", "left").select(
+            "node", F.least("label", "next").alias("label"), "old"))
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
+            return labels
 
 
 def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 300) -> tuple[DataFrame, list]:
