@@ -10,8 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kegline.llm import corpus, mixing, near_duplicates, packing
+from kegline.llm import corpus, line_templates, mixing, near_duplicates, packing, quality_model
 from kegline.runtime import run_dir
+from kegline.sources import tables
+
+
+def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return quality_model.accepted_documents(docs, tables.load(spark, sf_dir, "labels"))
+
+
+def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return line_templates.cleaned_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,6 +36,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality classifier", reject_poor_text),
+    ("line dedup", drop_recurring_lines),
     ("near duplicates", drop_near_duplicates),
     ("mixing", mix),
     ("packing", pack),
