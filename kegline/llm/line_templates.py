@@ -42,7 +42,7 @@ def parsed_lines(docs: DataFrame) -> DataFrame:
     leading = F.regexp_extract("_masked", rf"^{corpus.SPACE}*+{corpus.WORD}+{more}", 0)
     return lines.select(
         *KEY, "line", "n", F.xxhash64("n", F.regexp_replace(leading, rf"{corpus.SPACE}++", "")).alias("leaf"),
-        F.xxhash64(F.regexp_replace("_masked", rf"{corpus.SPACE}++", " ")).alias("own"), "_masked",
+        F.xxhash64("_masked").alias("own"), "_masked",
     )
 
 
@@ -80,7 +80,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     repeated = cut_lineage(named.join(holders, "template").where(F.struct(*KEY) != F.col("_holder")))
 
     # Documents that mostly agree with the first holder are its copies.
-    sizes = docs.select(*KEY, corpus.word_count(F.col("text")).alias("_size")).dropDuplicates(KEY)
+    sizes = lines.groupBy(*KEY).agg(F.sum("n").alias("_size"))
     common = repeated.groupBy(*KEY, "_holder").agg(F.sum("n").alias("_common"))
     wanted = cut_lineage(common)
     ends = wanted.select(*KEY).unionByName(wanted.select("_holder.*")).distinct()
