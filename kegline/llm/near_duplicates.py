@@ -8,10 +8,12 @@ all that can be reached over links.
    further, however many there are.
 2. Each class gets 128 MinHash samples. Four at a time they name 32 buckets.
    Classes with similarity 0.75 share a bucket in all but 5 of a million cases.
-3. In each bucket all members are compared with one leader. Members that are
-   not connected by then are compared with each other. So a bucket of
-   thousands of near copies needs about one comparison for each member, and no
-   pair of a bucket is left out unless its two classes are already connected.
+3. In each bucket all members are compared with one leader. So a bucket of
+   thousands of near copies needs about one comparison for each member. Members
+   that leaders have not connected are joined by their rarest shingles: a set
+   must share one of the rarest quarter of its shingles with any set as similar
+   as 0.75. Texts that only share a common passage do not meet there, and no
+   link is lost.
 4. A comparison first looks at the odd sketches: the samples folded into 1024
    parity bits. The number of bits in which two sketches differ tells how many
    samples differ. Pairs that are clearly dissimilar end here.
@@ -192,6 +194,13 @@ class _Comparer:
     def __init__(self, docs: DataFrame, classes: DataFrame) -> None:
         self.docs, self.classes = docs, classes
 
+    def sets(self, wanted: DataFrame) -> DataFrame:
+        """(class, shingles) of the wanted classes, from the text of one of their documents."""
+        rows = cut_lineage(self.classes.join(wanted, "class", "left_semi").select("class", F.col("_row._key_a"), F.col("_row._key_b")))
+        keyed = self.docs.select("text", *corpus.row_key())
+        texts = keyed.join(maybe_broadcast(rows, count_if_small(rows) is not None), ["_key_a", "_key_b"]).select("class", "text")
+        return cut_lineage(texts.mapInArrow(full_sets, "class BINARY, shingles ARRAY<BIGINT>").dropDuplicates(["class"]))
+
     def links(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) with a similarity of 0.75 or more."""
         facts = lambda side: self.classes.select(*[F.col(c).alias(f"{c}_{side}") for c in ("class", "n_shingles", "sketch")])
@@ -200,11 +209,7 @@ class _Comparer:
         near = cut_lineage(near.where(
             (100 * small >= MIN_SIMILARITY_PERCENT * large) & (flipped_bits(F.col("sketch_a"), F.col("sketch_b")) <= MAX_FLIPPED)
         ).select("a", "b"))
-        ends = near.select(F.col("a").alias("class")).unionByName(near.select(F.col("b").alias("class"))).distinct()
-        wanted = cut_lineage(self.classes.join(ends, "class", "left_semi").select("class", F.col("_row._key_a"), F.col("_row._key_b")))
-        keyed = self.docs.select("text", *corpus.row_key())
-        texts = keyed.join(maybe_broadcast(wanted, count_if_small(wanted) is not None), ["_key_a", "_key_b"]).select("class", "text")
-        sets = cut_lineage(texts.mapInArrow(full_sets, "class BINARY, shingles ARRAY<BIGINT>").dropDuplicates(["class"]))
+        sets = self.sets(near.select(F.col("a").alias("class")).unionByName(near.select(F.col("b").alias("class"))).distinct())
         side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"set_{name}"))
         both = near.join(side("a"), "a").join(side("b"), "b")
         common = F.size(F.array_intersect("set_a", "set_b"))
@@ -216,6 +221,31 @@ def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
+    """(a, b) of all classes with different labels that may be similar enough.
+
+    ``sets`` has class, label and shingles. A set of n shingles shares at least
+    0.75 n with a similar one, so one of its n - 0.75 n + 1 rarest. Shingles
+    that no other set has are the rarest and lead nowhere.
+    """
+    n = F.size("shingles")
+    rarest = n - F.ceil(n * MIN_SIMILARITY_PERCENT / 100) + 1
+    items = sets.select("class", "label", n.alias("n"), rarest.alias("_rarest"), F.explode("shingles").alias("shingle"))
+    shared = items.groupBy("shingle").agg(F.count("*").alias("_sets")).where("_sets > 1")
+    found = items.join(shared, "shingle").groupBy("class", "label", "n", "_rarest").agg(
+        F.sort_array(F.collect_list(F.struct("_sets", "shingle"))).alias("_shared"))
+    left = F.col("_rarest") - (F.col("n") - F.size("_shared"))
+    prefix = found.where(left > 0).select("class", "label", "n", F.explode(F.slice("_shared", F.lit(1), left.cast("int"))).alias("_item"))
+    prefix = cut_lineage(prefix.select("class", "label", "n", F.col("_item.shingle").alias("shingle")))
+    split = prefix.groupBy("shingle").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo != _hi").select("shingle")
+    meeting = cut_lineage(prefix.join(split, "shingle"))
+    l, r = meeting.alias("l"), meeting.alias("r")
+    similar = 100 * F.least("l.n", "r.n") >= MIN_SIMILARITY_PERCENT * F.greatest("l.n", "r.n")
+    return l.join(r, F.col("l.shingle") == F.col("r.shingle")).where(
+        (F.col("l.class") < F.col("r.class")) & (F.col("l.label") != F.col("r.label")) & similar
+    ).select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The group of every document row.
 
@@ -243,12 +273,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = shared.where("class != leader and n > 2").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
         "bucket", "class", F.coalesce("label", "class").alias("label"))
     split = placed.groupBy("bucket").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo != _hi").select("bucket")
-    apart = cut_lineage(placed.join(split, "bucket"))
+    apart = cut_lineage(placed.join(split, "bucket").select("class", "label").distinct())
     if apart.limit(1).count():
-        left, right = apart.alias("l"), apart.alias("r")
-        across = left.join(right, F.col("l.bucket") == F.col("r.bucket")).where(
-            (F.col("l.class") < F.col("r.class")) & (F.col("l.label") != F.col("r.label"))
-        ).select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
+        across = pairs_by_rare_shingles(compare.sets(apart.select("class")).join(apart, "class"))
         more = compare.links(across)
         if more.limit(1).count():
             links = links.unionByName(more)
