@@ -8,8 +8,8 @@ all that can be reached over links.
    further, however many there are.
 2. Each class gets 128 MinHash samples. Four at a time they name 32 buckets.
    Classes with similarity 0.75 share a bucket in all but 5 of a million cases.
-3. In each bucket all members are compared with one leader. So a bucket of
-   thousands of near copies needs about one comparison for each member. Members
+3. In each bucket all members are compared with four leaders. So a bucket of
+   thousands of near copies needs a few comparisons for each member. Members
    that leaders have not connected are joined by their rarest shingles: a set
    must share one of the rarest quarter of its shingles with any set as similar
    as 0.75. Texts that only share a common passage do not meet there, and no
@@ -235,12 +235,14 @@ def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
     found = items.join(shared, "shingle").groupBy("class", "label", "n", "_rarest").agg(
         F.sort_array(F.collect_list(F.struct("_sets", "shingle"))).alias("_shared"))
     left = F.col("_rarest") - (F.col("n") - F.size("_shared"))
-    prefix = found.where(left > 0).select("class", "label", "n", F.explode(F.slice("_shared", F.lit(1), left.cast("int"))).alias("_item"))
-    prefix = cut_lineage(prefix.select("class", "label", "n", F.col("_item.shingle").alias("shingle")))
+    prefix = found.where(left > 0).select("class", "label", "n", F.size("_shared").alias("common"), F.explode(F.slice("_shared", F.lit(1), left.cast("int"))).alias("_item"))
+    prefix = cut_lineage(prefix.select("class", "label", "n", "common", F.col("_item.shingle").alias("shingle")))
     split = prefix.groupBy("shingle").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo != _hi").select("shingle")
     meeting = cut_lineage(prefix.join(split, "shingle"))
     l, r = meeting.alias("l"), meeting.alias("r")
-    similar = 100 * F.least("l.n", "r.n") >= MIN_SIMILARITY_PERCENT * F.greatest("l.n", "r.n")
+    # Two sets have no more in common than either shares with any other set.
+    most = F.least("l.common", "r.common")
+    similar = 100 * most >= MIN_SIMILARITY_PERCENT * (F.col("l.n") + F.col("r.n") - most)
     return l.join(r, F.col("l.shingle") == F.col("r.shingle")).where(
         (F.col("l.class") < F.col("r.class")) & (F.col("l.label") != F.col("r.label")) & similar
     ).select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
@@ -262,15 +264,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     compare = _Comparer(docs, classes)
 
     members = classes.select("class", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("class").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    drawn = lambda seed: F.min_by("class", F.xxhash64("class", F.lit(seed)))
+    leaders = members.groupBy("bucket").agg(
+        F.array_distinct(F.array(F.min("class"), F.max("class"), drawn(1), drawn(2))).alias("leaders"), F.count("*").alias("n")
+    ).where("n > 1")
     shared = cut_lineage(members.join(leaders, "bucket"))
-    stars = shared.where("class != leader").select(*_ordered(F.col("leader"), F.col("class"))).distinct()
+    stars = shared.select("class", F.explode("leaders").alias("leader")).where("class != leader").select(
+        *_ordered(F.col("leader"), F.col("class"))).distinct()
     links = compare.links(stars)
     ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
     labels = connected_components(links, ends)
 
     # Members of one bucket that leaders have not connected.
-    placed = shared.where("class != leader and n > 2").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
+    placed = shared.where("n > 2 and not array_contains(leaders, class)").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
         "bucket", "class", F.coalesce("label", "class").alias("label"))
     split = placed.groupBy("bucket").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo != _hi").select("bucket")
     apart = cut_lineage(placed.join(split, "bucket").select("class", "label").distinct())
