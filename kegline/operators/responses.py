@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kegline.functions import body as B
-from kegline.runtime import count_if_small, maybe_broadcast
+from kegline.runtime import count_if_small, cut_lineage, maybe_broadcast
 
 # A body that is JSON whitespace around one of [], {}, null, false, "" or a
 # numeric zero. This is exactly the set of "empty" JSON values, so emptiness
@@ -88,24 +88,27 @@ class Chains:
     small: bool
 
 
-def crawl_chains(crawl_runs: DataFrame, max_depth: int = 32) -> Chains:
+def crawl_chains(crawl_runs: DataFrame) -> Chains:
     """Resolve every crawl to its chain and the page range it supplies.
 
     A chain starts at a crawl with no ``resumed_from``; a crawl resuming a
     member joins the same chain and supplies pages from its own start_page
     on, the earlier members the pages below. Columns: crawl_id, chain_id,
     chain_start, member_start, member_end (exclusive, null for the last).
+
+    Each round doubles the distance looked back, so 64 rounds reach the start
+    of any chain.
     """
     runs = crawl_runs.select("crawl_id", "resumed_from", "start_page", "started_at")
     small = count_if_small(runs) is not None
     links = runs.select("crawl_id", F.col("resumed_from").alias("up"))
     resolved = links
-    for _ in range(max_depth):
-        parent = maybe_broadcast(links.select(F.col("crawl_id").alias("up"), F.col("up").alias("up2")), small)
-        step = resolved.join(parent, "up", "left").select(
+    for _ in range(64):
+        parent = maybe_broadcast(resolved.select(F.col("crawl_id").alias("up"), F.col("up").alias("up2")), small)
+        step = cut_lineage(resolved.join(parent, "up", "left").select(
             "crawl_id", F.when(F.col("up2").isNotNull(), F.col("up2")).otherwise(F.col("up")).alias("up"),
             F.col("up2").isNotNull().alias("_moved"),
-        )
+        ))
         if step.where("_moved").limit(1).count() == 0:
             break
         resolved = step.drop("_moved")

@@ -139,3 +139,11 @@ def test_short_pages_and_gaps(spark, log_dir):
     short = sorted((r["crawl_id"], r["page"], r["n_records"]) for r in rr.short_page_check(spark, log_dir).collect())
     assert short == [(10, 0, 2), (30, 0, 1), (40, 1, 1)]  # the last data page of a crawl is never flagged
     assert rr.page_gap_check(spark, log_dir).count() == 0
+
+
+def test_long_chains_arrive_whole(spark):
+    from kegline.operators.responses import crawl_chains
+
+    rows = [(i, i - 1 if i else None, i, None) for i in range(40)]
+    runs = spark.createDataFrame(rows, "crawl_id BIGINT, resumed_from BIGINT, start_page BIGINT, started_at TIMESTAMP")
+    assert {r["chain_id"] for r in crawl_chains(runs).members.collect()} == {0}
