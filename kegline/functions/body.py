@@ -1,79 +1,53 @@
 """Classification of HTTP response bodies.
 
-Spark's JSON functions accept trailing text (``[1] x`` parses as ``[1]``),
-so whether a body is exactly one standard JSON value is decided by a small
-vectorised helper around Python's strict parser. It returns only a few
-scalar facts per body; the records themselves are extracted on the JVM
-(``kegline.operators.responses``) as VARIANT values.
+One parser judges bodies and extracts their records: Spark's VARIANT parser,
+which accepts standard JSON only. It ignores text after the first value
+(``[1] x`` parses as ``[1]``), so a body is parsed as the first item of an
+array that ends with a hash of the body. Only a body that is exactly one JSON
+value leaves an array of two items with that hash at its end.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
-
-# Ship this module's code with each task, so Python workers need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PROFILE_TYPE = StructType([
-    StructField("json_type", StringType()),      # array/object/string/number/boolean/null; null if not JSON
-    StructField("falsy", BooleanType()),         # value is [], {}, null, a zero, false or ""
-    StructField("n_elements", IntegerType()),    # array length, else null
-    StructField("all_objects", BooleanType()),   # array whose elements are all objects
-])
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"not standard JSON: {name}")
-
-
-def _type_name(v) -> str:
-    if v is None:
-        return "null"
-    if isinstance(v, bool):
-        return "boolean"
-    if isinstance(v, (int, float)):
-        return "number"
-    if isinstance(v, str):
-        return "string"
-    if isinstance(v, list):
-        return "array"
-    return "object"
-
-
-def profile_text(body: str | None) -> tuple:
-    """(json_type, falsy, n_elements, all_objects) of one body."""
-    if body is None:
-        return (None, None, None, None)
-    try:
-        value = json.loads(body, parse_constant=_reject_constant)
-    except ValueError:
-        return (None, None, None, None)
-    kind = _type_name(value)
-    if kind == "array":
-        return (kind, len(value) == 0, len(value), all(isinstance(e, dict) for e in value))
-    return (kind, not value, None, None)
-
-
-@F.pandas_udf(PROFILE_TYPE)
-def _profile(bodies: pd.Series) -> pd.DataFrame:
-    rows = [profile_text(b if isinstance(b, str) else None) for b in bodies]
-    out = pd.DataFrame(rows, columns=["json_type", "falsy", "n_elements", "all_objects"])
-    out["n_elements"] = out["n_elements"].astype("Int32")
-    out["falsy"] = out["falsy"].astype("boolean")
-    out["all_objects"] = out["all_objects"].astype("boolean")
-    return out
-
-
-def profile(body: Column) -> Column:
-    """Struct of json_type, falsy, n_elements and all_objects for a body."""
-    return _profile(body)
+
+JSON_TYPES = {"[": "array", "{": "object", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+
+# The first item of a wrapped body as VARIANT, null if the body is not exactly one JSON value.
+_VALUE = """transform(
+    array(cast(try_parse_json(concat('[', body, ',', xxhash64(body), ']')) as array<variant>)),
+    a -> case when size(a) = 2 and try_variant_get(a[1], '$', 'bigint') = xxhash64(body) then a[0] end)"""
+_IS_OBJECT = "try_variant_get(e, '$', 'struct<_: variant>') is not null"
+
+
+def keep_last_of_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that repeat a key parse, with the key's last value.
+
+    By default the VARIANT parser rejects the whole body of such an object.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def profile() -> Column:
+    """Facts about the column ``body``: a struct of json_type (null if it is not
+    JSON), n_elements (of an array) and all_objects (are all elements objects?).
+    """
+    first = F.regexp_extract("body", r"^[ \t\n\r]*(.)", 1)
+    names = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+    facts = F.expr(f"""transform({_VALUE}, v -> transform(array(try_variant_get(v, '$', 'array<variant>')), a ->
+        struct(v is not null as is_json, if(a is null, null, size(a)) as n_elements,
+               forall(a, e -> {_IS_OBJECT}) as all_objects))[0])[0]""")
+    return F.transform(F.array(facts), lambda f: F.struct(
+        F.when(f["is_json"], F.coalesce(F.try_element_at(names, first), F.lit("number"))).alias("json_type"),
+        f["n_elements"].alias("n_elements"), f["all_objects"].alias("all_objects"),
+    ))[0]
+
+
+def records() -> Column:
+    """Elements of the column ``body`` as ARRAY<VARIANT>; null unless it is an array of objects."""
+    return F.expr(f"""transform({_VALUE}, v -> transform(array(try_variant_get(v, '$', 'array<variant>')), a ->
+        case when forall(a, e -> {_IS_OBJECT}) then a end)[0])[0]""")
 
 
 def is_error(status: Column) -> Column:

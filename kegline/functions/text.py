@@ -58,6 +58,6 @@ def is_blank(col: Column) -> Column:
 
 def url_host(col: Column) -> Column:
     """Host of a URL: after '://' up to '/', '?', '#' or ':', lower-cased, without 'www.'."""
-    host = F.lower(F.regexp_extract(col, r"://([^/?#:]*)", 1))
+    host = F.lower(F.regexp_extract(col, r"^[^/?#:]*://([^/?#:]*)", 1))
     host = F.regexp_replace(host, r"^www\.", "")
     return F.when(F.length(host) > 0, host)

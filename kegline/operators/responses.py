@@ -10,7 +10,7 @@ here avoids shuffling response bodies more than once:
   broadcast back after their size is checked;
 * only the bodies of the pages that are finally kept travel through the one
   aggregate that picks the effective attempt, and their elements are
-  exploded as VARIANT values on the JVM.
+  exploded as VARIANT values by the parser that judged them.
 """
 
 from __future__ import annotations
@@ -44,19 +44,20 @@ def attempt_flags(responses: DataFrame) -> DataFrame:
     Columns: response_id, crawl_id, page, attempt, status_code, fetched_at,
     is_error, is_empty, json_type, n_elements, is_data.
     """
-    p = B.profile(F.col("body"))
     err = B.is_error(F.col("status_code"))
-    return responses.select(
+    return with_profile(responses).select(
         "response_id", "crawl_id", "page", "attempt", "status_code", "fetched_at",
         err.alias("is_error"),
         (~err & empty_body(F.col("body"))).alias("is_empty"),
-        p.alias("_p"),
-    ).select(
-        "*",
-        F.col("_p.json_type").alias("json_type"),
-        F.col("_p.n_elements").alias("n_elements"),
-        (~F.col("is_error") & (F.col("_p.json_type") == "array") & F.coalesce(F.col("_p.all_objects"), F.lit(False))).alias("is_data"),
-    ).drop("_p")
+        "json_type", "n_elements",
+        (~err & F.coalesce(F.col("all_objects"), F.lit(False))).alias("is_data"),
+    )
+
+
+def with_profile(responses: DataFrame) -> DataFrame:
+    """Adds json_type, n_elements and all_objects of each body, parsed once."""
+    B.keep_last_of_repeated_keys(responses.sparkSession)
+    return responses.withColumn("_p", B.profile()).select("*", "_p.*").drop("_p")
 
 
 def effective(attempts: DataFrame, keys: tuple[str, ...] = ("crawl_id", "page")) -> DataFrame:
@@ -139,46 +140,58 @@ def chain_pages(eff: DataFrame, chains: Chains) -> DataFrame:
     )
 
 
-def chain_verdicts(pages: DataFrame) -> DataFrame:
-    """Per chain: end page, whether every page before it is an intact data
-    page, record count, and the first bad page with its status when not.
+def first_gaps(good: DataFrame, chains: DataFrame) -> DataFrame:
+    """Per chain, the first page from its start on that is not in ``good`` (chain_id, page).
 
-    Columns: chain_id, chain_start, end_page, n_pages_ok, is_complete,
-    n_records, first_bad_page, first_bad_status.
+    A page is a candidate when the page before it is good, so the work is a
+    join on (chain, page) and no chain is gathered in one task.
     """
-    ends = pages.groupBy("chain_id", "chain_start").agg(
-        F.min(F.when(F.col("is_empty"), F.col("page"))).alias("end_page")
-    )
-    before = pages.join(ends.select("chain_id", "end_page"), "chain_id").where(
-        F.col("end_page").isNull() | (F.col("page") < F.col("end_page"))
-    )
-    bad = ~F.col("is_data")
-    stats = before.groupBy("chain_id").agg(
-        F.count(F.when(F.col("is_data"), 1)).alias("n_pages_ok"),
-        F.sum(F.when(F.col("is_data"), F.col("n_elements"))).alias("n_records"),
-        F.min(F.when(bad, F.struct("page", "status_code"))).alias("_bad"),
-    )
-    v = ends.join(stats, "chain_id", "left")
-    complete = F.col("end_page").isNotNull() & (
-        F.coalesce(F.col("n_pages_ok"), F.lit(0)) == F.col("end_page") - F.col("chain_start")
+    start = chains.select("chain_id", F.col("chain_start").alias("page"))
+    candidates = start.unionByName(good.select("chain_id", (F.col("page") + 1).alias("page")))
+    return candidates.join(good, ["chain_id", "page"], "left_anti").groupBy("chain_id").agg(F.min("page").alias("gap"))
+
+
+def chain_verdicts(pages: DataFrame, chains: DataFrame) -> DataFrame:
+    """Per chain: is it intact, and if not, which page breaks it?
+
+    Going up from the chain's start, the first page that is not a data page
+    decides: if it is empty, the collection ends there and the chain is intact.
+    ``chains`` holds (chain_id, chain_start) of every chain to judge.
+
+    Columns: chain_id, chain_start, end_page (lowest empty page), is_complete,
+    n_records, first_bad_page, first_bad_status, reason ('missing', 'error' or
+    'not_records').
+    """
+    pages = pages.where(F.col("page") >= F.col("chain_start")).drop("chain_start")
+    good = pages.where(F.col("is_data") & ~F.col("is_empty")).select("chain_id", "page", "n_elements")
+    ends = pages.where("is_empty").groupBy("chain_id").agg(F.min("page").alias("end_page"))
+    gaps = first_gaps(good.select("chain_id", "page"), chains)
+    n_records = good.join(gaps, "chain_id").where(F.col("page") < F.col("gap")).groupBy("chain_id").agg(
+        F.sum("n_elements").alias("_n")
     )
-    # First page that is missing or not a data page, for rejected chains.
-    first_missing = F.col("chain_start") + F.coalesce(F.col("n_pages_ok"), F.lit(0))
-    return v.select(
-        "chain_id", "chain_start", "end_page", F.coalesce("n_pages_ok", F.lit(0)).alias("n_pages_ok"),
-        complete.alias("is_complete"),
-        F.when(complete, F.coalesce(F.col("n_records"), F.lit(0)).cast("long")).alias("n_records"),
-        F.when(~complete, F.coalesce(F.col("_bad.page"), first_missing)).alias("first_bad_page"),
-        F.when(~complete, F.col("_bad.status_code")).alias("first_bad_status"),
+    at_gap = pages.select("chain_id", F.col("page").alias("gap"), "status_code", "is_error", "is_empty")
+    complete = F.coalesce(F.col("is_empty"), F.lit(False))
+    reason = F.when(F.col("is_error").isNull(), "missing").when(F.col("is_error"), "error").otherwise("not_records")
+    v = chains.join(gaps, "chain_id").join(at_gap, ["chain_id", "gap"], "left")
+    return v.join(ends, "chain_id", "left").join(n_records, "chain_id", "left").select(
+        "chain_id", "chain_start", "end_page", complete.alias("is_complete"),
+        F.when(complete, F.coalesce("_n", F.lit(0))).cast("long").alias("n_records"),
+        F.when(~complete, F.col("gap")).alias("first_bad_page"),
+        F.when(~complete, F.col("status_code")).alias("first_bad_status"),
+        F.when(~complete, reason).alias("reason"),
     )
 
 
-def elements(pages_with_body: DataFrame) -> DataFrame:
-    """One row per array element of each page's body: adds ``pos`` and ``el`` (VARIANT)."""
-    arr = F.expr("cast(try_parse_json(body) as array<variant>)")
-    return pages_with_body.select("*", F.posexplode(arr).alias("pos", "el")).drop("body")
+def judge_chains(responses: DataFrame, chains: Chains) -> tuple[DataFrame, DataFrame]:
+    """(pages, verdicts) of every chain with a response; both are narrow and stored once."""
+    eff = cut_lineage(effective(attempt_flags(responses)))
+    members = maybe_broadcast(chains.members, chains.small)
+    logged = eff.select("crawl_id").distinct().join(members, "crawl_id").select("chain_id", "chain_start").distinct()
+    pages = chain_pages(eff, chains)
+    return pages, cut_lineage(chain_verdicts(pages, logged))
 
 
-def element_field(name: str, dtype: str = "string") -> Column:
-    """A top-level key of a VARIANT element cast to ``dtype``; null if absent or not castable."""
-    return F.expr(f"try_variant_get(el, '$.{name}', '{dtype}')").alias(name)
+def elements(pages_with_body: DataFrame) -> DataFrame:
+    """One row per record of each page whose body is an array of objects: adds ``pos`` and ``el`` (VARIANT)."""
+    B.keep_last_of_repeated_keys(pages_with_body.sparkSession)
+    return pages_with_body.select("*", F.posexplode(B.records()).alias("pos", "el")).drop("body")

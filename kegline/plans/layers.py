@@ -259,11 +259,7 @@ def bronze_lines(spark: SparkSession, responses: DataFrame, crawl_runs: DataFram
     ``chains`` may be passed in when it was already resolved from ``crawl_runs``.
     """
     chains = chains or R.crawl_chains(crawl_runs)
-    # Narrow per-attempt flags are materialised once, so bodies are parsed once;
-    # the verdicts (one row per chain) are reused by the filter and the report.
-    flags = cut_lineage(R.attempt_flags(responses))
-    pages = R.chain_pages(R.effective(flags), chains)
-    verdicts = cut_lineage(R.chain_verdicts(pages))
+    _, verdicts = R.judge_chains(responses, chains)
     good = verdicts.where("is_complete").select("chain_id", "end_page")
     # Keep only kept pages' attempts before bodies are shuffled.
     members = maybe_broadcast(chains.members, chains.small)
@@ -301,7 +297,7 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
 def write_ingest_report(verdicts: DataFrame, path: str) -> None:
     """Per chain: accepted record count, or the first bad page and its status when rejected."""
     verdicts.select(
-        F.col("chain_id").alias("crawl_id"), "is_complete", "end_page", "n_records", "first_bad_page", "first_bad_status"
+        F.col("chain_id").alias("crawl_id"), "is_complete", "end_page", "n_records", "first_bad_page", "first_bad_status", "reason"
     ).coalesce(1).write.mode("errorifexists").parquet(path)
 
 
@@ -319,9 +315,13 @@ def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chain: record count when accepted, first bad page and status when rejected."""
-    _, verdicts = bronze_lines(spark, tables.responses(spark, data_dir), tables.crawl_runs(spark, data_dir))
-    return verdicts
+    """Per chain: records accepted, or the first bad page, its status and what is wrong with it."""
+    chains = R.crawl_chains(tables.crawl_runs(spark, data_dir))
+    _, verdicts = R.judge_chains(tables.responses(spark, data_dir), chains)
+    return verdicts.select(
+        F.col("chain_id").alias("crawl_id"), "n_records", F.col("first_bad_page").alias("bad_page"),
+        F.col("first_bad_status").alias("bad_status"), "reason",
+    )
 
 
 def resume_stopped_crawl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType, TimestampType
 
 from kegline.functions import geo, text
 from kegline.operators.crawls import versions
@@ -172,7 +172,12 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_key(col, dtype):
-    """Text key of a value for distinct counting; -0.0 and 0.0 are one value."""
+    """Text key of a value for distinct counting.
+
+    -0.0 and 0.0 are one value; the two instants of a repeated hour are two.
+    """
+    if isinstance(dtype, TimestampType):
+        col = F.unix_micros(col)
     if isinstance(dtype, (DoubleType, FloatType)):
         col = F.when(col == 0, F.lit(0.0)).otherwise(col)
     return col.cast("string")

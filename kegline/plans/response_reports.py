@@ -62,14 +62,12 @@ FROM e JOIN c USING (crawl_id, page)
 
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct response classified as error, JSON or text, with scan-ending flag."""
-    raw = tables.responses(spark, data_dir)
-    p = B.profile(F.col("body"))
     err = B.is_error(F.col("status_code"))
-    rows = raw.select(
+    rows = R.with_profile(tables.responses(spark, data_dir)).select(
         "response_id", "crawl_id", "page", "attempt", "status_code",
-        F.when(err, "error").when(p["json_type"].isNotNull(), "json").otherwise("text").alias("kind"),
+        F.when(err, "error").when(F.col("json_type").isNotNull(), "json").otherwise("text").alias("kind"),
         (~err & R.empty_body(F.col("body"))).alias("is_empty"),
-        p["n_elements"].alias("n_elements"),
+        "n_elements",
     )
     return rows.dropDuplicates(["response_id"])
 
@@ -89,11 +87,7 @@ def pages_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every intact data page, one row per element, as JSON text."""
-    raw = tables.responses(spark, data_dir).select(*NARROW, "body")
-    eff = R.effective(raw)
-    p = B.profile(F.col("body"))
-    data = eff.where(~B.is_error(F.col("status_code")) & (p["json_type"] == "array") & p["all_objects"])
-    el = R.elements(data.select("crawl_id", "page", "body"))
+    el = _data_elements(spark, data_dir)
     return el.select("crawl_id", "page", F.col("pos").cast("int").alias("pos"), F.to_json("el").alias("record"))
 
 
@@ -102,16 +96,15 @@ QUARANTINE_DDL = "response_id BIGINT, crawl_id BIGINT, page BIGINT, attempt INT,
 
 def bad_pages(responses: DataFrame) -> DataFrame:
     """Non-error, non-empty responses that are not an array of objects, with a reason."""
-    p = B.profile(F.col("body"))
     err = B.is_error(F.col("status_code"))
     reason = (
-        F.when(p["json_type"].isNull(), "not_json")
-        .when(p["json_type"] != "array", "not_array")
-        .when(~p["all_objects"], "non_object_element")
+        F.when(F.col("json_type").isNull(), "not_json")
+        .when(F.col("json_type") != "array", "not_array")
+        .when(~F.col("all_objects"), "non_object_element")
     )
-    rows = responses.select(
+    rows = R.with_profile(responses.where(~err & ~R.empty_body(F.col("body")))).select(
         "response_id", "crawl_id", "page", "attempt", "status_code", reason.alias("reason"), "body"
-    ).where(~err & ~R.empty_body(F.col("body")))
+    )
     return rows.where(F.col("reason").isNotNull()).dropDuplicates(["response_id"])
 
 
@@ -306,14 +299,38 @@ FROM s GROUP BY crawl_id, sn
 """
 
 
+# ---------------------------------------------------------------- pages to request again
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages to request again so that rejected crawl chains become whole.
+
+    A chain's pages run from its start to before its lowest empty page, or to
+    the page after the last one with a response if none is empty. Each of them
+    that is not a data page is listed with the reason.
+    """
+    runs = tables.crawl_runs(spark, data_dir)
+    pages, verdicts = R.judge_chains(tables.responses(spark, data_dir), R.crawl_chains(runs))
+    pages = pages.where(F.col("page") >= F.col("chain_start"))
+    last = pages.groupBy("chain_id").agg(F.max("page").alias("_last"))
+    end = F.coalesce(F.col("end_page") - 1, F.col("_last") + 1, F.col("chain_start"))
+    broken = verdicts.where("not is_complete").join(last, "chain_id", "left").where(end >= F.col("chain_start"))
+    wanted = broken.select("chain_id", F.explode(F.sequence("chain_start", end)).alias("page"))
+    reason = F.when(F.col("is_error").isNull(), "missing").when(F.col("is_error"), "error").otherwise("not_records")
+    todo = wanted.join(pages.select("chain_id", "page", "is_error", "is_data"), ["chain_id", "page"], "left").where(
+        ~F.coalesce("is_data", F.lit(False))
+    )
+    first = runs.select(F.col("crawl_id").alias("chain_id"), "endpoint", "per_page")
+    return todo.join(first, "chain_id").select(
+        F.col("chain_id").alias("crawl_id"), "endpoint", "per_page", "page", reason.alias("reason")
+    )
+
+
 # ---------------------------------------------------------------- record keys
 
 def _data_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.responses(spark, data_dir).select(*NARROW, "body")
     eff = R.effective(raw)
-    p = B.profile(F.col("body"))
-    data = eff.where(~B.is_error(F.col("status_code")) & (p["json_type"] == "array") & p["all_objects"])
-    return R.elements(data.select("crawl_id", "page", "body"))
+    return R.elements(eff.where(~B.is_error(F.col("status_code"))).select("crawl_id", "page", "body"))
 
 
 def _element_keys(el: DataFrame) -> DataFrame:
@@ -370,10 +387,13 @@ def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_by_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record keys that appear or disappear between consecutive crawls of an endpoint."""
-    keys = _element_keys(_data_elements(spark, data_dir)).select("crawl_id", F.col("key").alias("key_name")).distinct()
+    found = _data_elements(spark, data_dir).selectExpr(
+        "crawl_id", "explode_outer(map_keys(cast(el as map<string, variant>))) AS key_name"
+    ).distinct()  # a crawl of records without keys still counts as a crawl
+    keys = found.where(F.col("key_name").isNotNull())
     runs = tables.crawl_runs(spark, data_dir).select("crawl_id", "endpoint", "started_at")
     small = count_if_small(runs) is not None
-    crawls = keys.select("crawl_id").distinct().join(maybe_broadcast(runs, small), "crawl_id")
+    crawls = found.select("crawl_id").distinct().join(maybe_broadcast(runs, small), "crawl_id")
     w = Window.partitionBy("endpoint").orderBy("started_at", "crawl_id")
     pairs = crawls.select("crawl_id", F.lag("crawl_id").over(w).alias("prev_crawl_id")).where(
         F.col("prev_crawl_id").isNotNull()
@@ -530,7 +550,7 @@ FROM c
 SCHEMA_DRIFT_BY_CRAWL_SQL = ELEMENT_KEYS_SQL + """
 , ks AS (SELECT DISTINCT crawl_id, k FROM kv),
 cr AS (SELECT c.crawl_id, lag(c.crawl_id) OVER (PARTITION BY c.endpoint ORDER BY c.started_at, c.crawl_id) AS prev_crawl_id
-       FROM crawl_runs c WHERE c.crawl_id IN (SELECT crawl_id FROM ks)),
+       FROM crawl_runs c WHERE c.crawl_id IN (SELECT crawl_id FROM el)),
 pairs AS (SELECT * FROM cr WHERE prev_crawl_id IS NOT NULL)
 SELECT p.crawl_id, p.prev_crawl_id, k AS key_name, 'added' AS change
 FROM pairs p JOIN ks a ON a.crawl_id = p.crawl_id

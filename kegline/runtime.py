@@ -1,7 +1,8 @@
 """Session-level helpers shared by every job.
 
 The caller owns the SparkSession. Library code reads settings from it and
-never changes how it is configured, with one exception: when no checkpoint
+never changes how it is configured, with two exceptions. Jobs that read JSON
+bodies let objects repeat a key (``functions.body``). And when no checkpoint
 folder is configured on a local master (tests, notebooks), a scratch folder is
 created so that ``checkpoint()`` and job outputs have somewhere to go. On a
 cluster the shared folder named by ``spark.checkpoint.dir`` is required.

@@ -9,14 +9,11 @@ again and a retried task re-fetches only its own pages.
 
 The HTTP call is a *transport*: a function
 ``(url, params, headers, timeout) -> (status_code, body, content_type, error)``.
-The default uses the standard library; ``file_transport`` replays recorded
-responses from a folder (one JSON file per page) for offline runs.
+The default uses the standard library.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import sys
 import time
 import urllib.error
@@ -60,27 +57,6 @@ def http_transport(url: str, params: dict, headers: dict, timeout: float) -> tup
         return None, None, None, f"{type(exc).__name__}: {exc}"
 
 
-def file_transport(url: str, params: dict, headers: dict, timeout: float) -> tuple:
-    """Replay a recorded response from ``<url>/page=<n>/*.json``.
-
-    Each file holds one JSON object with ``status_code``, ``body`` and
-    ``content_type``. A page without a recording answers 200 with ``[]``,
-    like a collection that has ended.
-    """
-    path = url[len("file://"):] if url.startswith("file://") else url
-    folder = os.path.join(path, f"page={params.get('page')}")
-    if not os.path.isdir(folder):
-        return 200, "[]", "application/json", None
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".json"):
-            with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                for line in fh:
-                    if line.strip():
-                        rec = json.loads(line)
-                        return rec.get("status_code"), rec.get("body"), rec.get("content_type"), None
-    return 200, "[]", "application/json", None
-
-
 @dataclass
 class RestSource:
     """Where and how to page through a collection."""
@@ -91,48 +67,54 @@ class RestSource:
     timeout: float = 10.0
     per_page: int = 200
     start_page: int = 0
-    max_pages: int | None = 100_000
+    max_pages: int | None = None
     concurrency: int = 8
     retries: int = 3
     backoff_seconds: float = 0.5
     transport: Transport = http_transport
 
 
+# Characters of bodies a task holds before it hands them on.
+BATCH_CHARS = 8_000_000
+
+ARROW_SCHEMA = pa.schema([
+    ("endpoint", pa.string()), ("page", pa.int64()), ("attempt", pa.int32()), ("status_code", pa.int32()),
+    ("body", pa.string()), ("content_type", pa.string()), ("error", pa.string()),
+    ("fetched_at", pa.timestamp("us", tz="UTC")), ("elapsed_ms", pa.int32()),
+])
+
+
+def _fetch_page(source: RestSource, endpoint: str | None, page: int) -> dict:
+    """The last attempt at one page, after retries with growing pauses."""
+    params = dict(source.params, per_page=source.per_page, page=page)
+    attempt = 0
+    while True:
+        attempt += 1
+        t0 = time.time()
+        status, body, content_type, error = source.transport(
+            f"{source.base_url}{endpoint or ''}", params, source.headers, source.timeout
+        )
+        elapsed = int((time.time() - t0) * 1000)
+        if not (status is None or status in RETRY_STATUSES) or attempt > source.retries:
+            return {
+                "endpoint": endpoint, "page": page, "attempt": attempt, "status_code": status, "body": body,
+                "content_type": content_type, "error": error, "fetched_at": int(t0 * 1_000_000), "elapsed_ms": elapsed,
+            }
+        time.sleep(source.backoff_seconds * (2 ** (attempt - 1)))
+
+
 def _fetch_partition(source: RestSource) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = [], 0
         for batch in batches:
-            cols = {k: [] for k in ("endpoint", "page", "attempt", "status_code", "body", "content_type",
-                                    "error", "fetched_at", "elapsed_ms")}
-            endpoints = batch.column("endpoint").to_pylist()
-            pages = batch.column("page").to_pylist()
-            for endpoint, page in zip(endpoints, pages):
-                params = dict(source.params, per_page=source.per_page, page=page)
-                attempt = 0
-                while True:
-                    attempt += 1
-                    t0 = time.time()
-                    status, body, ctype, error = source.transport(
-                        f"{source.base_url}{endpoint or ''}", params, source.headers, source.timeout
-                    )
-                    elapsed = int((time.time() - t0) * 1000)
-                    retry = (status is None or status in RETRY_STATUSES) and attempt <= source.retries
-                    if not retry:
-                        break
-                    time.sleep(source.backoff_seconds * (2 ** (attempt - 1)))
-                for k, v in (("endpoint", endpoint), ("page", page), ("attempt", attempt), ("status_code", status),
-                             ("body", body), ("content_type", ctype), ("error", error),
-                             ("fetched_at", int(t0 * 1_000_000)), ("elapsed_ms", elapsed)):
-                    cols[k].append(v)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(cols["endpoint"], pa.string()), pa.array(cols["page"], pa.int64()),
-                    pa.array(cols["attempt"], pa.int32()), pa.array(cols["status_code"], pa.int32()),
-                    pa.array(cols["body"], pa.string()), pa.array(cols["content_type"], pa.string()),
-                    pa.array(cols["error"], pa.string()),
-                    pa.array(cols["fetched_at"], pa.timestamp("us", tz="UTC")), pa.array(cols["elapsed_ms"], pa.int32()),
-                ],
-                names=list(cols),
-            )
+            for endpoint, page in zip(batch.column("endpoint").to_pylist(), batch.column("page").to_pylist()):
+                rows.append(_fetch_page(source, endpoint, page))
+                held += len(rows[-1]["body"] or "")
+                if held >= BATCH_CHARS:
+                    yield pa.RecordBatch.from_pylist(rows, ARROW_SCHEMA)
+                    rows, held = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, ARROW_SCHEMA)
 
     return run
 
@@ -202,8 +184,8 @@ def read_paginated_many(spark: SparkSession, source: RestSource, endpoints: Data
     fetches the next block of pages of all endpoints that are still open, in
     parallel, and stages it. The per-endpoint outcome of a wave (first empty
     page, first failed page) is one row per open endpoint. An endpoint ends at
-    its first empty page, fails at an error page before that, and fails when
-    it reaches ``max_pages`` pages.
+    its first empty page and fails at an error page before that. Reaching
+    ``max_pages`` without an end raises ``PagingError``.
 
     Returns (responses of the pages before each finished endpoint's end,
     outcome per endpoint with ``end_page``, ``failed_page``, ``status``).
@@ -225,8 +207,7 @@ def read_paginated_many(spark: SparkSession, source: RestSource, endpoints: Data
             if source.max_pages is not None:
                 hi = min(hi, st["start"] + source.max_pages)
             if hi <= st["next"]:
-                st["bad"] = (None, None, f"no empty page within max_pages={source.max_pages}")
-                continue
+                raise PagingError(f"{e}: no empty page within max_pages={source.max_pages}")
             ranges.append((e, st["next"], hi))
             st["next"] = hi
         if not ranges:
@@ -268,11 +249,9 @@ def records_of(responses: DataFrame) -> DataFrame:
     Pages must be arrays of objects; anything else raises before records are
     returned, since a page that is not a list of records cannot be landed.
     """
-    from kegline.functions import body as B
-    from kegline.operators.responses import elements
+    from kegline.operators.responses import elements, with_profile
 
-    p = B.profile(F.col("body"))
-    bad = responses.where(~((p["json_type"] == "array") & p["all_objects"])).select("page").limit(1).collect()
+    bad = with_profile(responses).where(~F.coalesce("all_objects", F.lit(False))).select("page").limit(1).collect()
     if bad:
         raise PagingError(f"page {bad[0]['page']} is not an array of records")
     el = elements(responses.select("endpoint", "page", "body"))

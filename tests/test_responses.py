@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from kegline.functions.body import profile_text
+from kegline.operators.responses import with_profile
 from kegline.plans import layers, response_reports as rr
 from kegline.sources import tables
 
@@ -69,16 +69,19 @@ def log_dir(spark, tmp_path_factory):
     return d
 
 
-@pytest.mark.parametrize("body,expected", [
-    ("[]", ("array", True, 0, True)), ("[ ]", ("array", True, 0, True)), ("{}", ("object", True, None, None)),
-    ("null", ("null", True, None, None)), ("0", ("number", True, None, None)), ("-0.0e5", ("number", True, None, None)),
-    ("false", ("boolean", True, None, None)), ('""', ("string", True, None, None)),
-    ("[1] x", (None, None, None, None)), ("NaN", (None, None, None, None)), ('[{"a": 1', (None, None, None, None)),
-    ('[{"a": 1}, "x"]', ("array", False, 2, False)), ('{"message": "hi"}', ("object", False, None, None)),
-    ('[{"a": 1, "a": 2}]', ("array", False, 1, True)),
-])
-def test_body_profile(body, expected):
-    assert profile_text(body) == expected
+def test_body_profile(spark):
+    # Made-up bodies: valid, damaged and misleading JSON.
+    expected = {
+        "[]": ("array", 0, True), "[ ]": ("array", 0, True), "{}": ("object", None, None), "null": ("null", None, None),
+        "0": ("number", None, None), "-0.0e5": ("number", None, None), "false": ("boolean", None, None),
+        '""': ("string", None, None), "[1] x": (None, None, None), "NaN": (None, None, None), "[NaN]": (None, None, None),
+        '[{"a": 1': (None, None, None), '[{"a": 1}, "x"]': ("array", 2, False), '{"message": "hi"}': ("object", None, None),
+        '[{"a": 1, "a": 2}]': ("array", 1, True), '["{}"]': ("array", 1, False), '"[{}]"': ("string", None, None),
+        "1,2": (None, None, None), "1],[2": (None, None, None), "": (None, None, None), None: (None, None, None),
+    }
+    df = spark.createDataFrame([(b,) for b in expected], "body STRING")
+    got = {r["body"]: (r["json_type"], r["n_elements"], r["all_objects"]) for r in with_profile(df).collect()}
+    assert got == expected
 
 
 def test_decode(spark, log_dir):
@@ -116,12 +119,14 @@ def test_ingest_keeps_intact_chains_only(spark, log_dir):
         (10, 0, 0, "a", -3.5), (10, 0, 1, "b", -3.5), (10, 1, 0, "c", -3.5),
         (30, 0, 0, "d", -3.5), (30, 1, 0, "e", -3.5), (30, 2, 0, "f", -3.5),
     ]
-    verdicts = {r["chain_id"]: (r["is_complete"], r["end_page"], r["n_records"], r["first_bad_page"])
-                for r in layers.ingest_report(spark, log_dir).collect()}
-    assert verdicts[10] == (True, 2, 3, None)
-    assert verdicts[20] == (False, 2, None, 0)
-    assert verdicts[30] == (True, 3, 3, None)
-    assert verdicts[50][0] is False
+    report = {r["crawl_id"]: tuple(r)[1:] for r in layers.ingest_report(spark, log_dir).collect()}
+    assert report == {
+        10: (3, None, None, None), 20: (None, 0, 200, "not_records"), 30: (3, None, None, None),
+        50: (None, 0, 200, "not_records"),
+    }
+    plan = sorted((r["crawl_id"], r["page"], r["reason"]) for r in rr.refetch_plan(spark, log_dir).collect())
+    assert plan == [(20, 0, "not_records"), (20, 1, "not_records"), (50, 0, "not_records"), (50, 1, "not_records"),
+                    (50, 2, "not_records"), (50, 3, "error"), (50, 4, "missing")]
 
 
 def test_resume_and_health(spark, log_dir):
@@ -147,3 +152,29 @@ def test_long_chains_arrive_whole(spark):
     rows = [(i, i - 1 if i else None, i, None) for i in range(40)]
     runs = spark.createDataFrame(rows, "crawl_id BIGINT, resumed_from BIGINT, start_page BIGINT, started_at TIMESTAMP")
     assert {r["chain_id"] for r in crawl_chains(runs).members.collect()} == {0}
+
+
+def test_missing_page_and_repeated_key(spark, tmp_path):
+    # Made-up log: crawl 1 lacks page 1; crawl 2 has a record that repeats a key.
+    d = str(tmp_path)
+    pages = [(1, 0, _recs("a")), (1, 2, _recs("b")), (1, 3, "oops"), (1, 4, "[]"),
+             (2, 0, '[{"id": "x", "name": "old", "name": "new"}, {"id": "y"}]'), (2, 1, "[]")]
+    rows = [(i, c, p, 1, 200, b, None, None, T0, T0, 1) for i, (c, p, b) in enumerate(pages)]
+    spark.createDataFrame(rows, tables.RESPONSE_DDL).write.parquet(tables.table_path(d, "api_responses"))
+    spark.createDataFrame(
+        [(c, "/e", 200, 0, None, T0, None, "succeeded", None) for c in (1, 2)],
+        "crawl_id BIGINT, endpoint STRING, per_page INT, start_page BIGINT, max_pages INT, started_at TIMESTAMP, "
+        "ended_at TIMESTAMP, state STRING, resumed_from BIGINT",
+    ).write.parquet(tables.table_path(d, "crawl_runs"))
+    report = {r["crawl_id"]: tuple(r)[1:] for r in layers.ingest_report(spark, d).collect()}
+    assert report == {1: (None, 1, None, "missing"), 2: (2, None, None, None)}
+    assert sorted((r["id"], r["name"]) for r in layers.ingest_to_bronze(spark, d).collect()) == [("x", "new"), ("y", None)]
+    flat = [json.loads(r["record"]) for r in rr.flatten_pages(spark, d).where("crawl_id = 2").orderBy("pos").collect()]
+    assert flat == [{"id": "x", "name": "new"}, {"id": "y"}]
+
+
+def test_host_comes_from_the_scheme_only(spark):
+    from kegline.functions.text import url_host
+
+    df = spark.createDataFrame([("foo/bar?next=http://x.com/",), ("HTTPS://www.Y.com:80/a",)], "u STRING")
+    assert [r[0] for r in df.select(url_host(df.u)).collect()] == [None, "y.com"]

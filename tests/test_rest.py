@@ -1,21 +1,21 @@
-"""Paged fetching through the file transport: end of collection, errors, retries."""
+"""Paged fetching through made-up transports: end of collection, errors, retries."""
 
 from __future__ import annotations
 
 import json
-import os
 
 import pytest
 
 from kegline.sources import rest
 
 
-def _write_pages(folder, pages):
-    for page, (status, body) in pages.items():
-        d = os.path.join(folder, f"page={page}")
-        os.makedirs(d, exist_ok=True)
-        with open(os.path.join(d, "part-0.json"), "w", encoding="utf-8") as fh:
-            fh.write(json.dumps({"status_code": status, "body": body, "content_type": "application/json"}) + "\n")
+def _replay(pages):
+    """A transport that answers from {page: (status, body)}; other pages are 404."""
+    def transport(url, params, headers, timeout):
+        status, body = pages.get(params["page"], (404, None))
+        return status, body, "application/json", None
+
+    return transport
 
 
 def _records(n, start=0):
@@ -24,9 +24,8 @@ def _records(n, start=0):
 
 
 def test_reads_until_first_empty_page(spark, tmp_path):
-    _write_pages(str(tmp_path / "api"), {0: (200, _records(3)), 1: (200, _records(3, 3)), 2: (200, _records(1, 6)),
-                                          3: (200, "[]"), 4: (500, "oops")})
-    src = rest.RestSource(base_url=str(tmp_path / "api"), transport=rest.file_transport, concurrency=2, retries=0)
+    pages = {0: (200, _records(3)), 1: (200, _records(3, 3)), 2: (200, _records(1, 6)), 3: (200, "[]"), 4: (500, "oops")}
+    src = rest.RestSource(base_url="", transport=_replay(pages), concurrency=2, retries=0)
     resp = rest.read_paginated(spark, src, str(tmp_path / "staging"))
     assert sorted(r["page"] for r in resp.collect()) == [0, 1, 2]
     recs = rest.records_of(resp).collect()
@@ -35,18 +34,20 @@ def test_reads_until_first_empty_page(spark, tmp_path):
 
 
 def test_error_before_end_fails(spark, tmp_path):
-    _write_pages(str(tmp_path / "api"), {0: (200, _records(2)), 1: (404, "{}"), 2: (200, "[]")})
-    src = rest.RestSource(base_url=str(tmp_path / "api"), transport=rest.file_transport, concurrency=2, retries=0)
+    pages = {0: (200, _records(2)), 1: (404, "{}"), 2: (200, "[]")}
+    src = rest.RestSource(base_url="", transport=_replay(pages), concurrency=2, retries=0)
     with pytest.raises(rest.PagingError, match="page 1"):
         rest.read_paginated(spark, src, str(tmp_path / "staging"))
 
 
 def test_no_end_within_max_pages_fails(spark, tmp_path):
-    _write_pages(str(tmp_path / "api"), {p: (200, _records(1, p)) for p in range(6)})
-    src = rest.RestSource(base_url=str(tmp_path / "api"), transport=rest.file_transport, concurrency=2,
-                          retries=0, max_pages=5)
+    pages = {p: (200, _records(1, p)) for p in range(6)}
+    src = rest.RestSource(base_url="", transport=_replay(pages), concurrency=2, retries=0, max_pages=5)
     with pytest.raises(rest.PagingError, match="max_pages"):
         rest.read_paginated(spark, src, str(tmp_path / "staging"))
+    endpoints = spark.createDataFrame([("/a", 0)], "endpoint STRING, start_page BIGINT")
+    with pytest.raises(rest.PagingError, match="max_pages"):
+        rest.read_paginated_many(spark, src, endpoints, str(tmp_path / "staging_many"))
 
 
 def test_transient_failure_is_retried(spark, tmp_path):
