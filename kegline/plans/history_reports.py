@@ -287,3 +287,48 @@ CLOSURES_BY_CRAWL_SQL = PAIRS_SQL + """
 SELECT crawl_id, prev_type, count(*) AS n_closed FROM b
 WHERE t = 'closed' AND (prev_type IS NULL OR prev_type <> 'closed') GROUP BY ALL
 """
+
+
+# Columns that decide which of two tied rows a brewery's type and country come from.
+GOLD_TIE_COLUMNS = [
+    "name", "brewery_type", "address_1", "address_2", "address_3", "city", "state_province", "postal_code", "country",
+]
+
+
+def monthly_gold_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breweries per type and country at the end of every month, over all endpoints.
+
+    A crawl stands for its endpoint from the month it started in to the month
+    before the next crawl's. Breweries are counted once per crawl, and only
+    these counts are repeated for the months.
+    """
+    rec, seq = _seq_and_records(spark, data_dir)
+    month = F.trunc("started_at", "month")
+    last = seq.df.agg(F.max(month)).first()[0]
+    following = F.lead(month).over(Window.partitionBy("endpoint").orderBy("seq"))
+    spans = seq.df.select(
+        "crawl_id", month.alias("_from"),
+        F.coalesce(F.add_months(following, -1), F.lit(last).cast("date")).alias("_to"),
+    ).where("_from <= _to")
+    months = spans.select("crawl_id", F.explode(F.expr("sequence(_from, _to, interval 1 month)")).alias("month"))
+    listed = versions(rec.select("crawl_id", "id", "page", "pos", "landed_at", *GOLD_TIE_COLUMNS))
+    country = F.when(F.col("country") != "", F.col("country"))
+    counts = listed.groupBy("crawl_id", "brewery_type", country.alias("country")).agg(F.count("*").alias("n"))
+    return counts.join(months, "crawl_id").groupBy("month", "brewery_type", "country").agg(
+        F.sum("n").alias("brewery_count")
+    )
+
+
+MONTHLY_GOLD_TREND_SQL = """
+WITH c AS (SELECT crawl_id, endpoint, timezone('UTC', started_at::TIMESTAMPTZ) AS t0 FROM crawl_runs
+           WHERE crawl_id IN (SELECT crawl_id FROM brewery_records)),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(t0))::TIMESTAMP, date_trunc('month', max(t0))::TIMESTAMP,
+                                    INTERVAL 1 MONTH)) AS month FROM c),
+l AS (SELECT month, crawl_id FROM m JOIN c ON c.t0 < m.month + INTERVAL 1 MONTH
+      QUALIFY row_number() OVER (PARTITION BY month, endpoint ORDER BY t0 DESC, crawl_id DESC) = 1),
+v AS (SELECT crawl_id, brewery_type, nullif(country, '') AS country FROM brewery_records
+      QUALIFY row_number() OVER (PARTITION BY crawl_id, id ORDER BY page, pos, landed_at, name NULLS FIRST,
+                                 brewery_type NULLS FIRST, country NULLS FIRST) = 1)
+SELECT CAST(month AS DATE) AS month, brewery_type, country, count(*) AS brewery_count
+FROM l JOIN v USING (crawl_id) GROUP BY ALL
+"""

@@ -40,6 +40,7 @@ CASES = [
     (rs.response_latency_percentiles, rs.RESPONSE_LATENCY_PERCENTILES_SQL),
     (rs.late_response_report, rs.LATE_RESPONSE_REPORT_SQL),
     (rs.crawl_sessions, rs.CRAWL_SESSIONS_SQL),
+    (hr.monthly_gold_trend, hr.MONTHLY_GOLD_TREND_SQL),
 ]
 
 
