@@ -6,7 +6,7 @@ Most reports look at one of three views of ``brewery_records``:
   ``crawl_runs.started_at`` then ``crawl_id``; one row per crawl, so it is as
   small as the crawl log and may be broadcast once its size is checked.
 * ``versions`` - one row per (crawl, brewery id): the row with the lowest
-  page, then pos, then earliest landed_at. Computed with a hash aggregate over
+  page, then pos, then earliest landed_at. Computed with an aggregate over
   a struct minimum, so duplicates collapse map-side before the shuffle.
 * ``current_breweries`` - the versions of each endpoint's latest crawl. The
   latest crawl ids are pushed into the Parquet scan, so only those crawls'

@@ -1,6 +1,6 @@
 """Per-brewery history across consecutive crawls of an endpoint.
 
-``listed_versions`` picks one version per (crawl, id) with a hash aggregate
+``listed_versions`` picks one version per (crawl, id) with an aggregate
 whose map-side partial step collapses repeats before the shuffle, so even an
 id that held a large share of all rows would reach the shuffle as a handful
 of rows. The windows that compare an id's versions then partition those
