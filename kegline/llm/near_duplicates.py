@@ -8,12 +8,14 @@ all that can be reached over links.
    further, however many there are.
 2. Each class gets 128 MinHash samples. Four at a time they name 32 buckets.
    Classes with similarity 0.75 share a bucket in all but 5 of a million cases.
-3. In each bucket all members are compared with four leaders. So a bucket of
+3. In each bucket all members are compared with four leaders, and those still
+   apart with the member that meets most others over all buckets. In a group of
+   edited copies that is the one nearest to the original. So a bucket of
    thousands of near copies needs a few comparisons for each member. Members
-   that leaders have not connected are joined by their rarest shingles: a set
-   must share one of the rarest quarter of its shingles with any set as similar
-   as 0.75. Texts that only share a common passage do not meet there, and no
-   link is lost.
+   that are still apart are joined by their rarest shingles: a set must share one
+   of the rarest quarter of its shingles with any set as similar as 0.75, early
+   enough to leave room for the rest. Texts that only share a common passage do
+   not meet there, and no link is lost.
 4. A comparison first looks at the odd sketches: the samples folded into 1024
    parity bits. The number of bits in which two sketches differ tells how many
    samples differ. Pairs that are clearly dissimilar end here.
@@ -221,33 +223,69 @@ def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _may_be_similar(common: Column, n: Column, other: Column) -> Column:
+    """Whether sets of sizes ``n`` and ``other`` with ``common`` shared items are similar enough."""
+    return 100 * common >= MIN_SIMILARITY_PERCENT * (n + other - common)
+
+
 def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
     """(a, b) of all classes with different labels that may be similar enough.
 
-    ``sets`` has class, label and shingles. A set of n shingles shares at least
-    0.75 n with a similar one, so one of its n - 0.75 n + 1 rarest. Shingles
-    that no other set has are the rarest and lead nowhere.
+    ``sets`` has class, label and shingles. All sets are put in one order, rarest
+    shingles first. A set of n shingles shares at least 0.75 n with a similar one,
+    so one of its first n - 0.75 n + 1. Shingles that no other set has come first
+    and lead nowhere. Where two sets first meet, ``rest`` shingles of each are left,
+    which bounds what they can have in common.
     """
     n = F.size("shingles")
-    rarest = n - F.ceil(n * MIN_SIMILARITY_PERCENT / 100) + 1
-    items = sets.select("class", "label", n.alias("n"), rarest.alias("_rarest"), F.explode("shingles").alias("shingle"))
+    items = sets.select("class", "label", n.alias("n"), F.explode("shingles").alias("shingle"))
     shared = items.groupBy("shingle").agg(F.count("*").alias("_sets")).where("_sets > 1")
-    found = items.join(shared, "shingle").groupBy("class", "label", "n", "_rarest").agg(
+    found = items.join(shared, "shingle").groupBy("class", "label", "n").agg(
         F.sort_array(F.collect_list(F.struct("_sets", "shingle"))).alias("_shared"))
-    left = F.col("_rarest") - (F.col("n") - F.size("_shared"))
-    prefix = found.where(left > 0).select("class", "label", "n", F.size("_shared").alias("common"), F.explode(F.slice("_shared", F.lit(1), left.cast("int"))).alias("_item"))
-    prefix = cut_lineage(prefix.select("class", "label", "n", "common", F.col("_item.shingle").alias("shingle")))
-    split = prefix.groupBy("shingle").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo != _hi").select("shingle")
-    meeting = cut_lineage(prefix.join(split, "shingle"))
+    prefix = found.select("class", "label", "n", F.size("_shared").alias("_common"), F.posexplode("_shared").alias("_at", "_item"))
+    prefix = prefix.select("class", "label", "n", (F.col("_common") - F.col("_at")).alias("rest"), F.col("_item.shingle").alias("shingle"))
+    prefix = cut_lineage(prefix.where(100 * F.col("rest") >= MIN_SIMILARITY_PERCENT * F.col("n")))
+    split = prefix.groupBy("shingle").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi"), F.min("n").alias("_least")).where("_lo != _hi")
+    meeting = prefix.join(split, "shingle").where(_may_be_similar(F.col("rest"), F.col("n"), F.col("_least")))
+    meeting = cut_lineage(meeting.select("shingle", "class", "label", "n", "rest"))
     l, r = meeting.alias("l"), meeting.alias("r")
-    # Two sets have no more in common than either shares with any other set.
-    most = F.least("l.common", "r.common")
-    similar = 100 * most >= MIN_SIMILARITY_PERCENT * (F.col("l.n") + F.col("r.n") - most)
     return l.join(r, F.col("l.shingle") == F.col("r.shingle")).where(
-        (F.col("l.class") < F.col("r.class")) & (F.col("l.label") != F.col("r.label")) & similar
+        (F.col("l.class") < F.col("r.class")) & (F.col("l.label") != F.col("r.label"))
+        & _may_be_similar(F.least("l.rest", "r.rest"), F.col("l.n"), F.col("r.n"))
     ).select(F.col("l.class").alias("a"), F.col("r.class").alias("b")).distinct()
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """(class, label) of all linked classes; the label is the smallest class in reach."""
+    ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
+    return connected_components(links, ends).withColumnRenamed("node", "class")
+
+
+def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows (bucket, class, n) of buckets whose members have several labels, with their labels."""
+    placed = members.join(labels, "class", "left").select("bucket", "class", "n", F.coalesce("label", "class").alias("label"))
+    split = placed.groupBy("bucket").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo != _hi").select("bucket")
+    return cut_lineage(placed.join(split, "bucket"))
+
+
+def _with_sets(compare: _Comparer, members: DataFrame) -> DataFrame:
+    """(class, label, shingles) of the members' classes."""
+    classes = cut_lineage(members.select("class", "label").distinct())
+    return compare.sets(classes.select("class")).join(classes, "class")
+
+
+def pairs_with_centre(members: DataFrame) -> DataFrame:
+    """(a, b): each bucket's most central member with those that have another label.
+
+    ``members`` has bucket, class, label and n, the bucket's size. The most
+    central member is the one whose buckets are the largest together.
+    """
+    reach = members.groupBy("class").agg(F.sum("n").alias("_reach"))
+    centres = members.join(reach, "class").groupBy("bucket").agg(F.max(F.struct("_reach", "class", "label")).alias("_centre"))
+    met = members.join(centres, "bucket").where(F.col("label") != F.col("_centre.label"))
+    return met.select(*_ordered(F.col("_centre.class"), F.col("class"))).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The group of every document row.
 
@@ -272,22 +310,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     stars = shared.select("class", F.explode("leaders").alias("leader")).where("class != leader").select(
         *_ordered(F.col("leader"), F.col("class"))).distinct()
     links = compare.links(stars)
-    ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-    labels = connected_components(links, ends)
-
-    # Members of one bucket that leaders have not connected.
-    placed = shared.where("n > 2 and not array_contains(leaders, class)").join(labels.withColumnRenamed("node", "class"), "class", "left").select(
-        "bucket", "class", F.coalesce("label", "class").alias("label"))
-    split = placed.groupBy("bucket").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo != _hi").select("bucket")
-    apart = cut_lineage(placed.join(split, "bucket").select("class", "label").distinct())
-    if apart.limit(1).count():
-        across = pairs_by_rare_shingles(compare.sets(apart.select("class")).join(apart, "class"))
-        more = compare.links(across)
+    labels = _components(links)
+
+    # Leaders have met all members of their bucket. The others may still have links among them.
+    others = shared.where("n > 2 and not array_contains(leaders, class)").select("bucket", "class", "n")
+    for pairs in (pairs_with_centre, lambda apart: pairs_by_rare_shingles(_with_sets(compare, apart))):
+        apart = _still_apart(others, labels)
+        if not apart.limit(1).count():
+            break
+        more = compare.links(pairs(apart))
         if more.limit(1).count():
             links = links.unionByName(more)
-            ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-            labels = connected_components(links, ends)
-    grouped = signed.join(labels.withColumnRenamed("node", "class"), "class", "left")
+            labels = _components(links)
+    grouped = signed.join(labels, "class", "left")
     return grouped.select("doc_id", "_key_a", "_key_b", "n_shingles", "class", F.coalesce("label", "class").alias("group"))
 
 
