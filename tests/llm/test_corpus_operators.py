@@ -150,6 +150,13 @@ def test_groups_match_brute_force(spark, odd_texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(min(g) for g in expected.values())
 
 
+def test_centre_is_the_member_that_meets_most_others(spark):
+    rows = [("x", c, c, 4) for c in "abcd"] + [("y", c, c, 3) for c in "bef"] + [("z", "g", "b", 2), ("z", "b", "b", 2)]
+    members = spark.createDataFrame(rows, "bucket STRING, class STRING, label STRING, n INT")
+    pairs = {tuple(r) for r in near_duplicates.pairs_with_centre(members).collect()}
+    assert pairs == {("a", "b"), ("b", "c"), ("b", "d"), ("b", "e"), ("b", "f")}
+
+
 def test_rare_shingle_pairs_lose_no_similar_pair(spark):
     rng = random.Random(4)
     shared = rng.sample(range(10**6), 60)
