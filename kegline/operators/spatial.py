@@ -166,12 +166,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             return labels
 
 
-def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int = 300) -> tuple[DataFrame, list]:
+def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7) -> tuple[DataFrame, list]:
     """Lloyd's algorithm on (latitude, longitude) as plane coordinates, run to a fixed point.
 
     Starts from Spark ML's k-means|| centres, then repeats assignment and
-    re-centring until no centroid moves. Assignment is an expression over
-    the ``k`` centroids (a bounded literal), so each round is one aggregate.
+    re-centring until the centroids repeat. Coordinates are summed as decimals,
+    so the means do not depend on the order in which tasks finish. Assignment is
+    an expression over the ``k`` centroids (a bounded literal), so each round is
+    one aggregate.
     Empty clusters are re-seeded with the point farthest from its centroid.
     Returns (points with ``cluster``, centroids list of (lat, lon)).
     """
@@ -182,12 +184,14 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int
     feats = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(feats)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    total = lambda c: F.sum(F.col(c).cast("decimal(28,15)"))
+    seen = set()
+    while True:
         assigned = assign_nearest(pts, centres)
         stats = assigned.groupBy("cluster").agg(
-            F.avg("latitude").alias("la"), F.avg("longitude").alias("lo"), F.count("*").alias("n")
+            total("latitude").alias("la"), total("longitude").alias("lo"), F.count("*").alias("n")
         ).collect()
-        means = {r["cluster"]: (r["la"], r["lo"]) for r in stats}
+        means = {r["cluster"]: (float(r["la"]) / r["n"], float(r["lo"]) / r["n"]) for r in stats}
         new = [means.get(i) for i in range(len(centres))]
         empty = [i for i, c in enumerate(new) if c is None]
         if empty:
@@ -195,10 +199,10 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7, max_rounds: int
             far = assigned.select("latitude", "longitude", d.alias("d")).distinct().orderBy(F.desc("d")).limit(len(empty)).collect()
             for i, r in zip(empty, far):
                 new[i] = (r["latitude"], r["longitude"])
-        if new == centres:
+        if new == centres or tuple(new) in seen:
             return assigned.drop("_cla", "_clo"), centres
+        seen.add(tuple(new))
         centres = new
-    return assign_nearest(pts, centres).drop("_cla", "_clo"), centres
 
 
 def assign_nearest(points: DataFrame, centres: list) -> DataFrame:
