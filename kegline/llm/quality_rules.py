@@ -31,7 +31,7 @@ STOP_WORDS = [
 THRESHOLDS: list[tuple[str, str, float, float]] = [
     ("word length", "word_chars / n_words", 2.0, 15.0),
     ("symbols", "n_symbols / word_chars", 0.0, 0.05),
-    ("stop words", "_stop_words / least(n_words, 100)", 0.01, 1.0),
+    ("stop words", "_stop_words / n_words", 0.01, 1.0),
     ("repeated lines", "n_dup_lines / _lines", 0.0, 0.4),
     ("exclamation marks", "_exclamations / n_words", 0.0, 0.2),
 ]
@@ -75,14 +75,12 @@ def apply_rules(docs: DataFrame, thresholds: list[tuple[str, str, float, float]]
     rows = docs.select("doc_id", corpus.text_or_empty().alias("_text"))
     rows = rows.withColumns({"_words": corpus.words_of(text), "_filled": lines})
     rows = repeated_words(rows, "_words", "n_repeat_words")
-    # Stop words are looked for among the first hundred words; a longer text repeats them.
-    start = F.transform(F.slice("_words", 1, 100), F.lower)
     counts = rows.select(
         "doc_id", F.size("_words").cast("long").alias("n_words"), _length_of(text, r"^\x20\x09-\x0D").alias("word_chars"),
         _length_of(text, SYMBOLS).alias("n_symbols"),
         (F.size("_filled") - F.size(F.array_distinct("_filled"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
         F.size("_filled").alias("_lines"), _length_of(text, "!").alias("_exclamations"),
-        F.size(F.filter(start, lambda w: w.isin(STOP_WORDS))).alias("_stop_words"),
+        F.size(F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))).alias("_stop_words"),
     )
     outside = lambda ratio, least, most: F.expr(f"coalesce(try_divide({ratio.replace(' / ', ', ')}) not between {least} and {most}, false)")
     failed = F.array_compact(F.array(*[F.when(outside(ratio, a, b), F.lit(name)) for name, ratio, a, b in thresholds]))

@@ -220,6 +220,14 @@ def test_repeated_words_are_counted_once_each(spark, odd_texts):
     assert got[6]["n_words"] == 200 and got[6]["n_repeat_words"] == 0
 
 
+def test_stop_words_count_wherever_they_stand(spark):
+    rng = random.Random(6)
+    table, article = prose(rng, 150), " ".join(f"the {w}" for w in prose(rng, 50).split())
+    junk = f"the and {prose(rng, 398)}"
+    got = {r["doc_id"]: r["failed_rules"] for r in quality_rules.apply_rules(documents(spark, [f"{table} {article}", junk])).collect()}
+    assert got == {0: [], 1: ["stop words"]}
+
+
 def test_licences_by_phrase_and_by_reworded_notice(spark):
     texts = [
         None, "Released Under the MIT-License. under the mit license", "nothing",
