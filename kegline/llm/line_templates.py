@@ -11,24 +11,26 @@ document that holds it keeps it, and it is dropped from the others. So no text
 vanishes from the corpus.
 
 Copies of a whole document also share all their lines. Cutting those would leave
-fragments which no longer look like copies. So where two documents have more than
-half of their words in common lines, these lines stay, for near-duplicate removal to
-decide. Lines of fewer than ``MIN_WORDS`` words recur by chance and stay too.
+fragments which no longer look like copies. So where a document and the first holder
+of its lines are near duplicates, these lines stay, for near-duplicate removal to
+decide. Both steps measure likeness in the same way. Lines of fewer than ``MIN_WORDS`` words recur by chance and stay too.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegline.llm import corpus
+from kegline.llm.near_duplicates import MIN_SIMILARITY_PERCENT, SHINGLE_WORDS
 from kegline.runtime import count_if_small, cut_lineage, maybe_broadcast
 
 MIN_DOCUMENTS = 3
 MIN_WORDS = 5
 LEADING = 3
 MIN_FIXED_SHARE = 0.7
-COPY_SIMILARITY = 0.5
 
 KEY = ["_key_a", "_key_b"]
 
@@ -68,6 +70,31 @@ def generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return parts.where(F.col("_fixed") >= MIN_FIXED_SHARE * F.col("n")).select("own", F.xxhash64("leaf", "_words").alias("shared"))
 
 
+def _with_shingles(texts: DataFrame) -> DataFrame:
+    """(row key, _set): hashes of each text's distinct runs of five words, without regard to ASCII case. A shorter text is one run."""
+    plain = F.translate("text", ascii_uppercase, ascii_lowercase)
+    words = texts.select(*KEY, F.transform(corpus.words_of(plain), lambda w: F.xxhash64(w)).alias("_words"))
+    run = lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(SHINGLE_WORDS)])
+    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - SHINGLE_WORDS, F.lit(0)))
+    return words.select(*KEY, F.array_distinct(F.transform(starts, run)).alias("_set"))
+
+
+def copies_of_holders(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (row key, _holder) whose texts are near duplicates."""
+    pairs = cut_lineage(pairs)
+    ends = cut_lineage(pairs.select(*KEY).unionByName(pairs.select("_holder.*")).distinct())
+    texts = docs.join(maybe_broadcast(ends, count_if_small(ends) is not None), KEY, "left_semi").dropDuplicates(KEY)
+    sets = cut_lineage(_with_shingles(texts))
+    sizes = sets.select(*KEY, F.size("_set").alias("_size"))
+    as_holder = lambda rows, column: rows.select(F.struct(*KEY).alias("_holder"), F.col(column).alias("_held"))
+    # Sets of too different sizes can't be similar enough.
+    close = pairs.join(sizes, KEY).join(as_holder(sizes, "_size"), "_holder").where(
+        100 * F.least("_size", "_held") >= MIN_SIMILARITY_PERCENT * F.greatest("_size", "_held")).select(*KEY, "_holder")
+    common = F.size(F.array_intersect("_set", "_held"))
+    return cut_lineage(close).join(sets, KEY).join(as_holder(sets, "_set"), "_holder").where(
+        100 * common >= MIN_SIMILARITY_PERCENT * (F.size("_set") + F.size("_held") - common)).select(*KEY, "_holder")
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """(row key, line) of the lines to drop. ``docs`` has a row key and text."""
     lines = cut_lineage(parsed_lines(docs).drop("_masked"))
@@ -79,15 +106,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
         F.col("_docs") >= MIN_DOCUMENTS).select("template", "_holder")
     repeated = cut_lineage(named.join(holders, "template").where(F.struct(*KEY) != F.col("_holder")))
 
-    # Documents that mostly agree with the first holder are its copies.
-    sizes = lines.groupBy(*KEY).agg(F.sum("n").alias("_size"))
-    common = repeated.groupBy(*KEY, "_holder").agg(F.sum("n").alias("_common"))
-    wanted = cut_lineage(common)
-    ends = wanted.select(*KEY).unionByName(wanted.select("_holder.*")).distinct()
-    sizes = cut_lineage(sizes.join(ends, KEY))
-    held = sizes.select(F.struct(*KEY).alias("_holder"), F.col("_size").alias("_holder_size"))
-    union = F.col("_size") + F.col("_holder_size") - F.col("_common")
-    copies = wanted.join(sizes, KEY).join(held, "_holder").where(F.col("_common") > COPY_SIMILARITY * union).select(*KEY, "_holder")
+    copies = copies_of_holders(docs, repeated.select(*KEY, "_holder").distinct())
     return repeated.join(copies, [*KEY, "_holder"], "left_anti").select(*KEY, "line")
 
 

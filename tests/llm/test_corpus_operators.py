@@ -267,6 +267,18 @@ def test_recurring_lines_stay_once_and_copies_stay_whole(spark):
     assert [got[i] for i in range(8, 14)] == [copied] * 4 + [None, ""]
 
 
+def test_copies_are_told_by_likeness_and_not_by_equal_lines(spark):
+    rng = random.Random(12)
+    lines = [prose(rng, 40) for _ in range(10)]
+    # Each copy has one word changed in eight of ten lines, and so few equal lines.
+    edited = ["\n".join([*lines[:2], *[f"{x} {prose(rng, 1)}" for x in lines[2:]]]) for _ in range(4)]
+    passage = prose(rng, 40)
+    others = [f"{passage}\n{prose(rng, 12)}" for _ in range(4)]  # 77 % in common, 0.6 alike
+    got = {r["doc_id"]: r["text"] for r in line_templates.cleaned_documents(documents(spark, [*edited, *others])).collect()}
+    assert [got[i] for i in range(4)] == edited
+    assert sum(passage in got[i] for i in range(4, 8)) == 1
+
+
 # ---------------------------------------------------------------- quality model
 
 
