@@ -1,10 +1,13 @@
 """Removal of lines that recur across documents, by their log template.
 
 Lines are parsed as log messages are, in a tree of fixed depth: by their number
-of words, then by their first ``LEADING`` words, with digits masked. In each leaf
-a word that at least half of the lines have in one place is fixed; the others are
-variable fields. Lines whose words are mostly fixed share the leaf's template.
-Any other line is a template of its own.
+of words, then by their first ``LEADING`` words, with digits masked. A leaf may hold
+several templates. In each line the words that most lines of the leaf have in the same
+place come first, and ``MIN_FIXED_SHARE`` of its words must be fixed. The rarest of
+these tells how many lines its template may have. Words found in at least half as many
+lines are fixed, the others are variable fields. Lines with the same fixed words share a
+template if they are at least half as many too, so that words which are frequent one by
+one make none. Any other line is a template of its own.
 
 A template found in ``MIN_DOCUMENTS`` documents or more is boilerplate. The first
 document that holds it keeps it, and it is dropped from the others. So no text
@@ -54,20 +57,26 @@ def _documents_with(lines: DataFrame, *template: str) -> DataFrame:
 
 
 def generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(own, shared): the leaf's template for each distinct line that has enough fixed words."""
+    """(own, shared): the template for each distinct line that has enough fixed words."""
     counts = cut_lineage(_documents_with(lines, "leaf", "own"))
     leaves = cut_lineage(counts.groupBy("leaf").agg(F.sum("docs").alias("_all"), F.count("*").alias("_kinds")).where(
         (F.col("_kinds") > 1) & (F.col("_all") >= MIN_DOCUMENTS)).drop("_kinds"))
     few = count_if_small(leaves) is not None
-    texts = parsed_lines(docs).join(maybe_broadcast(leaves, few), "leaf").groupBy("leaf", "own", "n", "_all").agg(F.first("_masked").alias("_masked"))
+    texts = parsed_lines(docs).join(maybe_broadcast(leaves, few), "leaf").groupBy("leaf", "own", "n").agg(F.first("_masked").alias("_masked"))
     words = texts.join(counts, ["leaf", "own"]).select(
-        "leaf", "own", "n", "_all", "docs", F.posexplode(corpus.words_of(F.col("_masked"))).alias("place", "word"))
-    words = cut_lineage(words.select("leaf", "own", "n", "_all", "docs", "place", F.xxhash64("word").alias("word")))
-    fixed = words.groupBy("leaf", "place", "word", "_all").agg(F.sum("docs").alias("_with")).where(
-        (F.col("_with") >= MIN_DOCUMENTS) & (2 * F.col("_with") >= F.col("_all"))).select("leaf", "place", "word")
-    parts = words.join(fixed, ["leaf", "place", "word"]).groupBy("leaf", "own", "n").agg(
-        F.count("*").alias("_fixed"), F.bit_xor(F.xxhash64("place", "word")).alias("_words"))
-    return parts.where(F.col("_fixed") >= MIN_FIXED_SHARE * F.col("n")).select("own", F.xxhash64("leaf", "_words").alias("shared"))
+        "leaf", "own", "n", "docs", F.posexplode(corpus.words_of(F.col("_masked"))).alias("place", "word"))
+    words = cut_lineage(words.select("leaf", "own", "n", "docs", "place", F.xxhash64("word").alias("word")))
+    frequent = words.groupBy("leaf", "place", "word").agg(F.sum("docs").alias("_with")).where(F.col("_with") >= MIN_DOCUMENTS)
+    found = words.join(frequent, ["leaf", "place", "word"]).groupBy("leaf", "own", "n", "docs").agg(
+        F.sort_array(F.collect_list(F.struct("_with", F.xxhash64("place", "word").alias("word"))), asc=False).alias("_words"))
+    # As many lines as have the rarest of the words that must be fixed.
+    level = F.get("_words", F.ceil(MIN_FIXED_SHARE * F.col("n")).cast("int") - 1)["_with"]
+    levelled = found.withColumn("_level", level).where(F.col("_level").isNotNull())
+    fixed = F.transform(F.filter("_words", lambda w: 2 * w["_with"] >= F.col("_level")), lambda w: w["word"])
+    named = cut_lineage(levelled.select("own", "docs", "_level", F.xxhash64("leaf", F.sort_array(fixed)).alias("shared")))
+    together = named.groupBy("shared").agg(F.sum("docs").alias("_together"), F.max("_level").alias("_level")).where(
+        2 * F.col("_together") >= F.col("_level"))
+    return named.join(together, "shared", "left_semi").select("own", "shared")
 
 
 def _with_shingles(texts: DataFrame) -> DataFrame:

@@ -279,6 +279,14 @@ def test_copies_are_told_by_likeness_and_not_by_equal_lines(spark):
     assert sum(passage in got[i] for i in range(4, 8)) == 1
 
 
+def test_rarer_template_is_found_beside_a_frequent_line(spark):
+    rng = random.Random(13)
+    frequent, rarer = "all rights reserved by the owner of this site", "all rights reserved and last changed today by {}"
+    texts = [f"{prose(rng, 60)}\n{frequent if i < 20 else rarer.format(prose(rng, 1))}" for i in range(28)]
+    got = [r["text"] for r in line_templates.cleaned_documents(documents(spark, texts)).collect()]
+    assert sum("owner" in t for t in got) == sum("changed" in t for t in got) == 1
+
+
 # ---------------------------------------------------------------- quality model
 
 
