@@ -9,40 +9,48 @@ lines are fixed, the others are variable fields. Lines with the same fixed words
 template if they are at least half as many too, so that words which are frequent one by
 one make none. Any other line is a template of its own.
 
-A template found in ``MIN_DOCUMENTS`` documents or more is boilerplate. The first
-document that holds it keeps it, and it is dropped from the others. So no text
+A template found in enough documents is boilerplate. How many it takes depends on the
+line's length (``MIN_DOCUMENTS``): long passages never recur by chance, short lines
+often do. The first document that holds it keeps it, and it is dropped from the others. So no text
 vanishes from the corpus.
 
 Copies of a whole document also share all their lines. Cutting those would leave
 fragments which no longer look like copies. So where a document and the first holder
 of its lines are near duplicates, these lines stay, for near-duplicate removal to
-decide. Both steps measure likeness in the same way. Lines of fewer than ``MIN_WORDS`` words recur by chance and stay too.
+decide. Both steps measure likeness in the same way.
 """
 
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegline.llm import corpus
 from kegline.llm.near_duplicates import MIN_SIMILARITY_PERCENT, SHINGLE_WORDS
 from kegline.runtime import count_if_small, cut_lineage, maybe_broadcast
 
-MIN_DOCUMENTS = 3
-MIN_WORDS = 5
+# Least number of words, and of documents that such a line must stand in.
+MIN_DOCUMENTS = [(50, 2), (5, 3), (1, 20)]
+# Shorter lines have too few words to tell fixed ones from variable fields.
+MIN_TEMPLATE_WORDS = 5
 LEADING = 3
 MIN_FIXED_SHARE = 0.7
 
 KEY = ["_key_a", "_key_b"]
 
 
+def documents_needed() -> Column:
+    """In how many documents a line of ``n`` words must stand to be boilerplate."""
+    return F.coalesce(*[F.when(F.col("n") >= words, docs) for words, docs in MIN_DOCUMENTS])
+
+
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """(row key, line, n, leaf, own, _masked) of each line with enough words; lines count from 0."""
+    """(row key, line, n, leaf, own, _masked) of each line with words; lines count from 0."""
     masked = F.regexp_replace("_line", "[0-9]++", "0")
     lines = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "_line"))
-    lines = lines.select(*KEY, "line", corpus.word_count(F.col("_line")).cast("int").alias("n"), masked.alias("_masked")).where(F.col("n") >= MIN_WORDS)
+    lines = lines.select(*KEY, "line", corpus.word_count(F.col("_line")).cast("int").alias("n"), masked.alias("_masked")).where(F.col("n") > 0)
     more = rf"(?:{corpus.SPACE}++{corpus.WORD}+){{{LEADING - 1}}}"
     leading = F.regexp_extract("_masked", rf"^{corpus.SPACE}*+{corpus.WORD}+{more}", 0)
     return lines.select(
@@ -58,15 +66,16 @@ def _documents_with(lines: DataFrame, *template: str) -> DataFrame:
 
 def generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """(own, shared): the template for each distinct line that has enough fixed words."""
-    counts = cut_lineage(_documents_with(lines, "leaf", "own"))
-    leaves = cut_lineage(counts.groupBy("leaf").agg(F.sum("docs").alias("_all"), F.count("*").alias("_kinds")).where(
-        (F.col("_kinds") > 1) & (F.col("_all") >= MIN_DOCUMENTS)).drop("_kinds"))
+    counts = cut_lineage(_documents_with(lines.where(F.col("n") >= MIN_TEMPLATE_WORDS), "leaf", "own", "n"))
+    leaves = cut_lineage(counts.groupBy("leaf", "n").agg(F.sum("docs").alias("_all"), F.count("*").alias("_kinds")).where(
+        (F.col("_kinds") > 1) & (F.col("_all") >= documents_needed())).select("leaf"))
     few = count_if_small(leaves) is not None
     texts = parsed_lines(docs).join(maybe_broadcast(leaves, few), "leaf").groupBy("leaf", "own", "n").agg(F.first("_masked").alias("_masked"))
-    words = texts.join(counts, ["leaf", "own"]).select(
+    words = texts.join(counts, ["leaf", "own", "n"]).select(
         "leaf", "own", "n", "docs", F.posexplode(corpus.words_of(F.col("_masked"))).alias("place", "word"))
     words = cut_lineage(words.select("leaf", "own", "n", "docs", "place", F.xxhash64("word").alias("word")))
-    frequent = words.groupBy("leaf", "place", "word").agg(F.sum("docs").alias("_with")).where(F.col("_with") >= MIN_DOCUMENTS)
+    frequent = words.groupBy("leaf", "n", "place", "word").agg(F.sum("docs").alias("_with")).where(
+        F.col("_with") >= documents_needed()).drop("n")
     found = words.join(frequent, ["leaf", "place", "word"]).groupBy("leaf", "own", "n", "docs").agg(
         F.sort_array(F.collect_list(F.struct("_with", F.xxhash64("place", "word").alias("word"))), asc=False).alias("_words"))
     # As many lines as have the rarest of the words that must be fixed.
@@ -111,8 +120,8 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     named = lines.join(maybe_broadcast(shared, count_if_small(shared) is not None), "own", "left").select(
         *KEY, "line", "n", F.coalesce("shared", "own").alias("template"))
     first = F.min(F.struct(*KEY)).alias("_holder")
-    holders = named.select("template", *KEY).distinct().groupBy("template").agg(first, F.count("*").alias("_docs")).where(
-        F.col("_docs") >= MIN_DOCUMENTS).select("template", "_holder")
+    holders = named.select("template", "n", *KEY).distinct().groupBy("template", "n").agg(first, F.count("*").alias("_docs")).where(
+        F.col("_docs") >= documents_needed()).select("template", "_holder")
     repeated = cut_lineage(named.join(holders, "template").where(F.struct(*KEY) != F.col("_holder")))
 
     copies = copies_of_holders(docs, repeated.select(*KEY, "_holder").distinct())

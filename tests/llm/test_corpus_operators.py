@@ -287,6 +287,15 @@ def test_rarer_template_is_found_beside_a_frequent_line(spark):
     assert sum("owner" in t for t in got) == sum("changed" in t for t in got) == 1
 
 
+def test_documents_needed_depend_on_the_length_of_a_line(spark):
+    rng = random.Random(14)
+    passage = prose(rng, 55)
+    tails = [passage] * 2 + ["Read more"] * 25 + ["Thank you"] * 10
+    texts = [f"{prose(rng, 80)}\n{tail}" for tail in tails]
+    got = [r["text"] for r in line_templates.cleaned_documents(documents(spark, texts)).collect()]
+    assert [sum(line in t for t in got) for line in (passage, "Read more", "Thank you")] == [1, 1, 10]
+
+
 # ---------------------------------------------------------------- quality model
 
 
