@@ -1,16 +1,22 @@
 """Scan for licence notices in documents.
 
 Fixed phrases are looked up directly. Reworded notices are found by an exact
-set-similarity join between the lines of all documents and a table of notices:
-a line matches if it holds at least ``MIN_CONTAINMENT`` of a notice's words.
+set-similarity join between blocks of all documents and a table of notices: a
+block matches if it holds at least ``MIN_CONTAINMENT`` of a notice's words.
+Blocks overlap and run on over line ends, so that any stretch of up to twice the
+longest notice's length lies in one of them.
 
-Words are ordered by how many lines hold them, rarest first. A line that holds
+Words are ordered by how many blocks hold them, rarest first. A block that holds
 the required o of a notice's m words must hold one of its m - o + 1 rarest, so
-only lines with such a word are paired with the notice (prefix filter). Lines
+only blocks with such a word are paired with the notice (prefix filter). Blocks
 with fewer than o words of any notice are dropped first (length filter). The
 place of a shared word in both orders limits how many more can follow it
 (position filter). What remains is counted exactly.
 
+Some notices differ in a word or two, so that the text of one matches the other
+too. Of these the best match counts, and another only where a stretch of the
+text fits it better.
+
 The table of notices is a parameter and small; so are all that is derived from
 it and sent to executors. Only built-in functions are used.
 """
@@ -60,18 +66,56 @@ def notice_words(text: str) -> list[str]:
     return sorted(set(re.findall(r"[a-z0-9]+", text.lower())))
 
 
-def matching_lines(docs: DataFrame, notices: list[tuple[str, str]], containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """(_key_a, _key_b, line, label, containment) for each line that holds enough of a notice.
+def _blocks(docs: DataFrame, vocabulary: list[str], length: int) -> DataFrame:
+    """(_key_a, _key_b, block, _known): the words of the vocabulary in each three successive pieces of ``length`` words."""
+    words = docs.select("_key_a", "_key_b", _words(spaced_words(F.col("text"))).alias("_list"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_list"), F.lit(1)), F.lit(length))
+    known = F.array(*[F.lit(w) for w in vocabulary])
+    pieces = words.select("_key_a", "_key_b", F.transform(starts, lambda i: F.array_intersect(F.slice("_list", i, length), known)).alias("_pieces"))
+    piece = lambda i: F.coalesce(F.get("_pieces", i), F.array().cast("array<string>"))
+    joined = F.transform("_pieces", lambda x, i: F.array_distinct(F.concat(x, piece(i + 1), piece(i + 2))))
+    return pieces.select("_key_a", "_key_b", F.posexplode(joined).alias("block", "_known"))
+
 
-    ``docs`` has _key_a, _key_b and text; lines count from 0.
+def _outdone(docs: DataFrame, found: DataFrame, notices: list[tuple[str, str]], required: dict[int, int]) -> DataFrame:
+    """(_key_a, _key_b, notice) of the matches that are due to the text of a similar notice."""
+    spark = docs.sparkSession
+    sets = [notice_words(text) for _, text in notices]
+    similar = [
+        (a, b, sets[a], sets[b], len(re.findall(r"[a-z0-9]+", notices[a][1].lower())), required[a])
+        for a in range(len(sets)) for b in range(len(sets))
+        if notices[a][0] != notices[b][0] and len({*sets[a]} & {*sets[b]}) >= required[a]
+    ]
+    table = spark.createDataFrame(similar, "notice INT, other INT, words ARRAY<STRING>, others ARRAY<STRING>, length INT, required INT")
+    rival = found.select("_key_a", "_key_b", F.col("notice").alias("other"), F.col("match").alias("_better"))
+    weaker = cut_lineage(found.join(F.broadcast(table), "notice").join(rival, ["_key_a", "_key_b", "other"]).where(F.col("_better") > F.col("match")))
+    texts = docs.select("_key_a", "_key_b", "text").join(weaker.drop("match", "_better"), ["_key_a", "_key_b"])
+    texts = texts.withColumn("_list", _words(spaced_words(F.col("text"))))
+    match = lambda words, held: F.struct((F.size(F.array_intersect(held, words)) / F.size(words)).alias("containment"), F.size(F.array_intersect(held, words)).alias("shared"))
+
+    def fits(i: Column) -> Column:
+        own = match(F.col("words"), F.slice("_list", i, F.col("length")))
+        # Words that are missing here may stand next to the stretch, with those of the other notice.
+        slack = F.size("words") - F.col("required")
+        start = F.greatest(i - slack, F.lit(1))
+        other = match(F.col("others"), F.slice("_list", start, i - start + F.col("length") + slack))
+        return (own["shared"] >= F.col("required")) & (own > other)
+
+    stands = F.exists(F.sequence(F.lit(1), F.greatest(F.size("_list"), F.lit(1))), fits)
+    return texts.where(~stands).select("_key_a", "_key_b", "notice").distinct()
+
+
+def matching_notices(docs: DataFrame, notices: list[tuple[str, str]], containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """(_key_a, _key_b, label, containment) for each notice of which a document holds enough in one place.
+
+    ``docs`` has _key_a, _key_b and text.
     """
     spark = docs.sparkSession
     sets = [(n, label, notice_words(text)) for n, (label, text) in enumerate(notices)]
     vocabulary = sorted({w for _, _, words in sets for w in words})
     required = {n: math.ceil(containment * len(words)) for n, _, words in sets}
-    lines = docs.select("_key_a", "_key_b", F.posexplode(F.split("text", "\n")).alias("line", "_line"))
-    known = F.array_intersect(_words(spaced_words(F.col("_line"))), F.array(*[F.lit(w) for w in vocabulary]))
-    blocks = cut_lineage(lines.select("_key_a", "_key_b", "line", known.alias("_known")).where(F.size("_known") > 0))
+    longest = max(len(re.findall(r"[a-z0-9]+", text.lower())) for _, text in notices)
+    blocks = cut_lineage(_blocks(docs, vocabulary, longest).where(F.size("_known") >= min(required.values())))
 
     counted = blocks.select(F.explode("_known").alias("word")).groupBy("word").count().collect()  # at most the vocabulary
     frequency = {r["word"]: r["count"] for r in counted}
@@ -84,17 +128,19 @@ def matching_lines(docs: DataFrame, notices: list[tuple[str, str]], containment:
     prefix = F.broadcast(spark.createDataFrame(prefixes, "word STRING, notice INT, follow INT, required INT"))
     notice = F.broadcast(spark.createDataFrame(full, "notice INT, label STRING, words ARRAY<STRING>, required INT"))
 
-    long_enough = blocks.where(F.size("_known") >= min(required.values()))
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    ordered = long_enough.withColumn("_known", F.transform(
+    ordered = blocks.withColumn("_known", F.transform(
         F.sort_array(F.transform("_known", lambda w: F.struct(rank[w].alias("r"), w.alias("w")))), lambda x: x["w"]))
     pairs = ordered.select("*", F.posexplode("_known").alias("_at", "word")).join(prefix, "word")
     # The first word in common and all that can still follow it, on either side.
-    first = pairs.groupBy("_key_a", "_key_b", "line", "notice").agg(F.min(F.struct("_at", "follow", "required", "_known")).alias("_first"))
+    first = pairs.groupBy("_key_a", "_key_b", "block", "notice").agg(F.min(F.struct("_at", "follow", "required", "_known")).alias("_first"))
     possible = first.where(F.least(F.col("_first.follow"), F.size("_first._known") - F.col("_first._at")) >= F.col("_first.required"))
     shared = F.size(F.array_intersect("_first._known", "words"))
-    return possible.join(notice, "notice").where(shared >= F.col("required")).select(
-        "_key_a", "_key_b", "line", "label", (shared / F.size("words")).alias("containment"))
+    match = F.struct((shared / F.size("words")).alias("containment"), shared.alias("shared"))
+    found = cut_lineage(possible.join(notice, "notice").where(shared >= F.col("required")).groupBy("_key_a", "_key_b", "notice", "label").agg(
+        F.max(match).alias("match")))
+    outdone = _outdone(docs, found.drop("label"), notices, required)
+    return found.join(outdone, ["_key_a", "_key_b", "notice"], "left_anti").select("_key_a", "_key_b", "label", "match.containment")
 
 
 def _places_of(phrase: list[str]) -> Column:
@@ -131,7 +177,7 @@ def scan(docs: DataFrame, phrases: list[tuple[str, str]] = PHRASES, notices: lis
     """
     texts = docs.select("doc_id", *corpus.row_key(), corpus.text_or_empty().alias("text"))
     facts = cut_lineage(phrase_places(texts, phrases).drop("text"))
-    found = matching_lines(texts, notices).groupBy("_key_a", "_key_b").agg(
+    found = matching_notices(texts, notices).groupBy("_key_a", "_key_b").agg(
         F.collect_set("label").alias("_notices"), F.max("containment").alias("_containment"))
     none = F.array().cast("array<string>")
     joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")

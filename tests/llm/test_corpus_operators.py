@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -239,6 +240,15 @@ def test_licences_by_phrase_and_by_reworded_notice(spark):
     assert [got[i]["labels"] for i in (0, 2, 4, 5)] == ["", "", "cc-by-nc", ""]
 
 
+def test_notices_may_wrap_and_similar_ones_are_told_apart(spark):
+    notices = {label: text for label, text in licenses.NOTICES}
+    wrapped = [textwrap.fill(f"{'word ' * 30}\n{notices[label]}", 72) for label in ("mit", "bsd", "gpl-3")]
+    by, by_nc = notices["cc-by"], notices["cc-by-nc"]
+    texts = [*wrapped, by, by_nc, f"{by}. {by_nc}", f"{by_nc}\n{by}", f"Licence: CC-BY, NC 4.0\n{by_nc}"]
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(8)] == ["mit", "bsd", "gpl-3", "cc-by", "cc-by-nc", "cc-by,cc-by-nc", "cc-by,cc-by-nc", "cc-by-nc"]
+
+
 def test_personal_data_formats_and_learned_secrets(spark):
     # Every address, number and token here is made up for the test.
     token = "0123456789abcdef0123456789abcdef01234567"
