@@ -11,8 +11,8 @@ one make none. Any other line is a template of its own.
 
 A template found in enough documents is boilerplate. How many it takes depends on the
 line's length (``MIN_DOCUMENTS``): long passages never recur by chance, short lines
-often do. The first document that holds it keeps it, and it is dropped from the others. So no text
-vanishes from the corpus.
+often do. The first document that holds it keeps it, and it is dropped from the
+others. So no text vanishes from the corpus.
 
 Copies of a whole document also share all their lines. Cutting those would leave
 fragments which no longer look like copies. So where a document and the first holder
@@ -97,19 +97,23 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
     return words.select(*KEY, F.array_distinct(F.transform(starts, run)).alias("_set"))
 
 
+def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows that stand on either side of the pairs."""
+    ends = cut_lineage(pairs.select(*KEY).unionByName(pairs.select("_holder.*")).distinct())
+    return docs.join(maybe_broadcast(ends, count_if_small(ends) is not None), KEY, "left_semi")
+
+
 def copies_of_holders(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (row key, _holder) whose texts are near duplicates."""
     pairs = cut_lineage(pairs)
-    ends = cut_lineage(pairs.select(*KEY).unionByName(pairs.select("_holder.*")).distinct())
-    texts = docs.join(maybe_broadcast(ends, count_if_small(ends) is not None), KEY, "left_semi").dropDuplicates(KEY)
-    sets = cut_lineage(_with_shingles(texts))
-    sizes = sets.select(*KEY, F.size("_set").alias("_size"))
     as_holder = lambda rows, column: rows.select(F.struct(*KEY).alias("_holder"), F.col(column).alias("_held"))
-    # Sets of too different sizes can't be similar enough.
-    close = pairs.join(sizes, KEY).join(as_holder(sizes, "_size"), "_holder").where(
-        100 * F.least("_size", "_held") >= MIN_SIMILARITY_PERCENT * F.greatest("_size", "_held")).select(*KEY, "_holder")
+    # Sets of too different sizes can't be similar enough, so only their sizes are stored.
+    sizes = cut_lineage(_with_shingles(_texts_of(docs, pairs)).select(*KEY, F.size("_set").alias("_size")).distinct())
+    close = cut_lineage(pairs.join(sizes, KEY).join(as_holder(sizes, "_size"), "_holder").where(
+        100 * F.least("_size", "_held") >= MIN_SIMILARITY_PERCENT * F.greatest("_size", "_held")).select(*KEY, "_holder"))
+    sets = cut_lineage(_with_shingles(_texts_of(docs, close)).dropDuplicates(KEY))
     common = F.size(F.array_intersect("_set", "_held"))
-    return cut_lineage(close).join(sets, KEY).join(as_holder(sets, "_set"), "_holder").where(
+    return close.join(sets, KEY).join(as_holder(sets, "_set"), "_holder").where(
         100 * common >= MIN_SIMILARITY_PERCENT * (F.size("_set") + F.size("_held") - common)).select(*KEY, "_holder")
 
 
