@@ -93,39 +93,35 @@ def crawl_chains(crawl_runs: DataFrame) -> Chains:
     """Resolve every crawl to its chain and the page range it supplies.
 
     A chain starts at a crawl with no ``resumed_from``; a crawl resuming a
-    member joins the same chain and supplies pages from its own start_page
-    on, the earlier members the pages below. Columns: crawl_id, chain_id,
-    chain_start, member_start, member_end (exclusive, null for the last).
+    member joins the same chain. A page comes from the last crawl in order of
+    resumption whose start_page is at or below it. So a member supplies the
+    pages from its start up to the lowest start of those that resumed after it,
+    which may be none. Columns: crawl_id, chain_id, chain_start, member_start,
+    member_end (exclusive, null for the last).
 
     Each round doubles the distance looked back, so 64 rounds reach the start
     of any chain.
     """
     runs = crawl_runs.select("crawl_id", "resumed_from", "start_page", "started_at")
     small = count_if_small(runs) is not None
-    links = runs.select("crawl_id", F.col("resumed_from").alias("up"))
+    links = runs.select("crawl_id", F.col("resumed_from").alias("up"), F.col("resumed_from").isNotNull().cast("long").alias("depth"))
     resolved = links
     for _ in range(64):
-        parent = maybe_broadcast(resolved.select(F.col("crawl_id").alias("up"), F.col("up").alias("up2")), small)
+        parent = maybe_broadcast(resolved.select(F.col("crawl_id").alias("up"), F.col("up").alias("up2"), F.col("depth").alias("more")), small)
         step = cut_lineage(resolved.join(parent, "up", "left").select(
-            "crawl_id", F.when(F.col("up2").isNotNull(), F.col("up2")).otherwise(F.col("up")).alias("up"),
+            "crawl_id", F.coalesce("up2", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("up2").isNotNull().alias("_moved"),
         ))
         if step.where("_moved").limit(1).count() == 0:
             break
         resolved = step.drop("_moved")
-    chain = resolved.select("crawl_id", F.coalesce("up", "crawl_id").alias("chain_id"))
+    chain = resolved.select("crawl_id", F.coalesce("up", "crawl_id").alias("chain_id"), "depth")
     m = chain.join(maybe_broadcast(runs, small), "crawl_id")
     roots = runs.select(F.col("crawl_id").alias("chain_id"), F.col("start_page").alias("chain_start"))
     m = m.join(maybe_broadcast(roots, small), "chain_id")
-    is_root = F.col("crawl_id") == F.col("chain_id")
+    later = Window.partitionBy("chain_id").orderBy("depth", "started_at", "crawl_id").rowsBetween(1, Window.unboundedFollowing)
     m = m.select(
-        "crawl_id", "chain_id", "chain_start", "started_at",
-        F.when(is_root, F.col("chain_start")).otherwise(F.col("start_page")).alias("member_start"),
-        F.when(is_root, 0).otherwise(1).alias("_root_last"),
-    )
-    w = Window.partitionBy("chain_id").orderBy("_root_last", "member_start", "started_at", "crawl_id")
-    m = m.withColumn("member_end", F.lead("member_start").over(w)).select(
-        "crawl_id", "chain_id", "chain_start", "member_start", "member_end"
+        "crawl_id", "chain_id", "chain_start", F.col("start_page").alias("member_start"), F.min("start_page").over(later).alias("member_end")
     )
     return Chains(m, small)
 

@@ -8,7 +8,7 @@ then earliest landed_at.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kegline.operators import history as H
@@ -111,12 +111,17 @@ FROM l GROUP BY id
 """
 
 
+def _utc_month(column: str) -> Column:
+    """First day of the UTC month of a timestamp, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(column)) / F.lit(86_400_000_000)).cast("int"))
+    return F.trunc(day, "month")
+
+
 def new_breweries_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breweries counted in the UTC calendar month of the first crawl listing them."""
     lst = _listings(spark, data_dir)
     first = lst.groupBy("id").agg(F.min(F.struct("started_at", "crawl_id")).alias("f"))
-    utc_day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("f.started_at")) / F.lit(86_400_000_000)).cast("int"))
-    return first.groupBy(F.trunc(utc_day, "month").alias("month")).agg(F.count("*").alias("n_new"))
+    return first.groupBy(_utc_month("f.started_at").alias("month")).agg(F.count("*").alias("n_new"))
 
 
 NEW_BREWERIES_BY_MONTH_SQL = CRAWLS_SQL + """
@@ -303,7 +308,7 @@ def monthly_gold_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     these counts are repeated for the months.
     """
     rec, seq = _seq_and_records(spark, data_dir)
-    month = F.trunc("started_at", "month")
+    month = _utc_month("started_at")
     last = seq.df.agg(F.max(month)).first()[0]
     following = F.lead(month).over(Window.partitionBy("endpoint").orderBy("seq"))
     spans = seq.df.select(

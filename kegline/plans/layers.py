@@ -9,13 +9,15 @@
   raw value; an empty-string country becomes the null partition).
 * gold: counts per (brewery_type, country), sorted by country then type.
 
-Each layer is a versioned table (``kegline.sources.versioned``): a write
-publishes a new version only after it succeeded, so a failed run leaves the
-previous layer readable and readers never see half a table.
+Each layer is replaced by Spark's own writers (``kegline.sources.files``). A write
+that fails leaves the earlier layer readable. Jobs write to the folder that the caller
+names, or to a new one.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,8 +25,8 @@ from pyspark.sql.types import StructType
 from kegline.operators import responses as R
 from kegline.operators.crawls import crawl_sequence
 from kegline.runtime import cut_lineage, join_null_safe, maybe_broadcast, restrict_to, run_dir
-from kegline.sources import tables, versioned
-from kegline.sources.files import JSON_WRITE_OPTIONS, read_json, rename_columns, write_json_lines
+from kegline.sources import rest, tables
+from kegline.sources.files import check_format, read_json, read_table, rename_columns, write_json_lines, write_table
 
 SILVER_RENAMES = {"id": "brewery_id", "name": "brewery_name"}
 GOLD_KEYS = ("brewery_type", "country")
@@ -39,43 +41,41 @@ BRONZE_FIELDS = [
 GOLD_DDL = "brewery_type STRING, country STRING, brewery_count BIGINT"
 
 
-def silver_schema(source: StructType, partition_col: str = "country") -> StructType:
-    """Schema of silver as read back: renamed columns, partition column last."""
-    fields = []
-    for f in source.fields:
-        fields.append(f.__class__(SILVER_RENAMES.get(f.name, f.name), f.dataType, True))
-    part = [f for f in fields if f.name == partition_col]
-    return StructType([f for f in fields if f.name != partition_col] + part)
+def silver_schema(renamed: StructType, partition_col: str = "country") -> StructType:
+    """Schema of silver as read back: the partition column comes last."""
+    fields = [f.__class__(f.name, f.dataType, True) for f in renamed.fields]
+    return StructType([f for f in fields if f.name != partition_col] + [f for f in fields if f.name == partition_col])
 
 
 # ---------------------------------------------------------------- silver
 
-def write_silver(records: DataFrame, root: str, *, partition_col: str = "country", fmt: str = "parquet") -> StructType:
-    """Rename and publish ``records`` as the silver table at ``root``.
+def write_silver(records: DataFrame, root: str, *, partition_col: str = "country", fmt: str = "parquet",
+                 renames: dict[str, str] | None = None) -> StructType:
+    """Replace the silver table at ``root`` with the renamed ``records``; return its schema.
 
-    The format and the rename are validated before any data is written.
+    The format and the renames are validated before any data is written. ``partition_col``
+    is a name after renaming.
     Rows are rebalanced by the partition column so each country gets few
     files; adaptive execution splits a hot country over several tasks.
     """
-    versioned.check_format(fmt)
-    if partition_col not in records.columns:
+    check_format(fmt)
+    renamed = rename_columns(records, SILVER_RENAMES if renames is None else renames)
+    if partition_col not in renamed.columns:
         raise ValueError(
             f"records have no {partition_col!r} column (an empty collection without a schema has no columns)"
         )
-    renamed = rename_columns(records, SILVER_RENAMES)
-    out = renamed.hint("rebalance", partition_col)
-    versioned.publish(out, root, partition_by=(partition_col,), fmt=fmt)
-    return silver_schema(records.schema, partition_col)
+    write_table(renamed.hint("rebalance", partition_col), root, partition_by=partition_col, fmt=fmt)
+    return silver_schema(renamed.schema, partition_col)
 
 
 def read_silver(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    return versioned.read(spark, root, schema)
+    return read_table(spark, root, schema)
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed records to the country-partitioned silver table, read back."""
+def bronze_to_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Landed records to the country-partitioned silver table at ``root``, read back."""
     rec = tables.records(spark, data_dir)
-    root = run_dir(spark, "silver")
+    root = root or run_dir(spark, "silver")
     schema = write_silver(rec, root)
     return read_silver(spark, root, schema)
 
@@ -105,26 +105,29 @@ FROM brewery_records
 
 # ---------------------------------------------------------------- gold
 
-def gold_counts(silver: DataFrame) -> DataFrame:
-    """Rows per (brewery_type, country), sorted by country then type (nulls first)."""
-    return silver.groupBy(*GOLD_KEYS).agg(F.count("*").alias("brewery_count")).orderBy(*GOLD_SORT)
+def gold_counts(silver: DataFrame, keys: tuple[str, ...] = GOLD_KEYS) -> DataFrame:
+    """Rows per combination of ``keys``, sorted by the last key first (nulls first)."""
+    return silver.groupBy(*keys).agg(F.count("*").alias("brewery_count")).orderBy(*reversed(keys))
 
 
 def write_gold(counts: DataFrame, root: str, fmt: str = "parquet") -> None:
-    """Publish gold as one sorted, unpartitioned file set."""
-    versioned.check_format(fmt)
-    versioned.publish(counts.coalesce(1), root, fmt=fmt)
+    """Replace gold with one sorted, unpartitioned file."""
+    write_table(counts.coalesce(1), root, fmt=fmt)
 
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold in its published order (a multi-file read does not keep order, so sort)."""
-    return versioned.read(spark, root, GOLD_DDL).orderBy(*GOLD_SORT)
+    return read_table(spark, root, GOLD_DDL).orderBy(*GOLD_SORT)
 
 
-def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver from the landed records, count it into gold, read gold back."""
+def silver_to_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build silver from the landed records, count it into gold, read gold back.
+
+    The layers are ``silver`` and ``gold`` under ``root``.
+    """
     rec = tables.records(spark, data_dir)
-    silver_root, gold_root = run_dir(spark, "silver"), run_dir(spark, "gold")
+    root = root or run_dir(spark, "layers")
+    silver_root, gold_root = f"{root}/silver", f"{root}/gold"
     schema = write_silver(rec, silver_root)
     # Gold needs only brewery_type; country comes from the folder names.
     write_gold(gold_counts(read_silver(spark, silver_root, schema).select(*GOLD_KEYS)), gold_root)
@@ -137,19 +140,19 @@ FROM brewery_records GROUP BY 1, 2
 """
 
 
-def refresh_gold(spark: SparkSession, gold_root: str, new_rows: DataFrame) -> None:
-    """Add the counts of newly landed rows to the published gold.
+def refresh_gold(spark: SparkSession, root: str, new_rows: DataFrame) -> None:
+    """Count newly landed crawls into the gold table at ``root``/gold.
 
-    Reads only ``new_rows`` and the previous gold (both small next to the
-    full history), sums per key, and publishes the new gold only once the
-    whole result has been written.
+    ``new_rows`` holds all rows of these crawls. Each crawl's counts are kept as its share
+    under ``root``/shares, and gold is their sum. Only the new crawls are counted, and
+    counting one again replaces its share, so a repeated refresh changes nothing.
     """
-    new = new_rows.select(
-        "brewery_type", F.when(F.col("country") == "", None).otherwise(F.col("country")).alias("country")
-    ).groupBy(*GOLD_KEYS).agg(F.count("*").alias("brewery_count"))
-    old = versioned.read(spark, gold_root, GOLD_DDL)
-    merged = old.unionByName(new).groupBy(*GOLD_KEYS).agg(F.sum("brewery_count").cast("long").alias("brewery_count"))
-    write_gold(merged.orderBy(*GOLD_SORT), gold_root)
+    shares = new_rows.groupBy("crawl_id", *GOLD_KEYS).agg(F.count("*").alias("brewery_count"))
+    write_table(shares.repartition("crawl_id"), f"{root}/shares", partition_by="crawl_id", values=[])
+    every = read_table(spark, f"{root}/shares", f"{GOLD_DDL}, crawl_id BIGINT")
+    country = F.when(F.col("country") != "", F.col("country"))  # as the silver layer keeps it
+    total = every.withColumn("country", country).groupBy(*GOLD_KEYS).agg(F.sum("brewery_count").alias("brewery_count"))
+    write_gold(total.orderBy(*GOLD_SORT), f"{root}/gold")
 
 
 def latest_crawl_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,16 +179,14 @@ def write_gold_per_crawl(records: DataFrame, root: str, crawl_ids: list | None =
     rec = rec.select("crawl_id", "id", "brewery_type", F.when(F.col("country") == "", None).otherwise(F.col("country")).alias("country"))
     per_id = rec.distinct()
     counts = per_id.groupBy("crawl_id", "brewery_type", "country").agg(F.count("*").alias("n_breweries"))
-    versioned.publish(
-        counts.repartition("crawl_id"), root, partition_by=("crawl_id",), replace_values=crawl_ids
-    )
+    write_table(counts.repartition("crawl_id"), root, partition_by="crawl_id", values=crawl_ids)
 
 
 def gold_per_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-crawl snapshot counts, written partitioned by crawl and read back."""
     root = run_dir(spark, "gold_per_crawl")
     write_gold_per_crawl(tables.records(spark, data_dir), root)
-    return versioned.read(spark, root, GOLD_PER_CRAWL_DDL).select(
+    return read_table(spark, root, GOLD_PER_CRAWL_DDL).select(
         "crawl_id", "brewery_type", "country", "n_breweries"
     )
 
@@ -222,17 +223,16 @@ def compact(spark: SparkSession, root: str, schema: StructType, partition_col: s
     Per-partition row counts (one row per partition value) decide how many
     files each partition gets; rows are spread over them by a hash of the
     whole row, so a hot partition is split into equal pieces written by
-    parallel tasks. The result is published as a new version: readers see
-    either the old or the new layout, never a mix.
+    parallel tasks. Old files go when all new ones are written.
     """
-    df = versioned.read(spark, root, schema)
+    df = read_table(spark, root, schema)
     counts = df.groupBy(partition_col).agg(F.count("*").alias("_n"))
     files = counts.select(partition_col, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(target_rows))).alias("_files"))
     n_files = files.agg(F.sum("_files")).first()[0] or 1
     j = join_null_safe(df, F.broadcast(files) if n_files <= 100_000 else files, [partition_col])
     salted = j.withColumn("_slot", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.col("_files")))
     out = salted.repartition(int(n_files), F.col(partition_col), F.col("_slot")).drop("_slot", "_files")
-    versioned.publish(out, root, partition_by=(partition_col,))
+    write_table(out, root, partition_by=partition_col)
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,23 +277,48 @@ def bronze_lines(spark: SparkSession, responses: DataFrame, crawl_runs: DataFram
     return lines, verdicts
 
 
-def write_bronze(lines: DataFrame, root: str, chain_ids: list | None = None) -> None:
-    """Publish bronze as JSON Lines partitioned by chain (``crawl_id``)."""
-    versioned.publish(
-        lines.repartition("crawl_id", "page"), root, partition_by=("crawl_id",), fmt="json",
-        replace_values=chain_ids, writer_options=JSON_WRITE_OPTIONS,
-    )
+BRONZE_DDL = "page BIGINT, pos INT, record VARIANT, crawl_id BIGINT"
+
+
+def write_bronze(lines: DataFrame, root: str, chain_ids: list | None = None, partition_col: str = "crawl_id") -> None:
+    """Replace bronze with JSON Lines, partitioned by chain.
+
+    With ``chain_ids`` only these chains are replaced and the others stay.
+    """
+    write_table(lines.hint("rebalance", partition_col), root, partition_by=partition_col, fmt="json", values=chain_ids)
 
 
 def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Bronze lines with the record's listing fields extracted (others stay in ``record``)."""
-    lines = versioned.read(spark, root, "page BIGINT, pos INT, record VARIANT, crawl_id BIGINT")
-    return lines.select(
+    return read_table(spark, root, BRONZE_DDL, "json").select(
         "crawl_id", "page", "pos",
         *[F.expr(f"try_variant_get(record, '$.{n}', '{t}')").alias(n) for n, t in BRONZE_FIELDS],
     )
 
 
+# How the type names of VARIANT values map to columns: mixed and always-null values are
+# text, fractions are doubles, and so are integers mixed with fractions.
+COLUMN_TYPES = {"OBJECT<>": "STRING", "OBJECT<": "STRUCT<", "VARIANT": "STRING", "VOID": "STRING"}
+
+
+def with_all_fields(lines: DataFrame, needed: tuple[str, ...] = ()) -> DataFrame:
+    """Replaces ``record`` by a typed column for every key that any record has.
+
+    One pass finds the keys and types, so a new key needs no change here. ``needed``
+    columns exist even if no record has them. A key never replaces one of the other columns.
+    """
+    found = lines.agg(F.schema_of_variant_agg("record")).first()[0]
+    quoted_or_type = r"`(?:[^`]|``)*`|OBJECT<>|OBJECT<|\bVARIANT\b|\bVOID\b|DECIMAL\(\d+,\s*[1-9]\d*\)"
+    ddl = re.sub(quoted_or_type, lambda m: m[0] if m[0][0] == "`" else COLUMN_TYPES.get(m[0], "DOUBLE"), found or "VOID")
+    rest = [c for c in lines.columns if c != "record"]
+    if not ddl.startswith("STRUCT<"):  # no records, or none with a key
+        return lines.select(*rest, *[F.lit(None).cast("string").alias(c) for c in needed])
+    typed = lines.select(*rest, F.variant_get("record", "$", ddl).alias("_record"))
+    keys = [f.name for f in typed.schema["_record"].dataType.fields if f.name.lower() not in {c.lower() for c in rest}]
+    missing = [c for c in needed if c.lower() not in {k.lower() for k in keys}]
+    return typed.select(*rest, *[F.col("_record")[k].alias(k) for k in keys], *[F.lit(None).cast("string").alias(c) for c in missing])
+
+
 def write_ingest_report(verdicts: DataFrame, path: str) -> None:
     """Per chain: accepted record count, or the first bad page and its status when rejected."""
     verdicts.select(
@@ -335,21 +360,56 @@ def resume_stopped_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bronze(spark, root).select("crawl_id", "page", "pos", "id", "name", "brewery_type", "country")
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild bronze, silver and gold from the logged responses; return gold.
 
-    Each layer is read back from storage by the next step and is published
-    only after its own write succeeded.
+    Each layer is read back from storage by the next step and is replaced
+    only after the previous one succeeded. Silver has every key of the records.
     """
+    root = root or run_dir(spark, "layers")
     lines, _ = bronze_lines(spark, tables.responses(spark, data_dir), tables.crawl_runs(spark, data_dir))
-    bronze_root, silver_root, gold_root = (run_dir(spark, n) for n in ("bronze", "silver", "gold"))
     # The bronze record count is observed while bronze is written (no extra pass).
     seen = Observation("bronze")
-    write_bronze(lines.observe(seen, F.count(F.lit(1)).alias("records")), bronze_root)
-    spark.createDataFrame([(seen.get["records"],)], "bronze_records BIGINT").coalesce(1).write.parquet(
-        f"{bronze_root}/_report"
+    write_bronze(lines.observe(seen, F.count(F.lit(1)).alias("records")), f"{root}/bronze")
+    spark.createDataFrame([(seen.get["records"],)], "bronze_records BIGINT").coalesce(1).write.mode("overwrite").parquet(
+        f"{root}/report"
     )
-    bronze = read_bronze(spark, bronze_root)
-    schema = write_silver(bronze, silver_root)
-    write_gold(gold_counts(read_silver(spark, silver_root, schema).select(*GOLD_KEYS)), gold_root)
-    return read_gold(spark, gold_root)
+    return _silver_and_gold(spark, root, read_table(spark, f"{root}/bronze", BRONZE_DDL, "json"), SILVER_RENAMES, "country", GOLD_KEYS)
+
+
+def _silver_and_gold(spark: SparkSession, root: str, bronze: DataFrame, renames: dict[str, str], partition_col: str,
+                     keys: tuple[str, ...]) -> DataFrame:
+    """Replaces silver and gold under ``root`` from bronze lines; returns gold in order."""
+    sources = {new: old for old, new in renames.items()}
+    needed = tuple(dict.fromkeys(sources.get(c, c) for c in (*keys, partition_col)))
+    schema = write_silver(with_all_fields(bronze, needed), f"{root}/silver", partition_col=partition_col, renames=renames)
+    counts = gold_counts(read_silver(spark, f"{root}/silver", schema).select(*keys), keys)
+    write_gold(counts, f"{root}/gold")
+    return read_table(spark, f"{root}/gold", counts.schema).orderBy(*reversed(keys))
+
+
+# ---------------------------------------------------------------- from a live API
+
+def api_to_gold(spark: SparkSession, source: rest.RestSource, endpoints: DataFrame, root: str, *, staging_dir: str | None = None,
+                renames: dict[str, str] | None = None, partition_col: str = "country", keys: tuple[str, ...] = GOLD_KEYS) -> DataFrame:
+    """Read all ``endpoints`` of a live API to their ends and replace the three layers under ``root``.
+
+    All pages are received and checked before any layer is touched. A page that stays in
+    error raises ``PagingError`` and leaves the earlier layers as they are. A second call
+    with the same ``staging_dir`` then asks only for the missing pages; a new read needs a
+    new one, which is the default.
+
+    bronze has every field of the records as JSON Lines, nulls kept, partitioned by
+    endpoint. silver has a typed column for each field, renamed, partitioned by
+    ``partition_col``. gold counts records per combination of ``keys``. The number of
+    records is written to ``root``/report. Returns gold, sorted by the last key first.
+    """
+    pages = rest.read_collections(spark, source, endpoints, staging_dir or run_dir(spark, "pages"))
+    rest.require_records(pages)
+    lines = R.elements(pages.select("endpoint", "page", "body")).select(
+        "endpoint", "page", F.col("pos").cast("int").alias("pos"), F.col("el").alias("record"))
+    write_bronze(lines, f"{root}/bronze", partition_col="endpoint")
+    bronze = read_table(spark, f"{root}/bronze", "page BIGINT, pos INT, record VARIANT, endpoint STRING", "json").select("record")
+    gold = _silver_and_gold(spark, root, bronze, SILVER_RENAMES if renames is None else renames, partition_col, keys)
+    write_table(gold.agg(F.coalesce(F.sum("brewery_count"), F.lit(0)).alias("records")), f"{root}/report")
+    return gold

@@ -1,189 +1,111 @@
 """Tables maintained crawl by crawl: a current brewery table and its history.
 
-Both are updated one merge round at a time; round ``r`` merges the ``r``-th
-crawl of every endpoint at once (one Spark job per round, never per
-brewery). Versions - one row per (crawl, id) - are computed once for all
-crawls with a single shuffle and written to the shared folder, and each
-round reads its crawl's slice.
-
-* Current table (``merge_crawl``): an append-only change log. A merge writes
-  only inserts, updates and deletes; unchanged breweries are not rewritten
-  and merging the same crawl again writes nothing. The table is the newest
-  change per brewery that is not a delete.
-* History (``extend_history``): closed validity rows are appended and never
-  touched again; only the open rows (one per listed brewery) are republished.
+Both are kept as logs of changes, one partition per crawl. Merging a crawl compares its
+listing with that of the crawl before it at the same endpoint, and writes only what changed:
+
+* ``upsert``: the brewery is new or came back, or one of the tracked fields differs;
+* ``delete``: it is no longer listed.
+
+The newest change of a brewery tells its current row, and the change after an upsert tells
+when that row ended. So rows that did not change, and closed history rows, are never written
+again. All crawls that were not merged yet are compared in one pass. A merge that was stopped
+replaces its own partitions when it is run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kegline.operators.crawls import crawl_sequence, versions
-from kegline.runtime import cut_lineage, maybe_broadcast, run_dir
-from kegline.sources import tables, versioned
+from kegline.operators import history as H
+from kegline.operators.crawls import crawl_sequence
+from kegline.runtime import count_if_small, cut_lineage, maybe_broadcast, restrict_to, run_dir
+from kegline.sources import tables
+from kegline.sources.files import read_table_or_empty, write_table
 
 # Fields whose change counts as an update of the current table.
 MERGE_FIELDS = ["name", "brewery_type", "address_1", "city", "country", "phone", "website_url"]
 # Fields tracked by the validity-dated history.
 HISTORY_FIELDS = ["name", "brewery_type", "country", "phone", "website_url", "address_1"]
 
-CHANGE_DDL = (
-    "id STRING, endpoint STRING, op STRING, round INT, crawl_id BIGINT, updated_crawl_id BIGINT, "
-    + ", ".join(f"{f} STRING" for f in MERGE_FIELDS)
-)
-OPEN_DDL = "id STRING, endpoint STRING, valid_from TIMESTAMP, " + ", ".join(f"{f} STRING" for f in HISTORY_FIELDS)
-CLOSED_DDL = OPEN_DDL + ", valid_to TIMESTAMP, round INT"
+MERGED_DDL = "crawl_id BIGINT, prev_crawl_id BIGINT"
 
 
-def crawl_versions(spark: SparkSession, records: DataFrame, crawl_runs: DataFrame, root: str) -> DataFrame:
-    """All versions with endpoint, round and crawl start, materialised under ``root``."""
-    seq = crawl_sequence(records, crawl_runs)
-    v = versions(records).join(
-        seq.broadcastable().select("crawl_id", "endpoint", F.col("seq").alias("round"), "started_at"), "crawl_id"
-    )
-    path = f"{root}/versions"
-    v.write.mode("errorifexists").partitionBy("round").parquet(path)
-    return spark.read.parquet(path)
+def _changes_ddl(fields: list[str]) -> str:
+    return "id STRING, endpoint STRING, op STRING, started_at TIMESTAMP, " + ", ".join(f"{f} STRING" for f in fields) + ", crawl_id BIGINT"
 
 
-def _differs(fields: list[str], left: str, right: str):
-    cond = F.lit(False)
-    for f in fields:
-        cond = cond | ~F.col(f"{left}.{f}").eqNullSafe(F.col(f"{right}.{f}"))
-    return cond
+def _changes(listed: DataFrame, crawls: DataFrame, fields: list[str]) -> DataFrame:
+    """What each crawl changed against the one before it at its endpoint.
 
-
-# ---------------------------------------------------------------- current table
-
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A Parquet folder read with ``ddl``; empty when nothing was written yet."""
-    try:
-        df = spark.read.schema(ddl).parquet(path)
-        df.limit(1).count()
-        return df
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], ddl)
-        raise
-
-
-def current_table(spark: SparkSession, root: str) -> DataFrame:
-    """Newest change per brewery id, deletes removed."""
-    log = _read_or_empty(spark, f"{root}/changes", CHANGE_DDL)
-    latest = log.groupBy("id").agg(F.max_by(F.struct(*log.columns), F.col("round")).alias("c")).select("c.*")
-    return latest.where(F.col("op") == "upsert")
+    ``listed`` has the versions of the crawls and of those before them.
+    """
+    v = H.with_neighbours(listed, fields)
+    changed = F.lit(False)
+    for f in fields:
+        changed = changed | H.differs(f)
+    upserts = v.where(F.col("_prev_seq").isNull() | ~H.listed_in_previous() | changed).select(
+        "id", "endpoint", F.lit("upsert").alias("op"), "started_at", *fields, "crawl_id")
+    ends = crawls.select(F.col("crawl_id").alias("next_crawl_id"), F.col("started_at").alias("_ended"))
+    deletes = v.where(H.removed_next()).join(ends, "next_crawl_id").select(
+        "id", "endpoint", F.lit("delete").alias("op"), F.col("_ended").alias("started_at"), *fields, F.col("next_crawl_id").alias("crawl_id"))
+    return upserts.unionByName(deletes)
 
 
-def merge_crawl(spark: SparkSession, root: str, crawl: DataFrame, round_no: int,
-                current: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge one round of crawl versions (all endpoints) into the current table.
+def merge_crawls(spark: SparkSession, root: str, records: DataFrame, crawl_runs: DataFrame, fields: list[str]) -> int:
+    """Merge all landed crawls into the change log at ``root`` that are not in it yet; return their number.
 
-    ``current`` is the table as it stood after the previous round, when the
-    caller still holds it; otherwise it is rebuilt from the change log.
-    Returns the change rows written by this round (none when nothing
-    changed) and the current table after it, materialised in the shared
-    folder so the next round neither re-reads the whole log nor recomputes
-    this one.
+    A crawl is merged again if another one has landed between it and the crawl it was
+    compared with. Merging the same crawls again changes nothing.
     """
-    before = current if current is not None else current_table(spark, root)
-    endpoints = crawl.select("endpoint").distinct()
-    cur = before.join(maybe_broadcast(endpoints, True), "endpoint", "left_semi")
-    new = crawl.select("id", "endpoint", "crawl_id", *MERGE_FIELDS)
-    j = new.alias("n").join(cur.alias("c"), ["id", "endpoint"], "full_outer")
-    ins_or_upd = F.col("c.op").isNull() | _differs(MERGE_FIELDS, "n", "c")
-    upserts = j.where(F.col("n.crawl_id").isNotNull() & ins_or_upd).select(
-        "id", "endpoint", F.lit("upsert").alias("op"), F.lit(round_no).alias("round"),
-        F.col("n.crawl_id").alias("crawl_id"), F.col("n.crawl_id").alias("updated_crawl_id"),
-        *[F.col(f"n.{f}").alias(f) for f in MERGE_FIELDS],
-    )
-    deletes = j.where(F.col("n.crawl_id").isNull()).select(
-        "id", "endpoint", F.lit("delete").alias("op"), F.lit(round_no).alias("round"),
-        F.col("c.crawl_id").alias("crawl_id"), F.col("c.updated_crawl_id").alias("updated_crawl_id"),
-        *[F.col(f"c.{f}").alias(f) for f in MERGE_FIELDS],
-    )
-    changes = upserts.unionByName(deletes).drop("round")
-    # Appending keeps a repeated merge of the same crawl harmless: it finds
-    # nothing to change and adds no rows.
-    path = f"{root}/changes/round={round_no}"
-    changes.write.mode("append").parquet(path)
-    written = spark.read.schema(CHANGE_DDL.replace(", round INT", "")).parquet(path).withColumn("round", F.lit(round_no))
-    after = cut_lineage(
-        before.join(written.select("id"), "id", "left_anti").unionByName(
-            written.where(F.col("op") == "upsert").select(*before.columns)
-        )
-    )
-    return written, after
-
-
-def silver_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every crawl in order into a current brewery table and return it."""
-    root = run_dir(spark, "current_breweries")
-    v = crawl_versions(spark, tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir), root)
-    rounds = [r[0] for r in v.select("round").distinct().orderBy("round").collect()]
-    current = None
-    for r in rounds:
-        _, current = merge_crawl(spark, root, v.where(F.col("round") == r), r, current)
-    cur = current_table(spark, root)
-    return cur.select(
+    seq = crawl_sequence(records, crawl_runs)
+    done = read_table_or_empty(spark, f"{root}/merged", MERGED_DDL).alias("d")
+    known = (F.col("d.crawl_id") == F.col("c.crawl_id")) & F.col("d.prev_crawl_id").eqNullSafe(F.col("c.prev_crawl_id"))
+    new = cut_lineage(seq.df.alias("c").join(done, known, "left_anti"))
+    n = new.count()
+    if not n:
+        return 0
+    compared = new.select("crawl_id").union(new.select("prev_crawl_id").where("prev_crawl_id IS NOT NULL")).distinct()
+    listed = H.listed_versions(restrict_to(records, "crawl_id", compared, seq.small), seq, fields)
+    small = count_if_small(new) is not None
+    log = _changes(listed, maybe_broadcast(new.select("crawl_id", "started_at"), small), fields).join(
+        maybe_broadcast(new.select("crawl_id"), small), "crawl_id", "left_semi")
+    crawls = [r[0] for r in new.select("crawl_id").collect()] if small else None
+    write_table(log.hint("rebalance", "crawl_id"), f"{root}/changes", partition_by="crawl_id", values=crawls or [])
+    new.select("crawl_id", "prev_crawl_id").coalesce(1).write.mode("append").parquet(f"{root}/merged")
+    return n
+
+
+def current_table(spark: SparkSession, root: str, fields: list[str] = MERGE_FIELDS) -> DataFrame:
+    """The newest change of every brewery that is not a delete."""
+    log = read_table_or_empty(spark, f"{root}/changes", _changes_ddl(fields))
+    newest = F.max_by(F.struct(*log.columns), F.struct("started_at", "crawl_id")).alias("c")
+    return log.groupBy("endpoint", "id").agg(newest).select("c.*").where("op = 'upsert'")
+
+
+def silver_upsert_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every crawl in order into the current brewery table at ``root`` and return it."""
+    root = root or run_dir(spark, "current_breweries")
+    merge_crawls(spark, root, tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir), MERGE_FIELDS)
+    return current_table(spark, root).select(
         F.col("id").alias("brewery_id"), F.col("name").alias("brewery_name"), "brewery_type", "address_1", "city",
-        "country", "phone", "website_url", "updated_crawl_id",
+        "country", "phone", "website_url", F.col("crawl_id").alias("updated_crawl_id"),
     )
 
 
-# ---------------------------------------------------------------- history
+def history(spark: SparkSession, root: str, fields: list[str] = HISTORY_FIELDS) -> DataFrame:
+    """Every row a brewery ever had, from the crawl that brought it to the one that ended it."""
+    log = read_table_or_empty(spark, f"{root}/changes", _changes_ddl(fields))
+    ended = F.lead("started_at").over(Window.partitionBy("endpoint", "id").orderBy("started_at", "crawl_id"))
+    rows = log.withColumn("valid_to", ended).where("op = 'upsert'")
+    return rows.select("id", F.col("started_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"), *fields)
 
-def history(spark: SparkSession, root: str) -> DataFrame:
-    """Closed rows plus open rows, with ``valid_to`` and ``is_current``."""
-    closed = _read_or_empty(spark, f"{root}/closed", CLOSED_DDL)
-    opened = versioned.read_or_empty(spark, f"{root}/open", OPEN_DDL)
-    rows = closed.drop("round").unionByName(opened.withColumn("valid_to", F.lit(None).cast("timestamp")))
-    return rows.withColumn("is_current", F.col("valid_to").isNull())
 
-
-def extend_history(spark: SparkSession, root: str, crawl: DataFrame, round_no: int) -> None:
-    """Close rows that a round's crawls end and open rows they start.
-
-    ``crawl`` holds one round's versions (id, endpoint, started_at and the
-    tracked fields). Closed rows are appended under ``closed/round=N``; the
-    open rows are republished as a new version of ``open``.
-    """
-    opened = versioned.read_or_empty(spark, f"{root}/open", OPEN_DDL)
-    starts = crawl.select("endpoint", F.col("started_at").alias("_s")).distinct()
-    touched = opened.join(maybe_broadcast(starts, True), "endpoint")
-    untouched = opened.join(maybe_broadcast(starts.select("endpoint"), True), "endpoint", "left_anti")
-    new = crawl.select("id", "endpoint", F.col("started_at").alias("valid_from"), *HISTORY_FIELDS)
-    # Materialised once: the closed rows and the new open rows both read it.
-    j = cut_lineage(touched.alias("o").join(new.alias("n"), ["id", "endpoint"], "full_outer").select(
-        "id", "endpoint",
-        F.struct(F.col("o.valid_from").alias("valid_from"), F.col("o._s").alias("_s"),
-                 *[F.col(f"o.{f}").alias(f) for f in HISTORY_FIELDS]).alias("o"),
-        F.struct(F.col("n.valid_from").alias("valid_from"), *[F.col(f"n.{f}").alias(f) for f in HISTORY_FIELDS]).alias("n"),
-    ))
-    same = F.col("o.valid_from").isNotNull() & F.col("n.valid_from").isNotNull() & ~_differs(HISTORY_FIELDS, "o", "n")
-    ends = F.col("o.valid_from").isNotNull() & ~same
-    closed = j.where(ends).select(
-        "id", "endpoint", F.col("o.valid_from").alias("valid_from"), *[F.col(f"o.{f}").alias(f) for f in HISTORY_FIELDS],
-        F.col("o._s").alias("valid_to"), F.lit(round_no).alias("round"),
-    )
-    keep = j.where(same).select("id", "endpoint", F.col("o.valid_from").alias("valid_from"),
-                                *[F.col(f"o.{f}").alias(f) for f in HISTORY_FIELDS])
-    start = j.where(F.col("n.valid_from").isNotNull() & ~same).select(
-        "id", "endpoint", F.col("n.valid_from").alias("valid_from"), *[F.col(f"n.{f}").alias(f) for f in HISTORY_FIELDS]
-    )
-    closed.drop("round").write.mode("append").parquet(f"{root}/closed/round={round_no}")
-    versioned.publish(untouched.unionByName(keep).unionByName(start), f"{root}/open")
-
-
-def brewery_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity-dated history of each brewery's tracked attributes, built crawl by crawl."""
-    root = run_dir(spark, "brewery_history")
-    v = crawl_versions(spark, tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir), root)
-    rounds = [r[0] for r in v.select("round").distinct().orderBy("round").collect()]
-    for r in rounds:
-        extend_history(spark, root, v.where(F.col("round") == r), r)
-    h = history(spark, root)
-    return h.select("id", "valid_from", "valid_to", "is_current", *HISTORY_FIELDS)
+def brewery_history_scd2(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Validity-dated history of each brewery's tracked attributes, extended by the crawls not merged yet."""
+    root = root or run_dir(spark, "brewery_history")
+    merge_crawls(spark, root, tables.records(spark, data_dir), tables.crawl_runs(spark, data_dir), HISTORY_FIELDS)
+    return history(spark, root)
 
 
 VERSIONS_SQL = """

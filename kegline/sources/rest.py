@@ -4,8 +4,9 @@
 responses: each task GETs its pages with retries and backoff, so the number
 of partitions bounds the requests in flight. ``read_paginated`` reads a
 collection of unknown length in waves of page numbers; every wave is written
-to staging storage before it is judged, so later steps never call the API
-again and a retried task re-fetches only its own pages.
+to staging storage before it is judged. So later steps never call the API
+again, a retried task re-fetches only its own pages, and a read that failed
+goes on from the pages it has.
 
 The HTTP call is a *transport*: a function
 ``(url, params, headers, timeout) -> (status_code, body, content_type, error)``.
@@ -27,6 +28,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kegline.sources.files import read_table_or_empty
+
 # Ship this module's code with each task, so Python workers need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -138,68 +141,57 @@ class PagingError(RuntimeError):
 
 def read_paginated(spark: SparkSession, source: RestSource, staging_dir: str, endpoint: str = "",
                    first_wave: int | None = None) -> DataFrame:
-    """Responses of every page from ``start_page`` up to the first empty page.
+    """``read_collections`` for one endpoint, from ``source.start_page`` on."""
+    only = spark.createDataFrame([(endpoint, source.start_page)], "endpoint STRING, start_page BIGINT")
+    return read_collections(spark, source, only, staging_dir, first_wave)
+
+
+def read_collections(spark: SparkSession, source: RestSource, endpoints: DataFrame, staging_dir: str,
+                     first_wave: int | None = None) -> DataFrame:
+    """Responses of all pages of the ``endpoints``, each up to its first empty page.
 
-    Waves of page numbers (doubling in size) are fetched in parallel and
-    staged under ``staging_dir``. After each wave only two numbers reach the
-    driver: the wave's first empty page and first failed page. A failure
-    before the end, or reaching ``max_pages`` without an end, raises
-    ``PagingError``. Pages fetched past the end are dropped.
+    Raises ``PagingError`` with the endpoint and page if any page stays in error. All other
+    endpoints are read to their ends first. Pages received so far stay in ``staging_dir``,
+    and a further call with that folder does not ask for them again.
     """
-    from kegline.operators.responses import empty_body
+    responses, outcome = read_paginated_many(spark, source, endpoints, staging_dir, first_wave)
+    failed = outcome.where(F.col("end_page").isNull()).orderBy("endpoint").limit(10).collect()
+    if failed:
+        raise PagingError("; ".join(
+            f"page {r['failed_page']} of {r['endpoint'] or source.base_url} failed: status {r['status']} {r['error'] or ''}".strip() for r in failed))
+    return responses
 
-    size = first_wave or source.concurrency
-    lo = source.start_page
-    wave = 0
-    while True:
-        hi = lo + size
-        if source.max_pages is not None:
-            hi = min(hi, source.start_page + source.max_pages)
-        if hi <= lo:
-            raise PagingError(f"no empty page within max_pages={source.max_pages}")
-        pages = spark.range(lo, hi, 1, max(1, min(source.concurrency, hi - lo))).select(
-            F.lit(endpoint).alias("endpoint"), F.col("id").alias("page")
-        )
-        fetch_pages(pages, source).write.mode("errorifexists").parquet(f"{staging_dir}/wave={wave}")
-        staged = spark.read.parquet(f"{staging_dir}/wave={wave}")
-        err = F.col("status_code").isNull() | F.col("status_code").between(400, 599)
-        row = staged.agg(
-            F.min(F.when(~err & empty_body(F.col("body")), F.col("page"))).alias("end"),
-            F.min(F.when(err, F.struct("page", "status_code", "error"))).alias("bad"),
-        ).first()
-        end, bad = row["end"], row["bad"]
-        if bad is not None and (end is None or bad["page"] < end):
-            raise PagingError(f"page {bad['page']} failed: status {bad['status_code']} {bad['error'] or ''}".strip())
-        if end is not None:
-            every = spark.read.parquet(staging_dir)
-            return every.where(F.col("page") < end).drop("wave")
-        lo, size, wave = hi, size * 2, wave + 1
+
+def _received(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """All staged responses, with the number of the run that received them."""
+    ddl = f"{RESPONSE_SCHEMA}, is_error BOOLEAN, is_empty BOOLEAN, run INT, wave INT"
+    return read_table_or_empty(spark, staging_dir, ddl)
 
 
 def read_paginated_many(spark: SparkSession, source: RestSource, endpoints: DataFrame, staging_dir: str,
                         first_wave: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Page through many collections at once, each to its first empty page.
 
-    ``endpoints`` has columns ``endpoint`` and ``start_page``. Every wave
-    fetches the next block of pages of all endpoints that are still open, in
-    parallel, and stages it. The per-endpoint outcome of a wave (first empty
-    page, first failed page) is one row per open endpoint. An endpoint ends at
-    its first empty page and fails at an error page before that. Reaching
-    ``max_pages`` without an end raises ``PagingError``.
+    ``endpoints`` has columns ``endpoint`` and, if not all start at ``source.start_page``,
+    ``start_page``. Every wave fetches the next block of pages of all endpoints that are
+    still open, in parallel, and stages it. Pages that an earlier run received into the same
+    folder are not requested again, but those in error are. The outcome of a wave (first
+    empty page, first failed page) is one row per open endpoint. An endpoint ends at its
+    first empty page and fails at an error page before that. Reaching ``max_pages`` without
+    an end raises ``PagingError``.
 
-    Returns (responses of the pages before each finished endpoint's end,
+    Returns (responses of the pages before each finished endpoint's end, with ``run``,
     outcome per endpoint with ``end_page``, ``failed_page``, ``status``).
     """
     from kegline.operators.responses import empty_body
 
     size = first_wave or source.concurrency
-    state = {r["endpoint"]: {"next": r["start_page"], "start": r["start_page"], "end": None, "bad": None}
-             for r in endpoints.select("endpoint", "start_page").collect()}
+    start = F.col("start_page") if "start_page" in endpoints.columns else F.lit(source.start_page)
+    state = {r["endpoint"]: {"next": r["s"], "start": r["s"], "end": None, "bad": None}
+             for r in endpoints.select("endpoint", start.alias("s")).distinct().collect()}
+    run = (_received(spark, staging_dir).agg(F.max("run")).first()[0] or 0) + 1
     wave = 0
-    while True:
-        open_eps = [e for e, st in state.items() if st["end"] is None and st["bad"] is None]
-        if not open_eps:
-            break
+    while open_eps := [e for e, st in state.items() if st["end"] is None and st["bad"] is None]:
         ranges = []
         for e in open_eps:
             st = state[e]
@@ -210,17 +202,21 @@ def read_paginated_many(spark: SparkSession, source: RestSource, endpoints: Data
                 raise PagingError(f"{e}: no empty page within max_pages={source.max_pages}")
             ranges.append((e, st["next"], hi))
             st["next"] = hi
-        if not ranges:
-            break
         block = spark.createDataFrame(ranges, "endpoint STRING, lo BIGINT, hi BIGINT").select(
             "endpoint", F.explode(F.sequence(F.col("lo"), F.col("hi") - 1)).alias("page")
         )
-        fetch_pages(block, source).write.mode("errorifexists").parquet(f"{staging_dir}/wave={wave}")
-        staged = spark.read.parquet(f"{staging_dir}/wave={wave}")
+        wanted = block
+        if run > 1:
+            have = _received(spark, staging_dir).where("run < {} and not is_error".format(run)).select("endpoint", "page")
+            wanted = block.join(have, ["endpoint", "page"], "left_anti")
         err = F.col("status_code").isNull() | F.col("status_code").between(400, 599)
-        outcome = staged.groupBy("endpoint").agg(
-            F.min(F.when(~err & empty_body(F.col("body")), F.col("page"))).alias("end"),
-            F.min(F.when(err, F.struct("page", "status_code", "error"))).alias("bad"),
+        fetched = fetch_pages(wanted, source).withColumn("is_error", err).withColumn("is_empty", ~err & empty_body(F.col("body")))
+        fetched.write.mode("errorifexists").parquet(f"{staging_dir}/run={run}/wave={wave}")
+        staged = _received(spark, staging_dir).where((F.col("run") == run) | ~F.col("is_error")).select(
+            "endpoint", "page", "status_code", "error", "is_error", "is_empty")
+        outcome = staged.join(block, ["endpoint", "page"], "left_semi").groupBy("endpoint").agg(
+            F.min(F.when(F.col("is_empty"), F.col("page"))).alias("end"),
+            F.min(F.when(F.col("is_error"), F.struct("page", "status_code", "error"))).alias("bad"),
         ).collect()
         for r in outcome:
             st = state[r["endpoint"]]
@@ -231,16 +227,21 @@ def read_paginated_many(spark: SparkSession, source: RestSource, endpoints: Data
                 st["end"] = end
         size, wave = size * 2, wave + 1
     result = spark.createDataFrame(
-        [(e, st["end"], None if st["bad"] is None else st["bad"][0], None if st["bad"] is None else st["bad"][1],
-          None if st["bad"] is None else st["bad"][2]) for e, st in state.items()],
+        [(e, st["end"], *(st["bad"] or (None, None, None))) for e, st in state.items()],
         "endpoint STRING, end_page BIGINT, failed_page BIGINT, status INT, error STRING",
     )
-    if wave == 0:
-        return spark.createDataFrame([], RESPONSE_SCHEMA), result
     done = result.where(F.col("end_page").isNotNull()).select("endpoint", "end_page")
-    every = spark.read.schema(RESPONSE_SCHEMA).parquet(staging_dir)
-    kept = every.join(F.broadcast(done), "endpoint").where(F.col("page") < F.col("end_page")).drop("end_page")
-    return kept, result
+    kept = _received(spark, staging_dir).where(~F.col("is_error")).join(F.broadcast(done), "endpoint").where(F.col("page") < F.col("end_page"))
+    return kept.drop("end_page", "is_error", "is_empty", "wave"), result
+
+
+def require_records(responses: DataFrame) -> None:
+    """Raises ``PagingError`` unless every page is an array of objects."""
+    from kegline.operators.responses import with_profile
+
+    bad = with_profile(responses).where(~F.coalesce("all_objects", F.lit(False))).select("endpoint", "page").limit(1).collect()
+    if bad:
+        raise PagingError(f"page {bad[0]['page']} of {bad[0]['endpoint']} is not an array of records")
 
 
 def records_of(responses: DataFrame) -> DataFrame:
@@ -249,10 +250,17 @@ def records_of(responses: DataFrame) -> DataFrame:
     Pages must be arrays of objects; anything else raises before records are
     returned, since a page that is not a list of records cannot be landed.
     """
-    from kegline.operators.responses import elements, with_profile
+    return _elements(responses).select("endpoint", "page", "pos", F.to_json("el").alias("record"))
 
-    bad = with_profile(responses).where(~F.coalesce("all_objects", F.lit(False))).select("page").limit(1).collect()
-    if bad:
-        raise PagingError(f"page {bad[0]['page']} is not an array of records")
-    el = elements(responses.select("endpoint", "page", "body"))
-    return el.select("endpoint", "page", F.col("pos").cast("int").alias("pos"), F.to_json("el").alias("record"))
+
+def typed_records(responses: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """As ``records_of``, but with a column for each of the ``fields`` (name to type) and the ``run`` that received the page."""
+    columns = [F.try_variant_get("el", f"$.{name}", kind).alias(name) for name, kind in fields.items()]
+    return _elements(responses).select("endpoint", "page", "pos", *columns, "run")
+
+
+def _elements(responses: DataFrame) -> DataFrame:
+    from kegline.operators.responses import elements
+
+    require_records(responses)
+    return elements(responses).withColumn("pos", F.col("pos").cast("int"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kegline.functions import body as B
-from kegline.sources import tables, versioned
+from kegline.sources import tables
+from kegline.sources.files import read_table, write_table
 
 RESPONSE_DDL = tables.RESPONSE_DDL
 RECORD_DDL = tables.RECORD_DDL
@@ -42,6 +43,11 @@ def _run(writer, checkpoint: str, until_done: bool) -> StreamingQuery:
     return q
 
 
+def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
+    """Write a micro-batch as its own partition, which a replay of the batch replaces."""
+    write_table(batch.withColumn("batch_id", F.lit(batch_id)), sink, partition_by="batch_id", values=[])
+
+
 # ---------------------------------------------------------------- dedup
 
 def dedup_responses(stream: DataFrame, sink: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
@@ -112,8 +118,7 @@ def crawl_progress(stream: DataFrame, sink: str, checkpoint: str, until_done: bo
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.publish(batch.withColumn("batch_id", F.lit(batch_id)), sink,
-                          partition_by=("batch_id",), replace_values=[batch_id])
+        write_batch(batch, sink, batch_id)
 
     return _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, until_done)
 
@@ -122,7 +127,7 @@ PROGRESS_DDL = "crawl_id BIGINT, n_attempts BIGINT, n_pages BIGINT, n_errors BIG
 
 
 def read_crawl_progress(spark: SparkSession, sink: str) -> DataFrame:
-    rows = versioned.read(spark, sink, PROGRESS_DDL)
+    rows = read_table(spark, sink, PROGRESS_DDL)
     latest = rows.groupBy("crawl_id").agg(F.max_by(F.struct(*rows.columns), F.col("batch_id")).alias("r"))
     return latest.select("r.crawl_id", "r.n_attempts", "r.n_pages", "r.n_errors", "r.last_fetched_at")
 
@@ -146,8 +151,7 @@ def silver_upsert(stream: DataFrame, crawl_runs: DataFrame, sink: str, checkpoin
     agg = j.groupBy("id").agg(F.max_by(F.struct(*fields, rank.alias("rank")), rank).alias("v"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.publish(batch.select("id", "v.*").withColumn("batch_id", F.lit(batch_id)), sink,
-                          partition_by=("batch_id",), replace_values=[batch_id])
+        write_batch(batch.select("id", "v.*"), sink, batch_id)
 
     return _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint, until_done)
 
@@ -156,7 +160,7 @@ def read_silver_upsert(spark: SparkSession, sink: str) -> DataFrame:
     ddl = ("id STRING, name STRING, brewery_type STRING, city STRING, country STRING, phone STRING, "
            "website_url STRING, crawl_id BIGINT, rank STRUCT<started_at: TIMESTAMP, crawl_id: BIGINT, np: BIGINT, npos: INT>, "
            "batch_id BIGINT")
-    rows = versioned.read(spark, sink, ddl)
+    rows = read_table(spark, sink, ddl)
     best = rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), F.struct("rank", "batch_id")).alias("r"))
     return best.select(
         F.col("r.id").alias("brewery_id"), F.col("r.name").alias("brewery_name"), "r.brewery_type", "r.city",
@@ -168,14 +172,15 @@ def read_silver_upsert(spark: SparkSession, sink: str) -> DataFrame:
 
 def ingest_stream(stream: DataFrame, crawl_runs: DataFrame, root: str, checkpoint: str,
                   until_done: bool = True) -> StreamingQuery:
-    """Emit bronze rows for each crawl chain once it is complete.
+    """Keep the bronze rows of every complete crawl chain at ``root``/bronze.
 
     Every micro-batch appends its responses to ``root/seen`` (partitioned by
     crawl), then re-judges only the chains the batch touched, from everything
-    seen for them so far, and publishes the rows of newly complete chains to
-    ``root/bronze``, one partition per chain. Publishing a chain replaces that
-    chain's partition, so a batch replayed after a failure cannot duplicate
-    rows; chains already published are skipped.
+    seen for them so far, and writes the rows of complete chains, one partition
+    per chain. A late response may change a chain that was written before: a
+    higher attempt then counts, and a chain that it breaks is taken back. Writing
+    a chain replaces its partition, so neither that nor a batch replayed after a
+    failure can repeat rows.
     """
     from kegline.operators import responses as R
     from kegline.plans.layers import bronze_lines, write_bronze
@@ -191,20 +196,10 @@ def ingest_stream(stream: DataFrame, crawl_runs: DataFrame, root: str, checkpoin
         real = batch.where(F.col("response_id").isNotNull())
         real.write.mode("append").partitionBy("crawl_id").parquet(f"{root}/seen")
         touched = real.select("crawl_id").distinct().join(members, "crawl_id").select("chain_id").distinct()
-        chain_ids = [r[0] for r in touched.collect()]
-        if not chain_ids:
-            return
-        if versioned.exists(spark, f"{root}/bronze"):
-            done = versioned.read(spark, f"{root}/bronze", "page BIGINT, pos INT, record VARIANT, crawl_id BIGINT")
-            published = {r[0] for r in done.select("crawl_id").distinct().collect()}
-            chain_ids = [c for c in chain_ids if c not in published]
-        if not chain_ids:
-            return
-        crawl_ids = [r[0] for r in chains.members.where(F.col("chain_id").isin(chain_ids)).select("crawl_id").collect()]
-        seen = spark.read.schema(RESPONSE_DDL).parquet(f"{root}/seen").where(F.col("crawl_id").isin(crawl_ids))
-        lines, verdicts = bronze_lines(spark, seen, crawl_runs, chains)
-        complete = [r[0] for r in verdicts.where("is_complete").select("chain_id").collect()]
-        if complete:
-            write_bronze(lines.where(F.col("crawl_id").isin(complete)), f"{root}/bronze", chain_ids=complete)
+        crawls = [(r["chain_id"], r["crawl_id"]) for r in members.join(touched, "chain_id", "left_semi").collect()]
+        if crawls:
+            seen = read_table(spark, f"{root}/seen", RESPONSE_DDL).where(F.col("crawl_id").isin([c for _, c in crawls]))
+            lines, _ = bronze_lines(spark, seen, crawl_runs, chains)
+            write_bronze(lines, f"{root}/bronze", chain_ids=sorted({c for c, _ in crawls}))
 
     return _run(stream.writeStream.foreachBatch(process), checkpoint, until_done)

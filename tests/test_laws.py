@@ -140,3 +140,14 @@ def test_flatten_pages_records_equal_as_parsed_json(spark, data_dir):
                 assert float(w) == float(v), (k, f)
             else:
                 assert w == v, (k, f)
+
+
+def test_months_are_utc_in_any_time_zone(spark, data_dir):
+    from kegline.plans import history_reports as hr
+    from tests.conftest import assert_same_bag
+
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert_same_bag(hr.monthly_gold_trend(spark, data_dir), hr.MONTHLY_GOLD_TREND_SQL, data_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

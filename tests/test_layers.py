@@ -5,12 +5,10 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from kegline.plans import layers
-from kegline.sources import versioned
-from kegline.sources.files import read_json, rename_columns
+from kegline.sources.files import exists, read_json, read_table, rename_columns
 
 # Made-up records covering a duplicate, padding, non-ASCII text, a slash,
 # nested values, and null, empty and missing keys.
@@ -123,7 +121,7 @@ def test_rename_clash_writes_nothing(spark, tmp_path):
     clash = spark.createDataFrame([("1", "x", "Ireland")], "id STRING, brewery_id STRING, country STRING")
     with pytest.raises(ValueError):
         layers.write_silver(clash, str(tmp_path / "silver"))
-    assert not versioned.exists(spark, str(tmp_path / "silver"))
+    assert not exists(spark, str(tmp_path / "silver"))
 
 
 def test_unsupported_format_leaves_old_output(spark, tmp_path):
@@ -135,20 +133,6 @@ def test_unsupported_format_leaves_old_output(spark, tmp_path):
     assert layers.read_gold(spark, root).count() == 1
 
 
-def test_partial_replace_keeps_other_partitions(spark, tmp_path):
-    root = str(tmp_path / "t")
-    ddl = "v STRING, part STRING"
-    versioned.publish(spark.createDataFrame([("a", "1"), ("b", "2"), ("n", None)], ddl), root, partition_by=("part",))
-    versioned.publish(spark.createDataFrame([("c", "2")], ddl), root, partition_by=("part",), replace_values=["2"])
-    got = sorted((r["v"], r["part"]) for r in versioned.read(spark, root, ddl).collect())
-    assert got == [("a", "1"), ("c", "2"), ("n", None)]
-
-
-def test_missing_table_is_reported(spark, tmp_path):
-    with pytest.raises((FileNotFoundError, AnalysisException)):
-        versioned.read(spark, str(tmp_path / "none"), "v STRING")
-
-
 def test_gold_per_crawl_replaces_only_recomputed_crawls(spark, tmp_path):
     root = str(tmp_path / "per_crawl")
     # Made-up landed rows for two crawls.
@@ -157,6 +141,20 @@ def test_gold_per_crawl_replaces_only_recomputed_crawls(spark, tmp_path):
     layers.write_gold_per_crawl(df, root)
     changed = spark.createDataFrame([("a", "large", "Wales", 2)], "id STRING, brewery_type STRING, country STRING, crawl_id BIGINT")
     layers.write_gold_per_crawl(changed, root, crawl_ids=[2])
-    got = sorted(tuple(r) for r in versioned.read(spark, root, layers.GOLD_PER_CRAWL_DDL)
+    got = sorted(tuple(r) for r in read_table(spark, root, layers.GOLD_PER_CRAWL_DDL)
                  .select("crawl_id", "brewery_type", "country", "n_breweries").collect())
     assert got == [(1, "micro", "Wales", 2), (2, "large", "Wales", 1)]
+
+
+def test_silver_gets_a_typed_column_for_every_key(spark):
+    # Made-up records: new keys, mixed and nested values, and a key that needs quoting.
+    records = ['{"id": "1", "lon": 1.5, "updated_at": "2026-01-01", "n": 3, "geo": {"lat": [1, 2]}, "od d`VOID": true}',
+               '{"id": "2", "lon": 2, "n": "x", "page": 7, "none": null, "big": 123456789012345678901}']
+    lines = spark.createDataFrame([(i, r) for i, r in enumerate(records)], "page BIGINT, r STRING").select("page", F.parse_json("r").alias("record"))
+    got = layers.with_all_fields(lines, needed=("country", "id"))
+    assert dict(got.dtypes) == {
+        "page": "bigint", "id": "string", "lon": "double", "updated_at": "string", "n": "string", "geo": "struct<lat:array<bigint>>",
+        "od d`VOID": "boolean", "none": "string", "big": "decimal(21,0)", "country": "string",
+    }
+    assert [(r["page"], r["lon"], r["n"], r["updated_at"]) for r in sorted(got.collect())] == [(0, 1.5, "3", "2026-01-01"), (1, 2.0, "x", None)]
+    assert layers.with_all_fields(lines.limit(0), needed=("country",)).dtypes == [("page", "bigint"), ("country", "string")]

@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from kegline.operators.responses import with_profile
+from kegline.operators.responses import crawl_chains, with_profile
 from kegline.plans import layers, response_reports as rr
 from kegline.sources import tables
 
@@ -178,3 +178,11 @@ def test_host_comes_from_the_scheme_only(spark):
 
     df = spark.createDataFrame([("foo/bar?next=http://x.com/",), ("HTTPS://www.Y.com:80/a",)], "u STRING")
     assert [r[0] for r in df.select(url_host(df.u)).collect()] == [None, "y.com"]
+
+
+def test_pages_come_from_the_last_crawl_that_resumed(spark):
+    # Made-up chain: the second resumer starts at an earlier page than the first.
+    runs = [(1, 0, None), (2, 5, 1), (3, 3, 2), (4, 9, 3), (7, 2, None)]
+    log = spark.createDataFrame([(c, s, r, T0) for c, s, r in runs], "crawl_id BIGINT, start_page BIGINT, resumed_from BIGINT, started_at TIMESTAMP")
+    got = {r["crawl_id"]: (r["chain_id"], r["chain_start"], r["member_start"], r["member_end"]) for r in crawl_chains(log).members.collect()}
+    assert got == {1: (1, 0, 0, 3), 2: (1, 0, 5, 3), 3: (1, 0, 3, 9), 4: (1, 0, 9, None), 7: (7, 2, 2, None)}

@@ -61,3 +61,22 @@ def test_status_windows_emit_final_windows_once(spark, tmp_path):
         (T0 + dt.timedelta(minutes=10), "2xx", 1),
         (T0 + dt.timedelta(minutes=10), "5xx", 1),
     ]
+
+
+def test_ingest_counts_late_attempts_of_written_chains(spark, tmp_path):
+    from kegline.plans import layers
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    runs = spark.createDataFrame([(7, 0, None, T0), (8, 0, None, T0)], "crawl_id BIGINT, start_page BIGINT, resumed_from BIGINT, started_at TIMESTAMP")
+
+    def run(name, rows):
+        # Made-up responses: (id, crawl, page, attempt, status, body).
+        full = [(i, c, p, a, s, b, None, None, T0 + dt.timedelta(minutes=i), T0, 1) for i, c, p, a, s, b in rows]
+        _drop(spark, src, name, full)
+        S.ingest_stream(S.read_stream(spark, src, S.RESPONSE_DDL), runs, out, f"{out}/ck")
+        return sorted((r["crawl_id"], r["page"], r["id"]) for r in layers.read_bronze(spark, f"{out}/bronze").collect())
+
+    first = [(1, 7, 0, 1, 200, '[{"id": "old"}]'), (2, 7, 1, 1, 200, "[]"), (3, 8, 0, 1, 200, '[{"id": "x"}]'), (4, 8, 1, 1, 200, "[]")]
+    assert run("a", first) == [(7, 0, "old"), (8, 0, "x")]
+    assert run("b", [(5, 7, 0, 2, 200, '[{"id": "new"}]')]) == [(7, 0, "new"), (8, 0, "x")]
+    assert run("c", [(6, 7, 0, 3, 500, None)]) == [(8, 0, "x")]
