@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kegline.runtime import cut_lineage
 from kegline.sources import tables
 
 # Words are runs of characters other than ASCII white space.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Rows that one task reads of a stored table of narrow rows.
+ROWS_A_TASK = 10_000
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -44,3 +48,17 @@ def row_key() -> tuple[Column, Column]:
     with the same id and the same text share a key.
     """
     return F.xxhash64("doc_id", "text").alias("_key_a"), F.hash("text", "doc_id").alias("_key_b")
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows``, narrow ones, stored in the checkpoint folder and read in tasks of a useful size.
+
+    A shuffle writes files for each task that feeds it. After many shuffles of small tables in
+    many tasks, these files would take more room than the rows.
+    """
+    kept = cut_lineage(rows)
+    return kept.coalesce(tasks_for(kept.count()))
+
+
+def tasks_for(n_rows: int) -> int:
+    return n_rows // ROWS_A_TASK + 1

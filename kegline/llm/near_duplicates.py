@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kegline.llm import corpus
-from kegline.operators.spatial import connected_components
 from kegline.runtime import count_if_small, cut_lineage, maybe_broadcast
 
 # Executors receive this module with each task and need no installed copy.
@@ -198,7 +197,7 @@ class _Comparer:
 
     def sets(self, wanted: DataFrame) -> DataFrame:
         """(class, shingles) of the wanted classes, from the text of one of their documents."""
-        rows = cut_lineage(self.classes.join(wanted, "class", "left_semi").select("class", F.col("_row._key_a"), F.col("_row._key_b")))
+        rows = corpus.stored(self.classes.join(wanted, "class", "left_semi").select("class", F.col("_row._key_a"), F.col("_row._key_b")))
         keyed = self.docs.select("text", *corpus.row_key())
         texts = keyed.join(maybe_broadcast(rows, count_if_small(rows) is not None), ["_key_a", "_key_b"]).select("class", "text")
         return cut_lineage(texts.mapInArrow(full_sets, "class BINARY, shingles ARRAY<BIGINT>").dropDuplicates(["class"]))
@@ -208,7 +207,7 @@ class _Comparer:
         facts = lambda side: self.classes.select(*[F.col(c).alias(f"{c}_{side}") for c in ("class", "n_shingles", "sketch")])
         near = pairs.join(facts("a"), F.col("a") == F.col("class_a")).join(facts("b"), F.col("b") == F.col("class_b"))
         small, large = F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b")
-        near = cut_lineage(near.where(
+        near = corpus.stored(near.where(
             (100 * small >= MIN_SIMILARITY_PERCENT * large) & (flipped_bits(F.col("sketch_a"), F.col("sketch_b")) <= MAX_FLIPPED)
         ).select("a", "b"))
         sets = self.sets(near.select(F.col("a").alias("class")).unionByName(near.select(F.col("b").alias("class"))).distinct())
@@ -216,7 +215,7 @@ class _Comparer:
         both = near.join(side("a"), "a").join(side("b"), "b")
         common = F.size(F.array_intersect("set_a", "set_b"))
         union = F.size("set_a") + F.size("set_b") - common
-        return cut_lineage(both.where(100 * common >= MIN_SIMILARITY_PERCENT * union).select("a", "b"))
+        return corpus.stored(both.where(100 * common >= MIN_SIMILARITY_PERCENT * union).select("a", "b"))
 
 
 def _ordered(a: Column, b: Column) -> list[Column]:
@@ -244,10 +243,10 @@ def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("_sets", "shingle"))).alias("_shared"))
     prefix = found.select("class", "label", "n", F.size("_shared").alias("_common"), F.posexplode("_shared").alias("_at", "_item"))
     prefix = prefix.select("class", "label", "n", (F.col("_common") - F.col("_at")).alias("rest"), F.col("_item.shingle").alias("shingle"))
-    prefix = cut_lineage(prefix.where(100 * F.col("rest") >= MIN_SIMILARITY_PERCENT * F.col("n")))
+    prefix = corpus.stored(prefix.where(100 * F.col("rest") >= MIN_SIMILARITY_PERCENT * F.col("n")))
     split = prefix.groupBy("shingle").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi"), F.min("n").alias("_least")).where("_lo != _hi")
     meeting = prefix.join(split, "shingle").where(_may_be_similar(F.col("rest"), F.col("n"), F.col("_least")))
-    meeting = cut_lineage(meeting.select("shingle", "class", "label", "n", "rest"))
+    meeting = corpus.stored(meeting.select("shingle", "class", "label", "n", "rest"))
     l, r = meeting.alias("l"), meeting.alias("r")
     return l.join(r, F.col("l.shingle") == F.col("r.shingle")).where(
         (F.col("l.class") < F.col("r.class")) & (F.col("l.label") != F.col("r.label"))
@@ -256,21 +255,37 @@ def pairs_by_rare_shingles(sets: DataFrame) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """(class, label) of all linked classes; the label is the smallest class in reach."""
-    ends = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-    return connected_components(links, ends).withColumnRenamed("node", "class")
+    """(class, label) of all linked classes; the label is the smallest class in reach.
+
+    In each round a class takes the smallest label among its own and its neighbours', and then
+    the label which that label has. This goes on until nothing changes.
+    """
+    both = corpus.stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    tasks = corpus.tasks_for(both.count())
+    labels = both.groupBy(F.col("a").alias("class")).agg(F.least("class", F.min("b")).alias("label"))
+    while True:
+        labels = cut_lineage(labels).coalesce(tasks)
+        offered = both.join(labels.withColumnRenamed("class", "b"), "b").select(F.col("a").alias("class"), "label", F.lit(None).cast("binary").alias("_old"))
+        best = offered.unionByName(labels.withColumn("_old", F.col("label"))).coalesce(tasks).groupBy("class").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old"))
+        onward = labels.select(F.col("class").alias("label"), F.col("label").alias("_next"))
+        found = cut_lineage(best.coalesce(tasks).join(onward, "label", "left").select(
+            "class", F.least("label", "_next").alias("label"), "_old")).coalesce(tasks)
+        labels = found.select("class", "label")
+        if not found.where("label != _old").limit(1).count():
+            return labels
 
 
 def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows (bucket, class, n) of buckets whose members have several labels, with their labels."""
     placed = members.join(labels, "class", "left").select("bucket", "class", "n", F.coalesce("label", "class").alias("label"))
     split = placed.groupBy("bucket").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo != _hi").select("bucket")
-    return cut_lineage(placed.join(split, "bucket"))
+    return corpus.stored(placed.join(split, "bucket"))
 
 
 def _with_sets(compare: _Comparer, members: DataFrame) -> DataFrame:
     """(class, label, shingles) of the members' classes."""
-    classes = cut_lineage(members.select("class", "label").distinct())
+    classes = corpus.stored(members.select("class", "label").distinct())
     return compare.sets(classes.select("class")).join(classes, "class")
 
 
@@ -294,9 +309,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     that links lead to. Both are null for documents without words, which are
     linked with nothing. Ids may be null or repeated.
     """
-    signed = cut_lineage(docs.select("doc_id", *corpus.row_key(), "text").mapInArrow(sign, SIGNATURE_DDL))
+    signed = corpus.stored(docs.select("doc_id", *corpus.row_key(), "text").mapInArrow(sign, SIGNATURE_DDL))
     filled = signed.where("n_shingles > 0")
-    classes = cut_lineage(
+    classes = corpus.stored(
         filled.withColumn("_row", F.struct("_key_a", "_key_b")).select("class", "n_shingles", "bands", "sketch", "_row").dropDuplicates(["class"])
     )
     compare = _Comparer(docs, classes)
@@ -306,7 +321,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     leaders = members.groupBy("bucket").agg(
         F.array_distinct(F.array(F.min("class"), F.max("class"), drawn(1), drawn(2))).alias("leaders"), F.count("*").alias("n")
     ).where("n > 1")
-    shared = cut_lineage(members.join(leaders, "bucket"))
+    shared = corpus.stored(members.join(leaders, "bucket"))
     stars = shared.select("class", F.explode("leaders").alias("leader")).where("class != leader").select(
         *_ordered(F.col("leader"), F.col("class"))).distinct()
     links = compare.links(stars)
