@@ -10,9 +10,12 @@ template if they are at least half as many too, so that words which are frequent
 one make none. Any other line is a template of its own.
 
 A template found in enough documents is boilerplate. How many it takes depends on the
-line's length (``MIN_DOCUMENTS``): long passages never recur by chance, short lines
-often do. The first document that holds it keeps it, and it is dropped from the
-others. So no text vanishes from the corpus.
+line's length (``MIN_DOCUMENTS``): long passages never recur by chance. The first document
+that holds it keeps it, and it is dropped from the others. So no text vanishes from the corpus.
+
+Lines of few words, like a closing brace or "Read more", recur everywhere. They are dropped
+only as part of a recurring block: where the longer line before or after them is dropped,
+and the same two stand together in other documents too.
 
 Copies of a whole document also share all their lines. Cutting those would leave
 fragments which no longer look like copies. So where a document and the first holder
@@ -24,7 +27,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kegline.llm import corpus
@@ -32,12 +35,17 @@ from kegline.llm.near_duplicates import MIN_SIMILARITY_PERCENT, SHINGLE_WORDS
 from kegline.runtime import count_if_small, cut_lineage, maybe_broadcast
 
 # Least number of words, and of documents that such a line must stand in.
-MIN_DOCUMENTS = [(50, 2), (5, 3), (1, 20)]
+MIN_DOCUMENTS = [(50, 2), (5, 3)]
 # Shorter lines have too few words to tell fixed ones from variable fields.
 MIN_TEMPLATE_WORDS = 5
 LEADING = 3
 MIN_FIXED_SHARE = 0.7
 
+# Likeness is estimated from at least this many of the shingles of a text, if it has them.
+# Estimates are off by less than 0.15 in all but one of 10,000 pairs. Pairs closer than that
+# to the limit are compared in full.
+SAMPLE, DOUBT_PERCENT = 128, 15
+
 KEY = ["_key_a", "_key_b"]
 
 
@@ -47,32 +55,35 @@ def documents_needed() -> Column:
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """(row key, line, n, leaf, own, _masked) of each line with words; lines count from 0."""
-    masked = F.regexp_replace("_line", "[0-9]++", "0")
+    """(row key, line, n, leaf, own, raw) of each line with words; lines count from 0."""
     lines = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "_line"))
-    lines = lines.select(*KEY, "line", corpus.word_count(F.col("_line")).cast("int").alias("n"), masked.alias("_masked")).where(F.col("n") > 0)
+    lines = lines.select(*KEY, "line", corpus.word_count(F.col("_line")).cast("int").alias("n"), "_line", masked("_line").alias("_masked")).where(F.col("n") > 0)
     more = rf"(?:{corpus.SPACE}++{corpus.WORD}+){{{LEADING - 1}}}"
     leading = F.regexp_extract("_masked", rf"^{corpus.SPACE}*+{corpus.WORD}+{more}", 0)
     return lines.select(
         *KEY, "line", "n", F.xxhash64("n", F.regexp_replace(leading, rf"{corpus.SPACE}++", "")).alias("leaf"),
-        F.xxhash64("_masked").alias("own"), "_masked",
+        F.xxhash64("_masked").alias("own"), F.xxhash64("_line").alias("raw"),
     )
 
 
-def _documents_with(lines: DataFrame, *template: str) -> DataFrame:
-    """Number of documents per template; a document counts once."""
-    return lines.select(*template, *KEY).distinct().groupBy(*template).agg(F.count("*").alias("docs"))
+def masked(line: str) -> Column:
+    return F.regexp_replace(line, "[0-9]++", "0")
 
 
 def generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """(own, shared): the template for each distinct line that has enough fixed words."""
-    counts = cut_lineage(_documents_with(lines.where(F.col("n") >= MIN_TEMPLATE_WORDS), "leaf", "own", "n"))
-    leaves = cut_lineage(counts.groupBy("leaf", "n").agg(F.sum("docs").alias("_all"), F.count("*").alias("_kinds")).where(
+    kinds = ["leaf", "own", "n"]
+    held = lines.where(F.col("n") >= MIN_TEMPLATE_WORDS).groupBy(*kinds, *KEY).agg(F.min("raw").alias("raw"))
+    counts = cut_lineage(held.groupBy(*kinds).agg(F.count("*").alias("docs"), F.min("raw").alias("raw")))
+    leaves = corpus.stored(counts.groupBy("leaf", "n").agg(F.sum("docs").alias("_all"), F.count("*").alias("_kinds")).where(
         (F.col("_kinds") > 1) & (F.col("_all") >= documents_needed())).select("leaf"))
-    few = count_if_small(leaves) is not None
-    texts = parsed_lines(docs).join(maybe_broadcast(leaves, few), "leaf").groupBy("leaf", "own", "n").agg(F.first("_masked").alias("_masked"))
-    words = texts.join(counts, ["leaf", "own", "n"]).select(
-        "leaf", "own", "n", "docs", F.posexplode(corpus.words_of(F.col("_masked"))).alias("place", "word"))
+    counts = corpus.stored(counts.join(maybe_broadcast(leaves, count_if_small(leaves) is not None), "leaf"))
+    # One line of each kind is read again for its words; it is found by its hash, without parsing.
+    wanted = maybe_broadcast(counts.select("raw").distinct(), count_if_small(counts) is not None)
+    again = docs.select(F.explode(F.split("text", "\n")).alias("_line")).select(F.xxhash64("_line").alias("raw"), "_line")
+    texts = again.join(wanted, "raw").groupBy("raw").agg(F.first("_line").alias("_line"))
+    words = texts.join(counts, "raw").select(
+        "leaf", "own", "n", "docs", F.posexplode(corpus.words_of(masked("_line"))).alias("place", "word"))
     words = cut_lineage(words.select("leaf", "own", "n", "docs", "place", F.xxhash64("word").alias("word")))
     frequent = words.groupBy("leaf", "n", "place", "word").agg(F.sum("docs").alias("_with")).where(
         F.col("_with") >= documents_needed()).drop("n")
@@ -97,39 +108,81 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
     return words.select(*KEY, F.array_distinct(F.transform(starts, run)).alias("_set"))
 
 
-def _texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows that stand on either side of the pairs."""
-    ends = cut_lineage(pairs.select(*KEY).unionByName(pairs.select("_holder.*")).distinct())
-    return docs.join(maybe_broadcast(ends, count_if_small(ends) is not None), KEY, "left_semi")
+def _sets_of(docs: DataFrame, pairs: DataFrame, column: Column) -> DataFrame:
+    """(row key, column) of the texts on either side of the pairs, from their ``_set``."""
+    ends = corpus.stored(pairs.select(*KEY).unionByName(pairs.select("_holder.*")).distinct())
+    texts = docs.join(maybe_broadcast(ends, count_if_small(ends) is not None), KEY, "left_semi")
+    return cut_lineage(_with_shingles(texts).select(*KEY, column.alias("_x")).dropDuplicates(KEY))
+
+
+def _both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    """The pairs with their facts, ``_x`` and the holder's ``_y``."""
+    return pairs.join(facts, KEY).join(facts.select(F.struct(*KEY).alias("_holder"), F.col("_x").alias("_y")), "_holder")
+
+
+def _likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two arrays in percent."""
+    common = F.size(F.array_intersect(a, b))
+    return 100 * common / F.greatest(F.size(a) + F.size(b) - common, F.lit(1))
 
 
 def copies_of_holders(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (row key, _holder) whose texts are near duplicates."""
-    pairs = cut_lineage(pairs)
-    as_holder = lambda rows, column: rows.select(F.struct(*KEY).alias("_holder"), F.col(column).alias("_held"))
-    # Sets of too different sizes can't be similar enough, so only their sizes are stored.
-    sizes = cut_lineage(_with_shingles(_texts_of(docs, pairs)).select(*KEY, F.size("_set").alias("_size")).distinct())
-    close = cut_lineage(pairs.join(sizes, KEY).join(as_holder(sizes, "_size"), "_holder").where(
-        100 * F.least("_size", "_held") >= MIN_SIMILARITY_PERCENT * F.greatest("_size", "_held")).select(*KEY, "_holder"))
-    sets = cut_lineage(_with_shingles(_texts_of(docs, close)).dropDuplicates(KEY))
-    common = F.size(F.array_intersect("_set", "_held"))
-    return close.join(sets, KEY).join(as_holder(sets, "_set"), "_holder").where(
-        100 * common >= MIN_SIMILARITY_PERCENT * (F.size("_set") + F.size("_held") - common)).select(*KEY, "_holder")
+    """Those of the ``pairs`` (row key, _holder) whose texts are near duplicates.
+
+    A text keeps the shingles whose hash is divisible by 2^level, where the level follows from
+    their number. Two texts are compared at the higher level of both.
+    """
+    pairs = corpus.stored(pairs)
+    size = F.size("_set")
+    level = F.greatest(F.floor(F.log2(size / SAMPLE)), F.lit(0)).cast("int")
+    samples = _sets_of(docs, pairs, F.struct(size.alias("size"), level.alias("level"), F.transform(F.array(level), lambda v: F.filter(
+        "_set", lambda x: F.pmod(x, F.pow(F.lit(2.0), v).cast("long")) == 0))[0].alias("items")))
+    sized = _both_sides(pairs, samples).where(
+        100 * F.least("_x.size", "_y.size") >= MIN_SIMILARITY_PERCENT * F.greatest("_x.size", "_y.size"))
+    step = F.pow(F.lit(2.0), F.greatest("_x.level", "_y.level")).cast("long")
+    reduced = lambda side: F.when(F.col(f"{side}.level") == F.greatest("_x.level", "_y.level"), F.col(f"{side}.items")).otherwise(
+        F.filter(F.col(f"{side}.items"), lambda x: F.pmod(x, F.col("_step")) == 0))
+    judged = sized.withColumn("_step", step).select(*KEY, "_holder", (F.col("_step") == 1).alias("_whole"), _likeness(reduced("_x"), reduced("_y")).alias("_percent"))
+    doubt = F.when(F.col("_whole"), 0).otherwise(DOUBT_PERCENT)
+    judged = corpus.stored(judged.where(F.col("_percent") >= MIN_SIMILARITY_PERCENT - doubt).withColumn(
+        "_sure", F.col("_percent") >= MIN_SIMILARITY_PERCENT + doubt).select(*KEY, "_holder", "_sure"))
+    unsure = judged.where("not _sure").select(*KEY, "_holder")
+    checked = _both_sides(unsure, _sets_of(docs, unsure, F.col("_set"))).where(_likeness(F.col("_x"), F.col("_y")) >= MIN_SIMILARITY_PERCENT)
+    return judged.where("_sure").select(*KEY, "_holder").unionByName(checked.select(*KEY, "_holder"))
+
+
+def short_lines_of_blocks(lines: DataFrame, dropped: DataFrame) -> DataFrame:
+    """(row key, line) of the short lines next to a dropped one, where other documents have the same two lines together.
+
+    ``dropped`` has row key, line and template. The first holder of a block isn't among its
+    documents, so two others make three.
+    """
+    rows = lines.join(dropped.select(*KEY).distinct(), KEY, "left_semi").join(dropped, [*KEY, "line"], "left")
+    long = F.when(F.col("n") >= MIN_TEMPLATE_WORDS, F.struct("template"))
+    nearest = lambda order: F.last(long, True).over(Window.partitionBy(*KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    short = rows.select(*KEY, "line", "n", "own", nearest("line").alias("_up"), nearest(F.desc("line")).alias("_down"))
+    sides = F.explode(F.array(F.struct(F.lit("up").alias("side"), "_up.template"), F.struct(F.lit("down").alias("side"), "_down.template")))
+    beside = cut_lineage(short.where(F.col("n") < MIN_TEMPLATE_WORDS).select(*KEY, "line", "own", sides.alias("_s")).select(
+        *KEY, "line", "own", "_s.*").where("template IS NOT NULL"))
+    block = ["own", "side", "template"]
+    recurring = beside.select(*block, *KEY).distinct().groupBy(*block).agg(F.count("*").alias("_docs")).where("_docs >= 2")
+    return beside.join(recurring, block, "left_semi").select(*KEY, "line").distinct()
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """(row key, line) of the lines to drop. ``docs`` has a row key and text."""
-    lines = cut_lineage(parsed_lines(docs).drop("_masked"))
-    shared = cut_lineage(generalised(docs, lines))
-    named = lines.join(maybe_broadcast(shared, count_if_small(shared) is not None), "own", "left").select(
+    lines = cut_lineage(parsed_lines(docs))
+    shared = corpus.stored(generalised(docs, lines))
+    named = lines.where(F.col("n") >= MIN_TEMPLATE_WORDS).join(maybe_broadcast(shared, count_if_small(shared) is not None), "own", "left").select(
         *KEY, "line", "n", F.coalesce("shared", "own").alias("template"))
     first = F.min(F.struct(*KEY)).alias("_holder")
     holders = named.select("template", "n", *KEY).distinct().groupBy("template", "n").agg(first, F.count("*").alias("_docs")).where(
         F.col("_docs") >= documents_needed()).select("template", "_holder")
-    repeated = cut_lineage(named.join(holders, "template").where(F.struct(*KEY) != F.col("_holder")))
+    repeated = corpus.stored(named.join(holders, "template").where(F.struct(*KEY) != F.col("_holder")))
 
     copies = copies_of_holders(docs, repeated.select(*KEY, "_holder").distinct())
-    return repeated.join(copies, [*KEY, "_holder"], "left_anti").select(*KEY, "line")
+    dropped = corpus.stored(repeated.join(copies, [*KEY, "_holder"], "left_anti").select(*KEY, "line", "template").distinct())
+    return dropped.select(*KEY, "line").unionByName(short_lines_of_blocks(lines, dropped))
 
 
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -143,9 +196,10 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     dropped = cut_lineage(recurring_lines(keyed).distinct().groupBy(*KEY).agg(F.collect_list("line").alias("_lines")))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "text", *corpus.row_key())
     found = rows.join(maybe_broadcast(dropped, count_if_small(dropped) is not None), KEY, "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return found.select("_doc", text.alias("text"), F.coalesce(F.size("_lines"), F.lit(0)).alias("_dropped"))
+    split = found.withColumn("_split", F.when(F.col("_lines").isNotNull(), F.split("text", "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_split") - 1), "_lines")
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_split", i)), "\n"))
+    return split.select("_doc", text.alias("text"), F.coalesce(F.size("_lines"), F.lit(0)).alias("_dropped"))
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:

@@ -299,11 +299,29 @@ def test_rarer_template_is_found_beside_a_frequent_line(spark):
 
 def test_documents_needed_depend_on_the_length_of_a_line(spark):
     rng = random.Random(14)
-    passage = prose(rng, 55)
-    tails = [passage] * 2 + ["Read more"] * 25 + ["Thank you"] * 10
-    texts = [f"{prose(rng, 80)}\n{tail}" for tail in tails]
+    passage, line = prose(rng, 55), prose(rng, 8)
+    texts = [f"{prose(rng, 80)}\n{tail}" for tail in [passage] * 2 + [line] * 2]
     got = [r["text"] for r in line_templates.cleaned_documents(documents(spark, texts)).collect()]
-    assert [sum(line in t for t in got) for line in (passage, "Read more", "Thank you")] == [1, 1, 10]
+    assert [sum(x in t for t in got) for x in (passage, line)] == [1, 2]
+
+
+def test_short_lines_go_only_with_a_recurring_block(spark):
+    rng = random.Random(15)
+    footer = "All content here belongs to the people who wrote it\nRead more\n\nShare"
+    code = [f"def {prose(rng, 1)}(x) {{\n  return x + {prose(rng, 6)};\n}}" for _ in range(25)]
+    pages = [f"{prose(rng, 60)}\nRead more\n{prose(rng, 60)}\n{footer}" for _ in range(25)]
+    got = [r["text"] for r in line_templates.cleaned_documents(documents(spark, [*code, *pages])).orderBy("doc_id").collect()]
+    assert got[:25] == code
+    assert sum("Share" in t for t in got) == sum("belongs" in t for t in got) == 1
+    assert sum(t.count("Read more") for t in got) == 26
+
+
+def test_very_long_text_of_recurring_lines(spark):
+    rng = random.Random(16)
+    lines = [prose(rng, 6) for _ in range(40000)]
+    texts = ["\n".join(lines)] + [f"{prose(rng, 90000)}\n" + "\n".join(rng.sample(lines, 20000)) for _ in range(3)]
+    got = line_templates.without_recurring_lines(documents(spark, texts)).select("_doc.doc_id", "_dropped").collect()
+    assert sum(r["_dropped"] for r in got) > 40000
 
 
 # ---------------------------------------------------------------- quality model
