@@ -119,7 +119,8 @@ def crawl_chains(crawl_runs: DataFrame) -> Chains:
     m = chain.join(maybe_broadcast(runs, small), "crawl_id")
     roots = runs.select(F.col("crawl_id").alias("chain_id"), F.col("start_page").alias("chain_start"))
     m = m.join(maybe_broadcast(roots, small), "chain_id")
-    later = Window.partitionBy("chain_id").orderBy("depth", "started_at", "crawl_id").rowsBetween(1, Window.unboundedFollowing)
+    last_first = [F.desc(c) for c in ("depth", "started_at", "crawl_id")]
+    later = Window.partitionBy("chain_id").orderBy(*last_first).rowsBetween(Window.unboundedPreceding, -1)
     m = m.select(
         "crawl_id", "chain_id", "chain_start", F.col("start_page").alias("member_start"), F.min("start_page").over(later).alias("member_end")
     )
