@@ -90,7 +90,8 @@ def _outdone(docs: DataFrame, found: DataFrame, notices: list[tuple[str, str]],
     rival = found.select("_key_a", "_key_b", F.col("notice").alias("other"), F.col("match").alias("_better"))
     weaker = cut_lineage(found.join(F.broadcast(table), "notice").join(rival, ["_key_a", "_key_b", "other"]).where(F.col("_better") > F.col("match")))
     texts = docs.select("_key_a", "_key_b", "text").join(weaker.drop("match", "_better"), ["_key_a", "_key_b"])
-    texts = texts.withColumn("_list", _words(spaced_words(F.col("text"))))
+    # Stored, because the search below would split the text anew at every word.
+    texts = cut_lineage(texts.withColumn("_list", _words(spaced_words(F.col("text")))).drop("text"))
     match = lambda words, held: F.struct((F.size(F.array_intersect(held, words)) / F.size(words)).alias("containment"), F.size(F.array_intersect(held, words)).alias("shared"))
 
     def fits(i: Column) -> Column:

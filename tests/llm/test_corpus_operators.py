@@ -249,6 +249,13 @@ def test_notices_may_wrap_and_similar_ones_are_told_apart(spark):
     assert [got[i] for i in range(8)] == ["mit", "bsd", "gpl-3", "cc-by", "cc-by-nc", "cc-by,cc-by-nc", "cc-by,cc-by-nc", "cc-by-nc"]
 
 
+def test_notice_in_a_very_long_text(spark):
+    rng = random.Random(17)
+    notice = dict(licenses.NOTICES)["cc-by-nc"]
+    text = f"{prose(rng, 30000)} {notice} {prose(rng, 20000)}"
+    assert licenses.scan(documents(spark, [text])).first()["labels"] == "cc-by-nc"
+
+
 def test_personal_data_formats_and_learned_secrets(spark):
     # Every address, number and token here is made up for the test.
     token = "0123456789abcdef0123456789abcdef01234567"
