@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow import fs as arrow_fs
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,11 +47,11 @@ NO_ID = -(2**63)
 READ_TOGETHER = 1 << 20
 
 
-def open_folder(path: str) -> tuple[pa.fs.FileSystem, str]:
+def open_folder(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system and the path there. Files of a mounted folder are mapped into memory."""
     if "://" in path and not path.startswith("file:"):
-        return pa.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
-    return pa.fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", path)
+        return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    return arrow_fs.LocalFileSystem(use_mmap=True), re.sub("^file:(//)?", "", path)
 
 
 def write_tokens(docs: DataFrame, folder: str, ranks_file: str | None = None, end_id: int = 0) -> None:
