@@ -229,6 +229,45 @@ def test_stop_words_count_wherever_they_stand(spark):
     assert got == {0: [], 1: ["stop words"]}
 
 
+def personal_texts(spark, texts):
+    """(kind, text) of all spans of each document."""
+    found = {r["doc_id"]: r["spans"] for r in personal_data.personal_spans(documents(spark, texts)).collect()}
+    return [[(personal_data.KINDS[s["kind"]], (t or "")[s["start"]:s["end"]]) for s in found[i]] for i, t in enumerate(texts)]
+
+
+def test_passwords_names_and_addresses(spark):
+    # Made-up credentials, people and addresses.
+    texts = {
+        'password = "hunter2"': [("secret", "hunter2")], "pwd: correct-horse": [("secret", "correct-horse")],
+        "api_key=abcdEFGHijklMNOPqrst": [("secret", "abcdEFGHijklMNOPqrst")],
+        "Yesterday my neighbour Mary Jones went home.": [("name", "Mary Jones")],
+        "She lives at 12 Main Street, Springfield.": [("address", "12 Main Street")],
+        "Er wohnt in der Bergstraße 12, 80331 München.": [("address", "Bergstraße 12")],
+        "Dr. Petra von Hagen, 5 rue de la Paix, Paris": [("name", "Petra von Hagen"), ("address", "5 rue de la Paix")],
+    }
+    assert personal_texts(spark, list(texts)) == list(texts.values())
+    for text, spans in texts.items():  # a corpus of one document
+        assert personal_texts(spark, [text]) == [spans]
+
+
+def test_plain_prose_and_odd_texts_hold_no_personal_data(spark, odd_texts):
+    plain = [
+        "The secret: practice every day. Password: required", "max_tokens: 512", "Victoria Station opened in May.",
+        "The 12 Wall Street Journal articles of 2020 were long.", "In The Morning We Went To Paris", "1 2 3 " * 20000, "A: " * 20000, "Mary " * 20000,
+    ]
+    texts = [*odd_texts, *plain[:-1]]
+    assert personal_texts(spark, texts) == [[] for _ in texts]
+    assert len(personal_texts(spark, plain)) == len(plain)
+    assert personal_data.personal_spans(documents(spark, [])).collect() == []
+
+
+def test_personal_data_of_one_place_is_found_once(spark):
+    # A made-up token that is both a long string and an announced value, and an address that holds a given name.
+    token = "a1b2c3d4e5f6a7b8c9d0"
+    got = personal_texts(spark, [f'token = "{token}"', "Write to mary@example.org at 7 Victoria Park Road, London", *[f'token = "{token}"'] * 2])
+    assert got == [[("secret", token)], [("email", "mary@example.org"), ("address", "7 Victoria Park Road")], *[[("secret", token)]] * 2]
+
+
 def test_licences_by_phrase_and_by_reworded_notice(spark):
     texts = [
         None, "Released Under the MIT-License. under the mit license", "nothing",
