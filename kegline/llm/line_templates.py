@@ -56,8 +56,8 @@ def documents_needed() -> Column:
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
     """(row key, line, n, leaf, own, raw) of each line with words; lines count from 0."""
-    lines = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "_line"))
-    lines = lines.select(*KEY, "line", corpus.word_count(F.col("_line")).cast("int").alias("n"), "_line", masked("_line").alias("_masked")).where(F.col("n") > 0)
+    lines = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "_line")).where(F.col("_line").rlike(corpus.WORD))
+    lines = lines.select(*KEY, "line", corpus.word_count(F.col("_line")).cast("int").alias("n"), "_line", masked("_line").alias("_masked"))
     more = rf"(?:{corpus.SPACE}++{corpus.WORD}+){{{LEADING - 1}}}"
     leading = F.regexp_extract("_masked", rf"^{corpus.SPACE}*+{corpus.WORD}+{more}", 0)
     return lines.select(
