@@ -1,11 +1,9 @@
 """Proximity search over brewery locations.
 
-Points are mapped to unit vectors on the sphere and bucketed in a 3-D grid
-whose cell edge is the chord length of the search radius. Any two points
-within the radius lie in the same or in adjacent cells, so candidate pairs
-come from an equi-join on cell keys (27 neighbour cells per probe) - no
-cross join, no pole or antimeridian special cases. Distances are then the
-exact haversine distance.
+Points are mapped to unit vectors on the sphere and bucketed in a 3-D grid.
+Each point looks into the cells that its search radius touches, so candidate
+pairs come from an equi-join on cell keys - no cross join, no pole or
+antimeridian special cases. Distances are then the exact haversine distance.
 """
 
 from __future__ import annotations
@@ -39,13 +37,16 @@ def cell_of(edge: float) -> Column:
     )
 
 
-def probe_cells(edge: float) -> Column:
-    """The 27 cells around a point's cell."""
-    e = F.lit(edge)
-    bx, by, bz = F.floor(F.col("_x") / e), F.floor(F.col("_y") / e), F.floor(F.col("_z") / e)
-    return F.explode(F.array(*[
-        F.struct((bx + dx).alias("cx"), (by + dy).alias("cy"), (bz + dz).alias("cz")) for dx, dy, dz in OFFSETS
-    ]))
+def probe_cells(edge: float, reach: float) -> Column:
+    """The cells that hold any place within ``reach`` (a chord) of a point."""
+    x, y, z = (F.sequence(F.floor((F.col(c) - reach) / edge), F.floor((F.col(c) + reach) / edge)) for c in ("_x", "_y", "_z"))
+    return F.explode(F.flatten(F.transform(x, lambda cx: F.flatten(F.transform(y, lambda cy: F.transform(
+        z, lambda cz: F.struct(cx.alias("cx"), cy.alias("cy"), cz.alias("cz"))))))))
+
+
+# Cell edge in radii where pairs also share a key. Few points of a cell then share it,
+# so larger cells cost little, and most points touch only one or two of them.
+KEYED_CELL_RADII = 4
 
 
 def pairs_within(points: DataFrame, km: float, key: list[str] | None = None) -> DataFrame:
@@ -56,12 +57,13 @@ def pairs_within(points: DataFrame, km: float, key: list[str] | None = None) ->
     once, with id_a < id_b).
     """
     key = key or []
-    edge = chord(km) * (1 + 1e-9)
+    reach = chord(km) * (1 + 1e-9)
+    edge = reach * (KEYED_CELL_RADII if key else 1)
     pts = with_unit_vector(points)
     indexed = pts.select(*key, F.col("id").alias("id_b"), F.col("latitude").alias("lat_b"),
                          F.col("longitude").alias("lon_b"), cell_of(edge).alias("cell"))
     probes = pts.select(*key, F.col("id").alias("id_a"), F.col("latitude").alias("lat_a"),
-                        F.col("longitude").alias("lon_a"), probe_cells(edge).alias("cell"))
+                        F.col("longitude").alias("lon_a"), probe_cells(edge, reach).alias("cell"))
     j = probes.join(indexed, [*key, "cell"]).where(F.col("id_a") < F.col("id_b"))
     d = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"))
     return j.select(*key, "id_a", "id_b", d.alias("distance_km")).where(F.col("distance_km") <= km)

@@ -125,3 +125,16 @@ def test_duplicate_clusters_brute_force(spark, folder):
     expected = {(m, min(g), len(g)) for g in groups.values() if len(g) >= 2 for m in g}
     got = {(r["id"], r["cluster_id"], r["size"]) for r in geo_reports.duplicate_clusters(spark, data_dir).collect()}
     assert got == expected
+
+
+def test_keyed_points_look_into_few_cells(spark):
+    # Made-up points: pairs of the same name about 1.5 km apart all over the globe.
+    from kegline.operators import spatial
+
+    rows = [(f"{side}{i}", -80.0 + i * 1.6 + side * 0.0135, -170.0 + i * 3.4, f"name {i % 7}") for i in range(100) for side in (0, 1)]
+    df = spark.createDataFrame(rows, "id STRING, latitude DOUBLE, longitude DOUBLE, name STRING")
+    got = {(r["id_a"], r["id_b"]) for r in spatial.pairs_within(df, 2.0, key=["name"]).collect()}
+    assert got == {(f"0{i}", f"1{i}") for i in range(100)}
+    reach = spatial.chord(2.0)
+    cells = spatial.with_unit_vector(df).select(spatial.probe_cells(spatial.KEYED_CELL_RADII * reach, reach)).count()
+    assert cells < 5 * len(rows)
