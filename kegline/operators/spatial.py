@@ -9,15 +9,23 @@ antimeridian special cases. Distances are then the exact haversine distance.
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable, Iterator
+from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kegline.functions import nearest
 from kegline.functions.geo import EARTH_RADIUS_KM, haversine_km
 from kegline.operators.topk import top_k_per_group
 from kegline.runtime import cut_lineage
 
-OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+# Ship this module's code with each task, so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def chord(km: float) -> float:
@@ -69,18 +77,34 @@ def pairs_within(points: DataFrame, km: float, key: list[str] | None = None) ->
     return j.select(*key, "id_a", "id_b", d.alias("distance_km")).where(F.col("distance_km") <= km)
 
 
-# Finest cell edge for nearest-neighbour search (as a distance) and the
-# factor between consecutive levels.
-KNN_FINEST_KM = 0.5
-KNN_LEVEL_FACTOR = 2
+# Locations that one task searches at a time, and bits of each coordinate in a tile's order.
+TILE_LOCATIONS = 32_000
+ORDER_BITS = 24
 
 
-def _knn_levels() -> list[float]:
-    """Cell edges (chord lengths) from fine to one that spans the whole sphere."""
-    edges = [chord(KNN_FINEST_KM)]
-    while edges[-1] < 2.0:
-        edges.append(edges[-1] * KNN_LEVEL_FACTOR)
-    return edges
+def _along_curve() -> Column:
+    """Number that interleaves the bits of both coordinates, so that near numbers mean near places."""
+    steps = float((1 << ORDER_BITS) - 1)
+    y = F.floor((F.col("latitude") + 90.0) / 180.0 * steps).cast("long")
+    x = F.floor((F.col("longitude") + 180.0) / 360.0 * steps).cast("long")
+    bit = lambda v, i, to: F.shiftleft(F.shiftright(v, i).bitwiseAND(F.lit(1).cast("long")), to)
+    return sum((bit(x, i, 2 * i) + bit(y, i, 2 * i + 1) for i in range(1, ORDER_BITS)), bit(x, 0, 0) + bit(y, 0, 1))
+
+
+PLACE = "STRUCT<latitude: DOUBLE, longitude: DOUBLE, ids: ARRAY<STRING>>"
+PLACE_TYPES = {"latitude": pa.float64(), "longitude": pa.float64(), "ids": pa.list_(pa.string())}
+
+
+def _places(table: pa.Table) -> np.ndarray:
+    return nearest.unit_vectors(table["latitude"].to_numpy(), table["longitude"].to_numpy())
+
+
+def _found(points: pa.Table, of: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+    """For each of ``n`` queries the list of its found places."""
+    taken = points.select(["latitude", "longitude", "ids"]).take(pa.array(rows)).combine_chunks()
+    columns = [taken[c].cast(t).combine_chunks() for c, t in PLACE_TYPES.items()]
+    values = pa.StructArray.from_arrays(columns, list(PLACE_TYPES))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(n + 1)), pa.int32()), values)
 
 
 def nearest_neighbours(points: DataFrame, k: int = 3) -> DataFrame:
@@ -88,60 +112,52 @@ def nearest_neighbours(points: DataFrame, k: int = 3) -> DataFrame:
 
     Ties are broken by neighbour id. Points sharing exact coordinates are first
     collapsed to one location keeping only its ``k + 1`` smallest ids, since no
-    query needs more from one location; a location with more than ``k``
-    members answers its members from its own ids at distance 0.
-
-    Every other point is searched once, at a level chosen from cell counts:
-    if the point's own cell at level L holds ``k + 1`` candidates, those lie
-    within one cell diagonal (sqrt(3) edges), which is inside the radius that
-    the 27 cells around the point guarantee at level L + 1 (2 edges). So the
-    true ``k`` nearest are among the candidates found at L + 1, and ranking
-    the candidates is exact - one join, no rounds.
+    query needs more from one location.
+
+    Locations are dealt into tiles of neighbours. Each is first searched in its
+    own tile, which tells how far its ``k + 1`` nearest locations, itself
+    included, can be away. Only tiles that begin within that distance are asked
+    as well, so most locations are looked up once, however dense they lie.
     """
     loc_key = ["latitude", "longitude"]
-    sizes = points.groupBy(*loc_key).agg(F.count("*").alias("m"))
-    smallest = top_k_per_group(points.select("id", *loc_key), loc_key, [F.asc("id")], k + 1, rank_col="_r").drop("_r")
-    reps = cut_lineage(smallest.join(sizes, loc_key))  # <= k+1 ids per location
-
-    # Crowded locations: answers at distance 0 from the location's own ids.
-    crowded_members = points.join(sizes.where(F.col("m") > k), loc_key)
-    own = crowded_members.alias("q").join(reps.alias("c"), loc_key).where(F.col("q.id") != F.col("c.id"))
-    own = own.select(F.col("q.id").alias("id"), F.col("c.id").alias("neighbor_id"), F.lit(0.0).alias("distance_km"))
-    crowded_answers = top_k_per_group(own, ["id"], [F.asc("distance_km"), F.asc("neighbor_id")], k)
-
-    edges = _knn_levels()
-    top = len(edges) - 1
-    cand = with_unit_vector(reps.select("id", *loc_key))
-    level_cells = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("level"), cell_of(e).alias("cell")) for i, e in enumerate(edges)
-    ])).alias("lc")
-    indexed = cand.select("id", *loc_key, level_cells).select(
-        F.col("id").alias("neighbor_id"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lon_b"),
-        "lc.level", "lc.cell",
-    )
-    counts = indexed.groupBy("level", "cell").agg(F.count("*").alias("n"))
-    full = indexed.join(counts, ["level", "cell"]).where(F.col("n") >= k + 1)
-    first_full = full.groupBy(F.col("neighbor_id").alias("id")).agg(F.min("level").alias("_l"))
-    queries = reps.where(F.col("m") <= k).select("id", *loc_key)
-    q = queries.join(first_full, "id", "left").select(
-        "id", *loc_key, F.least(F.coalesce(F.col("_l") + 1, F.lit(top)), F.lit(top)).alias("level")
-    )
-    probe = F.explode(F.array(*[
-        F.struct((F.col("_bx") + dx).alias("cx"), (F.col("_by") + dy).alias("cy"), (F.col("_bz") + dz).alias("cz"))
-        for dx, dy, dz in OFFSETS
-    ]))
-    edge_of_level = F.element_at(F.array(*[F.lit(e) for e in edges]), F.col("level") + 1)
-    probes = with_unit_vector(q).select(
-        "id", *loc_key, "level",
-        F.floor(F.col("_x") / edge_of_level).alias("_bx"), F.floor(F.col("_y") / edge_of_level).alias("_by"),
-        F.floor(F.col("_z") / edge_of_level).alias("_bz"),
-    ).select("id", *loc_key, "level", probe.alias("cell"))
-    j = probes.join(indexed, ["level", "cell"]).where(F.col("id") != F.col("neighbor_id"))
-    d = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat_b"), F.col("lon_b"))
-    found = top_k_per_group(
-        j.select("id", "neighbor_id", d.alias("distance_km")), ["id"], [F.asc("distance_km"), F.asc("neighbor_id")], k
-    )
-    return crowded_answers.unionByName(found).select("id", F.col("rank").cast("int"), "neighbor_id", "distance_km")
+    points = points.where(F.col("id").isNotNull())
+    smallest = top_k_per_group(points.select("id", *loc_key), loc_key, [F.asc("id")], k + 1, rank_col="_r")
+    places = cut_lineage(smallest.groupBy(*loc_key).agg(F.collect_list("id").alias("ids")))
+    n_tiles = math.ceil(places.count() / TILE_LOCATIONS) or 1
+    tiled = cut_lineage(places.withColumn("_at", _along_curve()).repartitionByRange(n_tiles, "_at").select(
+        *loc_key, "ids", F.spark_partition_id().alias("tile")))
+    sides = [f(c).alias(f"{f.__name__}{c}") for f in (F.min, F.max) for c in ("_x", "_y", "_z")]
+    boxes = np.array([list(r) for r in with_unit_vector(tiled).groupBy("tile").agg(*sides).collect()]).reshape(-1, 7)
+    tiles, low, high = boxes[:, 0].astype(np.int32), boxes[:, 1:4], boxes[:, 4:]
+
+    def search_own(table: pa.Table) -> pa.Table:
+        xyz, own = _places(table), table["tile"][0].as_py()
+        of, rows, reach = nearest.nearest(xyz, xyz, k + 1, np.full(len(xyz), np.inf))
+        asked = []
+        for at in range(0, len(xyz), 4096):
+            near = nearest.gaps(xyz[at:at + 4096], low, high) <= nearest.with_slack(reach[at:at + 4096])[:, None]
+            asked += [tiles[row & (tiles != own)] for row in near]
+        return pa.table({"latitude": table["latitude"], "longitude": table["longitude"], "reach": reach,
+                         "found": _found(table, of, rows, len(xyz)), "tiles": pa.array(asked, pa.list_(pa.int32()))})
+
+    def search_other(asking: pa.Table, table: pa.Table) -> pa.Table:
+        of, rows, _ = nearest.nearest(_places(asking), _places(table), k + 1, asking["reach"].to_numpy())
+        return pa.table({"latitude": asking["latitude"], "longitude": asking["longitude"], "found": _found(table, of, rows, len(asking))})
+
+    answer = f"latitude DOUBLE, longitude DOUBLE, found ARRAY<{PLACE}>"
+    own = cut_lineage(tiled.groupBy("tile").applyInArrow(
+        search_own, f"latitude DOUBLE, longitude DOUBLE, reach DOUBLE, found ARRAY<{PLACE}>, tiles ARRAY<INT>"))
+    asking = own.select(*loc_key, "reach", F.explode("tiles").alias("tile"))
+    others = asking.groupBy("tile").cogroup(tiled.groupBy("tile")).applyInArrow(search_other, answer)
+    found = own.select(*loc_key, "found").unionByName(others.where(F.size("found") > 0)).groupBy(*loc_key).agg(
+        F.flatten(F.collect_list("found")).alias("found"))
+
+    near = F.flatten(F.transform("found", lambda p: F.transform(p["ids"], lambda i: F.struct(
+        haversine_km(F.col("latitude"), F.col("longitude"), p["latitude"], p["longitude"]).alias("distance_km"), i.alias("neighbor_id")))))
+    ranked = points.select("id", *loc_key).join(found.select(*loc_key, F.array_sort(near).alias("near")), loc_key)
+    others_only = F.slice(F.filter("near", lambda n: n["neighbor_id"] != F.col("id")), 1, k)
+    return ranked.select("id", F.posexplode(others_only).alias("_at", "_n")).select(
+        "id", (F.col("_at") + 1).cast("int").alias("rank"), "_n.neighbor_id", "_n.distance_km")
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -127,6 +127,31 @@ def test_duplicate_clusters_brute_force(spark, folder):
     assert got == expected
 
 
+@pytest.mark.parametrize("tile", [40, 32_000])
+def test_nearest_neighbours_across_tiles(spark, monkeypatch, tile):
+    # Made-up points: a dense town, a thin spread over the globe, shared places, both sides of the antimeridian.
+    from kegline.operators import spatial
+
+    monkeypatch.setattr(spatial, "TILE_LOCATIONS", tile)
+    rng = np.random.default_rng(5)
+    town = np.round(rng.normal([48.1, 11.5], 0.001, (200, 2)), 6)
+    globe = np.stack([rng.uniform(-90, 90, 150), rng.uniform(-180, 180, 150)], axis=1)
+    line = np.stack([rng.uniform(-1, 1, 40), np.where(rng.random(40) < 0.5, 179.99, -179.99)], axis=1)
+    places = np.concatenate([town, globe, line, np.repeat(town[:2], 7, axis=0)])
+    rows = [(f"p{i:04d}", float(a), float(b)) for i, (a, b) in enumerate(places)]
+    df = spark.createDataFrame(rows, "id STRING, latitude DOUBLE, longitude DOUBLE")
+    got = {}
+    for r in spatial.nearest_neighbours(df, 3).orderBy("id", "rank").collect():
+        got.setdefault(r["id"], []).append((r["rank"], r["neighbor_id"], r["distance_km"]))
+    d = _dist_matrix(df.toPandas())
+    for i, (name, _, _) in enumerate(rows):
+        expected = sorted((d[i, j], rows[j][0]) for j in range(len(rows)) if j != i)[:3]
+        assert [r for r, _, _ in got[name]] == [1, 2, 3]
+        assert np.allclose([x for _, _, x in got[name]], [x for x, _ in expected], rtol=1e-6, atol=1e-6)
+        if expected[-1][0] == 0:
+            assert [n for _, n, _ in got[name]] == [n for _, n in expected]
+
+
 def test_keyed_points_look_into_few_cells(spark):
     # Made-up points: pairs of the same name about 1.5 km apart all over the globe.
     from kegline.operators import spatial
