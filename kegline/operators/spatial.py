@@ -184,14 +184,36 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             return labels
 
 
+# Parts of a degree in which coordinates are summed. Sums are kept in two halves, which cannot overflow.
+UNITS = 10**15
+LOW_BITS = 30
+SUM_COLUMNS = ["cluster", "n", "la_high", "la_low", "lo_high", "lo_low"]
+
+
+def _cluster_sums(centres: list) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per batch and nearest centre, the number of points and the sums of their coordinates."""
+    at = np.array(centres)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            latitude, longitude, la, lo = (c.to_numpy() for c in batch.columns)
+            nearest_centre = ((latitude[:, None] - at[:, 0]) ** 2 + (longitude[:, None] - at[:, 1]) ** 2).argmin(axis=1)
+            per = lambda v: np.bincount(nearest_centre, v, len(at)).astype(np.int64)
+            low = (1 << LOW_BITS) - 1
+            sums = [np.arange(len(at)), per(None), per(la >> LOW_BITS), per(la & low), per(lo >> LOW_BITS), per(lo & low)]
+            used = sums[1] > 0
+            yield pa.record_batch([pa.array(v[used]) for v in sums], names=SUM_COLUMNS)
+
+    return add
+
+
 def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7) -> tuple[DataFrame, list]:
     """Lloyd's algorithm on (latitude, longitude) as plane coordinates, run to a fixed point.
 
     Starts from Spark ML's k-means|| centres, then repeats assignment and
-    re-centring until the centroids repeat. Coordinates are summed as decimals,
-    so the means do not depend on the order in which tasks finish. Assignment is
-    an expression over the ``k`` centroids (a bounded literal), so each round is
-    one aggregate.
+    re-centring until the centroids repeat. Coordinates are summed as whole
+    numbers, so the means do not depend on the order in which tasks finish. Each
+    round is one pass that adds up the points of each centroid.
     Empty clusters are re-seeded with the point farthest from its centroid.
     Returns (points with ``cluster``, centroids list of (lat, lon)).
     """
@@ -202,14 +224,15 @@ def kmeans_fixed_point(points: DataFrame, k: int, seed: int = 7) -> tuple[DataFr
     feats = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(feats)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    total = lambda c: F.sum(F.col(c).cast("decimal(28,15)"))
+    units = lambda c: (F.col(c).cast("decimal(28,15)") * F.lit(UNITS).cast("decimal(16,0)")).cast("long")
+    flat = cut_lineage(pts.select("latitude", "longitude", units("latitude").alias("la"), units("longitude").alias("lo")))
+    total = lambda r, c: float(Decimal((r[f"{c}_high"] << LOW_BITS) + r[f"{c}_low"]) / UNITS)
     seen = set()
     while True:
         assigned = assign_nearest(pts, centres)
-        stats = assigned.groupBy("cluster").agg(
-            total("latitude").alias("la"), total("longitude").alias("lo"), F.count("*").alias("n")
-        ).collect()
-        means = {r["cluster"]: (float(r["la"]) / r["n"], float(r["lo"]) / r["n"]) for r in stats}
+        sums = flat.mapInArrow(_cluster_sums(centres), ", ".join(f"{c} BIGINT" for c in SUM_COLUMNS))
+        stats = sums.groupBy("cluster").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS[1:]]).collect()
+        means = {r["cluster"]: (total(r, "la") / r["n"], total(r, "lo") / r["n"]) for r in stats}
         new = [means.get(i) for i in range(len(centres))]
         empty = [i for i, c in enumerate(new) if c is None]
         if empty:

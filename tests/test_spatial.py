@@ -163,3 +163,20 @@ def test_keyed_points_look_into_few_cells(spark):
     reach = spatial.chord(2.0)
     cells = spatial.with_unit_vector(df).select(spatial.probe_cells(spatial.KEYED_CELL_RADII * reach, reach)).count()
     assert cells < 5 * len(rows)
+
+
+def test_cluster_sums_are_exact():
+    # Made-up coordinates whose sums in floating point would depend on their order.
+    import pyarrow as pa
+
+    from kegline.operators import spatial
+
+    rng = np.random.default_rng(3)
+    places = rng.uniform(-90, 90, (1000, 2))
+    whole = [[int(v * 10**7) * 10**8 for v in column] for column in places.T]
+    batch = pa.record_batch([pa.array(places[:, 0]), pa.array(places[:, 1]), *map(pa.array, whole)], names=["latitude", "longitude", "la", "lo"])
+    (sums,) = spatial._cluster_sums([(-50.0, 0.0), (50.0, 0.0), (500.0, 500.0)])([batch])
+    rows = sums.to_pylist()
+    assert [r["cluster"] for r in rows] == [0, 1] and sum(r["n"] for r in rows) == 1000
+    for name, column in zip(("la", "lo"), whole):
+        assert sum((r[f"{name}_high"] << spatial.LOW_BITS) + r[f"{name}_low"] for r in rows) == sum(column)
