@@ -8,10 +8,11 @@ all that can be reached over links.
    further, however many there are.
 2. Each class gets 128 MinHash samples. Four at a time they name 32 buckets.
    Classes with similarity 0.75 share a bucket in all but 5 of a million cases.
-3. In each bucket all members are compared with four leaders, and those still
-   apart with the member that meets most others over all buckets. In a group of
-   edited copies that is the one nearest to the original. So a bucket of
-   thousands of near copies needs a few comparisons for each member. Members
+3. In each bucket all members are compared with the member that meets most
+   others over all buckets, and those still apart with four leaders. In a group of
+   edited copies the first is the one nearest to the original, in nearly every
+   bucket the same. So each of thousands of near copies needs a few comparisons
+   and has a few links, however many buckets they share. Members
    that are still apart are joined by their rarest shingles: a set must share one
    of the rarest quarter of its shingles with any set as similar as 0.75, early
    enough to leave room for the rest. Texts that only share a common passage do
@@ -276,6 +277,16 @@ def _components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``labels`` after more ``links``. Only the labels that these join are gone through again."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    known = corpus.stored(labels.unionByName(ends.withColumn("label", F.col("class"))).groupBy("class").agg(F.min("label").alias("label")))
+    side = lambda name: known.select(F.col("class").alias(name), F.col("label").alias(f"_{name}"))
+    between = links.join(side("a"), "a").join(side("b"), "b").where("_a != _b").select(*_ordered(F.col("_a"), F.col("_b"))).distinct()
+    further = _components(between).select(F.col("class").alias("label"), F.col("label").alias("_next"))
+    return corpus.stored(known.join(further, "label", "left").select("class", F.coalesce("_next", "label").alias("label")))
+
+
 def _still_apart(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows (bucket, class, n) of buckets whose members have several labels, with their labels."""
     placed = members.join(labels, "class", "left").select("bucket", "class", "n", F.coalesce("label", "class").alias("label"))
@@ -301,6 +312,14 @@ def pairs_with_centre(members: DataFrame) -> DataFrame:
     return met.select(*_ordered(F.col("_centre.class"), F.col("class"))).distinct()
 
 
+def with_leaders(members: DataFrame) -> DataFrame:
+    """The rows (bucket, class, label, n) with up to four ``leaders`` (class, label) of their bucket."""
+    member = F.struct("class", "label")
+    drawn = lambda seed: F.min_by(member, F.xxhash64("class", F.lit(seed)))
+    leaders = members.groupBy("bucket").agg(F.array_distinct(F.array(F.min(member), F.max(member), drawn(1), drawn(2))).alias("leaders"))
+    return members.join(leaders, "bucket")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The group of every document row.
 
@@ -317,26 +336,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     compare = _Comparer(docs, classes)
 
     members = classes.select("class", F.explode("bands").alias("bucket"))
-    drawn = lambda seed: F.min_by("class", F.xxhash64("class", F.lit(seed)))
-    leaders = members.groupBy("bucket").agg(
-        F.array_distinct(F.array(F.min("class"), F.max("class"), drawn(1), drawn(2))).alias("leaders"), F.count("*").alias("n")
-    ).where("n > 1")
-    shared = corpus.stored(members.join(leaders, "bucket"))
-    stars = shared.select("class", F.explode("leaders").alias("leader")).where("class != leader").select(
-        *_ordered(F.col("leader"), F.col("class"))).distinct()
-    links = compare.links(stars)
-    labels = _components(links)
-
-    # Leaders have met all members of their bucket. The others may still have links among them.
-    others = shared.where("n > 2 and not array_contains(leaders, class)").select("bucket", "class", "n")
-    for pairs in (pairs_with_centre, lambda apart: pairs_by_rare_shingles(_with_sets(compare, apart))):
-        apart = _still_apart(others, labels)
-        if not apart.limit(1).count():
-            break
-        more = compare.links(pairs(apart))
-        if more.limit(1).count():
-            links = links.unionByName(more)
-            labels = _components(links)
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = corpus.stored(members.join(sizes, "bucket").select("bucket", "class", "n"))
+    labels = _components(compare.links(pairs_with_centre(shared.withColumn("label", F.col("class")))))
+
+    # The centre has met all members of its bucket. The others may still have links among them.
+    led = corpus.stored(with_leaders(_still_apart(shared.where("n > 2"), labels)))
+    met = led.select("class", "label", F.explode("leaders").alias("_leader")).where("label != _leader.label")
+    labels = _joined(labels, compare.links(met.select(*_ordered(F.col("_leader.class"), F.col("class"))).distinct()))
+
+    # So have the leaders.
+    others = led.where("not array_contains(leaders.class, class)").select("bucket", "class", "n")
+    apart = _still_apart(others, labels)
+    if apart.limit(1).count():
+        labels = _joined(labels, compare.links(pairs_by_rare_shingles(_with_sets(compare, apart))))
     grouped = signed.join(labels, "class", "left")
     return grouped.select("doc_id", "_key_a", "_key_b", "n_shingles", "class", F.coalesce("label", "class").alias("group"))
 

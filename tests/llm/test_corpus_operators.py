@@ -151,6 +151,22 @@ def test_groups_match_brute_force(spark, odd_texts):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(min(g) for g in expected.values())
 
 
+def test_many_near_copies_have_few_links(spark, monkeypatch):
+    rng = random.Random(12)
+    original = prose(rng, 150).split()
+    texts = [" ".join(original)]
+    for i in range(200):
+        words = list(original)
+        words[rng.randrange(150)] = f"edit{i}"
+        texts.append(" ".join(words))
+    followed = []
+    components = near_duplicates._components
+    monkeypatch.setattr(near_duplicates, "_components", lambda links: followed.append(links.count()) or components(links))
+    groups = {r["group"] for r in near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()}
+    assert len(groups) == 1
+    assert sum(followed) < 3 * len(texts)
+
+
 def test_centre_is_the_member_that_meets_most_others(spark):
     rows = [("x", c, c, 4) for c in "abcd"] + [("y", c, c, 3) for c in "bef"] + [("z", "g", "b", 2), ("z", "b", "b", 2)]
     members = spark.createDataFrame(rows, "bucket STRING, class STRING, label STRING, n INT")
