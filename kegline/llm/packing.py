@@ -48,6 +48,8 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 # Pieces numbered by one task at a time; a length with more is split.
 NUMBERED_TOGETHER = 2000
+# Documents whose token ids a task holds at a time.
+ENCODED_TOGETHER = 1000
 
 PIECES_DDL = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
 
@@ -190,7 +192,7 @@ def tokenised_pieces(
         encoding = tiktoken.Encoding(
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens=SPECIAL_TOKENS
         )
-        for batch in batches:
+        for batch in (b.slice(at, ENCODED_TOGETHER) for b in batches for at in range(0, len(b), ENCODED_TOGETHER)):
             columns: list[list] = [[], [], [], [], [], []]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
@@ -240,24 +242,21 @@ def place(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     firsts = sizes.select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
     within = Window.partitionBy("length", "_group").orderBy("doc_id", "piece", "ids_crc32")
     numbered = grouped.withColumn("_nth", F.row_number().over(within) - 1).join(firsts, ["length", "_group"])
-    numbered = numbered.withColumn("sequence_id", F.col("_first") + F.col("_nth")).withColumn("offset", F.lit(0).cast("long"))
 
-    def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("sequence_id BIGINT, offset BIGINT")
+    def look_up(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
         table = np.array(segments, dtype=np.int64).reshape(-1, 4)
-        starts = {s: np.searchsorted(table[:, 0], s) for s in counts}
-        ends = {s: np.searchsorted(table[:, 0], s, "right") for s in counts}
-        for frame in frames:
-            number = frame["sequence_id"].to_numpy()
-            length = frame["length"].to_numpy()
-            at = np.zeros(len(frame), dtype=np.int64)
-            for s in np.unique(length):
-                rows = length == s
-                at[rows] = starts[s] - 1 + np.searchsorted(table[starts[s]:ends[s], 1], number[rows], "right")
-            yield frame.assign(sequence_id=table[at, 2] + number - table[at, 1], offset=table[at, 3])
-
-    columns = [*pieces.columns, "sequence_id", "offset"]
-    out = numbered.select(*columns)
-    return out.mapInPandas(look_up, out.schema)
+        number, length = numbers.to_numpy(), lengths.to_numpy()
+        at = np.zeros(len(number), dtype=np.int64)
+        for s in np.unique(length):
+            rows = length == s
+            start, end = np.searchsorted(table[:, 0], [s, s + 1])
+            at[rows] = start - 1 + np.searchsorted(table[start:end, 1], number[rows], "right")
+        return pd.DataFrame({"sequence_id": table[at, 2] + number - table[at, 1], "offset": table[at, 3]})
+
+    # Only lengths and numbers go through Python. Token ids stay where they are.
+    found = numbered.withColumn("_place", look_up(F.col("length"), F.col("_first") + F.col("_nth")))
+    return found.select(*pieces.columns, "_place.sequence_id", "_place.offset")
 
 
 def pack_documents(

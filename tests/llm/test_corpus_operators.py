@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import textwrap
 from collections import Counter, defaultdict
 
@@ -92,6 +93,14 @@ def test_pieces_rebuild_documents_and_fill_sequences_without_gaps(spark, odd_tex
         assert at <= 1024
 
 
+def test_token_ids_are_placed_without_passing_through_python(spark, odd_texts):
+    packed = packing.pack_documents(documents(spark, odd_texts), keep_ids=True)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" not in plan and "MapInArrow" not in plan
+    given = re.search(r"ArrowEvalPython \[look_up\((.*?)\)#", plan)[1]
+    assert "length" in given and "ids" not in given
+
+
 # ---------------------------------------------------------------- mixing
 
 
