@@ -6,6 +6,8 @@ what an earlier run left there, and returns it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -237,15 +239,20 @@ def merged_directory(spark: SparkSession, data_dir: str, root: str | None = None
     root = root or run_dir(spark, "merged")
     fields = ["name", "brewery_type", "address_1", "city", "state_province", "postal_code", "country", "phone", "website_url"]
     clusters = duplicate_clusters(spark, data_dir).select("id", F.col("cluster_id").alias("_cluster"))
-    rows = cut_lineage(_current(spark, data_dir).select("id", *fields, "latitude", "longitude").join(clusters, "id", "left").withColumn(
-        "_cluster", F.coalesce("_cluster", "id")))
-    first = lambda value, present: F.min_by(value, F.when(present, F.col("id")))
-    point = first(F.struct("latitude", "longitude"), geo.usable()).alias("_point")
-    places = cut_lineage(rows.groupBy("_cluster").agg(
-        F.min("id").alias("brewery_id"), F.sort_array(F.collect_list("id")).alias("merged_ids"), point,
-        *[first(F.col(f), ~text.is_blank(F.col(f))).alias("brewery_name" if f == "name" else f) for f in fields],
-    ).select("brewery_id", "merged_ids", "brewery_name", *fields[1:7], "_point.longitude", "_point.latitude", "phone", "website_url"))
-    ids = places.select(F.explode("merged_ids").alias("id"), "brewery_id")
-    ids.write.mode("overwrite").parquet(f"{root}/ids")
+    rows = cut_lineage(_current(spark, data_dir).select("id", *fields, "latitude", "longitude").join(clusters, "id", "left"))
+
+    def listed(merged_ids: Column, brewery_id: Column, first: Callable[[Column, Column], Column]) -> list[Column]:
+        values = {f: first(F.col(f), ~text.is_blank(F.col(f))).alias("brewery_name" if f == "name" else f) for f in fields}
+        point = first(F.struct("latitude", "longitude"), geo.usable()).alias("_point")
+        return [brewery_id.alias("brewery_id"), merged_ids.alias("merged_ids"), point, *values.values()]
+
+    # A brewery without duplicates is a place as it stands. Only the others are brought together.
+    alone = rows.where("_cluster IS NULL").select(*listed(F.array("id"), F.col("id"), lambda value, present: F.when(present, value)))
+    merged = rows.where("_cluster IS NOT NULL").groupBy("_cluster").agg(*listed(
+        F.sort_array(F.collect_list("id")), F.min("id"), lambda value, present: F.min_by(value, F.when(present, F.col("id"))))).drop("_cluster")
+    places = alone.unionByName(merged).select(
+        "brewery_id", "merged_ids", "brewery_name", *fields[1:7], "_point.longitude", "_point.latitude", "phone", "website_url")
     places.write.mode("overwrite").parquet(f"{root}/places")
+    ids = spark.read.parquet(f"{root}/places").select(F.explode("merged_ids").alias("id"), "brewery_id")
+    ids.write.mode("overwrite").parquet(f"{root}/ids")
     return spark.read.parquet(f"{root}/places")

@@ -37,14 +37,14 @@ def duplicate_clusters(spark: SparkSession, data_dir: str, km: float = 2.0) -> D
     definition and collapse to one node first; only distinct locations are
     paired through the spatial grid.
     """
-    pts = _located(spark, data_dir, "name").select(
+    pts = cut_lineage(_located(spark, data_dir, "name").select(
         "id", "latitude", "longitude", text.name_key(F.col("name")).alias("name_key")
-    ).where(F.col("name_key").isNotNull())
+    ).where(F.col("name_key").isNotNull()))
     loc = ["name_key", "latitude", "longitude"]
     nodes = pts.groupBy(*loc).agg(F.min("id").alias("node"), F.count("*").alias("m"))
-    edges = spatial.pairs_within(
+    edges = cut_lineage(spatial.pairs_within(
         nodes.select(F.col("node").alias("id"), "latitude", "longitude", "name_key"), km, key=["name_key"]
-    ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
     touched = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     linked_nodes = nodes.where(F.col("m") > 1).select("node").unionByName(touched).distinct()
     labels = spatial.connected_components(edges, linked_nodes)

@@ -70,3 +70,8 @@ def test_each_place_is_listed_once(spark, data_dir):
         for field, source in (("brewery_name", "name"), ("phone", "phone"), ("city", "city")):
             values = [v for v in current.loc[r["merged_ids"], source] if not pd.isna(v) and v.strip()]
             assert r[field] == (values[0] if values else None)
+
+
+def test_names_are_compared_once(spark, data_dir):
+    plan = geo_reports.duplicate_clusters(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "parquet" not in plan
