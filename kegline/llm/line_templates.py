@@ -84,11 +84,13 @@ def generalised(docs: DataFrame, lines: DataFrame) -> DataFrame:
     texts = again.join(wanted, "raw").groupBy("raw").agg(F.first("_line").alias("_line"))
     words = texts.join(counts, "raw").select(
         "leaf", "own", "n", "docs", F.posexplode(corpus.words_of(masked("_line"))).alias("place", "word"))
-    words = cut_lineage(words.select("leaf", "own", "n", "docs", "place", F.xxhash64("word").alias("word")))
-    frequent = words.groupBy("leaf", "n", "place", "word").agg(F.sum("docs").alias("_with")).where(
-        F.col("_with") >= documents_needed()).drop("n")
-    found = words.join(frequent, ["leaf", "place", "word"]).groupBy("leaf", "own", "n", "docs").agg(
-        F.sort_array(F.collect_list(F.struct("_with", F.xxhash64("place", "word").alias("word"))), asc=False).alias("_words"))
+    # One number names a word at its place in a leaf, which keeps the many rows narrow.
+    words = cut_lineage(words.select("own", "n", "docs", F.xxhash64("leaf", "place", "word").alias("word")))
+    frequent = words.groupBy("word").agg(F.sum("docs").alias("_with"), F.max("n").alias("n")).where(
+        F.col("_with") >= documents_needed()).select("word", "_with")
+    found = words.select("own", "word").join(frequent, "word").repartition("own").groupBy("own").agg(
+        F.sort_array(F.collect_list(F.struct("_with", "word")), asc=False).alias("_words"))
+    found = found.join(counts.select("own", "leaf", "n", "docs"), "own")
     # As many lines as have the rarest of the words that must be fixed.
     level = F.get("_words", F.ceil(MIN_FIXED_SHARE * F.col("n")).cast("int") - 1)["_with"]
     levelled = found.withColumn("_level", level).where(F.col("_level").isNotNull())
@@ -112,12 +114,16 @@ def _sets_of(docs: DataFrame, pairs: DataFrame, column: Column) -> DataFrame:
     """(row key, column) of the texts on either side of the pairs, from their ``_set``."""
     ends = corpus.stored(pairs.select(*KEY).unionByName(pairs.select("_holder.*")).distinct())
     texts = docs.join(maybe_broadcast(ends, count_if_small(ends) is not None), KEY, "left_semi")
-    return cut_lineage(_with_shingles(texts).select(*KEY, column.alias("_x")).dropDuplicates(KEY))
+    return _with_shingles(texts).select(*KEY, column.alias("_x")).dropDuplicates(KEY)
 
 
 def _both_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """The pairs with their facts, ``_x`` and the holder's ``_y``."""
-    return pairs.join(facts, KEY).join(facts.select(F.struct(*KEY).alias("_holder"), F.col("_x").alias("_y")), "_holder")
+    """The pairs with their facts, ``_x`` and the holder's ``_y``.
+
+    Both joins are on the columns by which the facts are already dealt out, so these are shuffled once for both.
+    """
+    held = facts.select(F.col("_key_a").alias("_a"), F.col("_key_b").alias("_b"), F.col("_x").alias("_y"))
+    return pairs.join(facts, KEY).join(held, (F.col("_holder._key_a") == F.col("_a")) & (F.col("_holder._key_b") == F.col("_b"))).drop("_a", "_b")
 
 
 def _likeness(a: Column, b: Column) -> Column:
@@ -130,20 +136,21 @@ def copies_of_holders(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (row key, _holder) whose texts are near duplicates.
 
     A text keeps the shingles whose hash is divisible by 2^level, where the level follows from
-    their number. Two texts are compared at the higher level of both.
+    their number. Two texts are compared at the higher level of both. The lower half of a hash
+    is enough to tell so few shingles apart. Pairs at the limit are compared in full.
     """
     pairs = corpus.stored(pairs)
     size = F.size("_set")
     level = F.greatest(F.floor(F.log2(size / SAMPLE)), F.lit(0)).cast("int")
-    samples = _sets_of(docs, pairs, F.struct(size.alias("size"), level.alias("level"), F.transform(F.array(level), lambda v: F.filter(
-        "_set", lambda x: F.pmod(x, F.pow(F.lit(2.0), v).cast("long")) == 0))[0].alias("items")))
+    samples = _sets_of(docs, pairs, F.struct(size.alias("size"), level.alias("level"), F.transform(F.array(level), lambda v: F.transform(F.filter(
+        "_set", lambda x: F.pmod(x, F.pow(F.lit(2.0), v).cast("long")) == 0), lambda x: x.bitwiseAND(F.lit(2**31 - 1)).cast("int")))[0].alias("items")))
     sized = _both_sides(pairs, samples).where(
         100 * F.least("_x.size", "_y.size") >= MIN_SIMILARITY_PERCENT * F.greatest("_x.size", "_y.size"))
     step = F.pow(F.lit(2.0), F.greatest("_x.level", "_y.level")).cast("long")
     reduced = lambda side: F.when(F.col(f"{side}.level") == F.greatest("_x.level", "_y.level"), F.col(f"{side}.items")).otherwise(
         F.filter(F.col(f"{side}.items"), lambda x: F.pmod(x, F.col("_step")) == 0))
     judged = sized.withColumn("_step", step).select(*KEY, "_holder", (F.col("_step") == 1).alias("_whole"), _likeness(reduced("_x"), reduced("_y")).alias("_percent"))
-    doubt = F.when(F.col("_whole"), 0).otherwise(DOUBT_PERCENT)
+    doubt = F.when(F.col("_whole"), 1).otherwise(DOUBT_PERCENT)
     judged = corpus.stored(judged.where(F.col("_percent") >= MIN_SIMILARITY_PERCENT - doubt).withColumn(
         "_sure", F.col("_percent") >= MIN_SIMILARITY_PERCENT + doubt).select(*KEY, "_holder", "_sure"))
     unsure = judged.where("not _sure").select(*KEY, "_holder")

@@ -412,3 +412,17 @@ def test_quality_model_on_held_out_documents(spark):
 ])
 def test_empty_table_gives_no_rows(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_samples_are_dealt_out_once_for_both_sides_of_a_pair(spark):
+    texts = spark.range(50).selectExpr("id AS _key_a", "1 AS _key_b", "array(id) AS _x")
+    pairs = spark.range(50).selectExpr("id AS _key_a", "1 AS _key_b", "struct(id % 5 AS _key_a, 1 AS _key_b) AS _holder")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        met = line_templates._both_sides(pairs, texts.dropDuplicates(line_templates.KEY))
+        plan = met._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["_x"][0], r["_y"][0]) for r in met.collect()) == [(i, i % 5) for i in range(50)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert plan.count("Exchange hashpartitioning") == 4  # pairs for either side, and the same one of the texts twice
