Find upserts and deletes of a crawl merge in one pass (silver_upsert_merge)

Symptom: Merging crawls shuffled every brewery version twice on the way to the change log.
Evidence: Upserts and deletes were two branches of a union. They read different columns, so Spark shuffled and sorted the versions once for each: 112 and 117 MB over 1.02 million records.
Fix: One window pass marks the versions that were upserted or are deleted by the next crawl. Only those are turned into log rows. brewery_history_scd2 uses the same code; it was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 606 -> 471 s, shuffle 4.94 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.70 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2341 -> 1743 s, shuffle 31.94 -> 22.24 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 4.22 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 671 -> 540 s, shuffle 5.62 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.89 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -36,20 +36,23 @@ def _changes_ddl(fields: list[str]) -> str:
 
 
 def _changes(listed: DataFrame, crawls: DataFrame, fields: list[str]) -> DataFrame:
-    """What each crawl changed against the one before it at its endpoint.
+    """What each of ``crawls`` changed against the one before it at its endpoint.
 
-    ``listed`` has the versions of the crawls and of those before them.
+    ``listed`` has the versions of the crawls and of those before them. A version can give
+    two changes: its own upsert, and the delete by the next crawl. Both come from one window
+    pass, so the versions are shuffled once.
     """
     v = H.with_neighbours(listed, fields)
     changed = F.lit(False)
     for f in fields:
         changed = changed | H.differs(f)
-    upserts = v.where(F.col("_prev_seq").isNull() | ~H.listed_in_previous() | changed).select(
-        "id", "endpoint", F.lit("upsert").alias("op"), "started_at", *fields, "crawl_id")
-    ends = crawls.select(F.col("crawl_id").alias("next_crawl_id"), F.col("started_at").alias("_ended"))
-    deletes = v.where(H.removed_next()).join(ends, "next_crawl_id").select(
-        "id", "endpoint", F.lit("delete").alias("op"), F.col("_ended").alias("started_at"), *fields, F.col("next_crawl_id").alias("crawl_id"))
-    return upserts.unionByName(deletes)
+    v = v.withColumns({
+        "_upsert": F.col("_prev_seq").isNull() | ~H.listed_in_previous() | changed, "_delete": H.removed_next(),
+    }).where("_upsert OR _delete")
+    ops = F.array(F.when(F.col("_upsert"), "upsert"), F.when(F.col("_delete"), "delete"))
+    by = F.when(F.col("op") == "delete", F.col("next_crawl_id")).otherwise(F.col("crawl_id"))
+    changes = v.withColumn("op", F.explode(ops)).where("op IS NOT NULL").select("id", "endpoint", "op", *fields, by.alias("crawl_id"))
+    return changes.join(crawls, "crawl_id").select("id", "endpoint", "op", "started_at", *fields, "crawl_id")
 
 
 def merge_crawls(spark: SparkSession, root: str, records: DataFrame, crawl_runs: DataFrame, fields: list[str]) -> int:
@@ -68,8 +71,7 @@ def merge_crawls(spark: SparkSession, root: str, records: DataFrame, crawl_runs:
     compared = new.select("crawl_id").union(new.select("prev_crawl_id").where("prev_crawl_id IS NOT NULL")).distinct()
     listed = H.listed_versions(restrict_to(records, "crawl_id", compared, seq.small), seq, fields)
     small = count_if_small(new) is not None
-    log = _changes(listed, maybe_broadcast(new.select("crawl_id", "started_at"), small), fields).join(
-        maybe_broadcast(new.select("crawl_id"), small), "crawl_id", "left_semi")
+    log = _changes(listed, maybe_broadcast(new.select("crawl_id", "started_at"), small), fields)
     crawls = [r[0] for r in new.select("crawl_id").collect()] if small else None
     write_table(log.hint("rebalance", "crawl_id"), f"{root}/changes", partition_by="crawl_id", values=crawls or [])
     new.select("crawl_id", "prev_crawl_id").coalesce(1).write.mode("append").parquet(f"{root}/merged")

@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from kegline.operators import history
+from kegline.operators.crawls import crawl_sequence
 from kegline.plans import layers, merges
 from kegline.sources.files import exists, read_table, read_table_or_empty, write_table
 
@@ -115,3 +117,14 @@ def test_unchanged_rows_are_not_written_and_a_late_crawl_is_fitted_in(spark, tmp
     assert log() == {(1, "upsert", "a"), (1, "upsert", "b"), (3, "upsert", "a"), (3, "delete", "b"), (3, "upsert", "c"),
                      (5, "upsert", "b"), (5, "delete", "c")}
     assert {(r["id"], r["crawl_id"]) for r in merges.current_table(spark, root).collect()} == {("a", 3), ("b", 5)}
+
+
+def test_changes_come_from_one_pass_over_the_versions(spark):
+    records, runs = landed(spark, {1: {"a": None, "b": "B"}, 2: {"a": None, "b": "B2"}, 3: {"a": "A"}, 4: {}})
+    seq = crawl_sequence(records.union(records), runs)  # every row landed twice
+    versions = history.listed_versions(records.union(records), seq, merges.MERGE_FIELDS)
+    log = merges._changes(versions, runs.select("crawl_id", "started_at"), merges.MERGE_FIELDS)
+    assert sorted(((r["crawl_id"], r["started_at"].day, r["op"], r["id"], r["name"]) for r in log.collect()), key=str) == [
+        (1, 1, "upsert", "a", None), (1, 1, "upsert", "b", "B"), (2, 2, "upsert", "b", "B2"), (3, 3, "delete", "b", "B2"), (3, 3, "upsert", "a", "A")]
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [id#") == 1
