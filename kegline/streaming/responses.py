@@ -11,13 +11,13 @@ them with a late ``fetched_at`` to advance event time at the end of input
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kegline.functions import body as B
 from kegline.sources import tables
-from kegline.sources.files import read_table, write_table
+from kegline.sources.files import exists, read_table, write_table
 
 RESPONSE_DDL = tables.RESPONSE_DDL
 RECORD_DDL = tables.RECORD_DDL
@@ -175,30 +175,36 @@ def ingest_stream(stream: DataFrame, crawl_runs: DataFrame, root: str, checkpoin
     """Keep the bronze rows of every complete crawl chain at ``root``/bronze.
 
     Every micro-batch appends its responses to ``root/seen`` (partitioned by
-    crawl), then re-judges only the chains the batch touched, from everything
-    seen for them so far, and writes the rows of complete chains, one partition
-    per chain. A late response may change a chain that was written before: a
-    higher attempt then counts, and a chain that it breaks is taken back. Writing
-    a chain replaces its partition, so neither that nor a batch replayed after a
-    failure can repeat rows.
+    crawl) with the facts that judge their pages, so no body is judged again in
+    a later batch. Then it re-judges only the chains the batch touched, from
+    everything seen for them so far, and writes the rows of complete chains, one
+    partition per chain. A late response may change a chain that was written
+    before: a higher attempt then counts, and a chain that it breaks is taken
+    back. Writing a chain replaces its partition, so neither that nor a batch
+    replayed after a failure can repeat rows. Where ``root/seen`` already holds
+    responses without those facts, it goes on without them.
     """
     from kegline.operators import responses as R
     from kegline.plans.layers import bronze_lines, write_bronze
 
-    from kegline.runtime import cut_lineage
+    from kegline.runtime import cut_lineage, maybe_broadcast
 
     spark = stream.sparkSession
     resolved = R.crawl_chains(crawl_runs)
     chains = R.Chains(cut_lineage(resolved.members), resolved.small)  # resolved once for all batches
     members = chains.members.select("crawl_id", "chain_id")
+    plain = exists(spark, f"{root}/seen") and "is_data" not in spark.read.parquet(f"{root}/seen").columns
+    ddl = RESPONSE_DDL if plain else f"{RESPONSE_DDL}, {R.FLAGS_DDL}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         real = batch.where(F.col("response_id").isNotNull())
-        real.write.mode("append").partitionBy("crawl_id").parquet(f"{root}/seen")
-        touched = real.select("crawl_id").distinct().join(members, "crawl_id").select("chain_id").distinct()
-        crawls = [(r["chain_id"], r["crawl_id"]) for r in members.join(touched, "chain_id", "left_semi").collect()]
+        logged = Observation()  # tells the crawls while the batch is stored, so it is read once
+        stored = (real if plain else R.with_flags(real)).observe(logged, F.collect_set("crawl_id").alias("crawls"))
+        stored.write.mode("append").partitionBy("crawl_id").parquet(f"{root}/seen")
+        touched = members.where(F.col("crawl_id").isin(logged.get["crawls"])).select("chain_id")
+        crawls = [(r["chain_id"], r["crawl_id"]) for r in members.join(maybe_broadcast(touched, chains.small), "chain_id", "left_semi").collect()]
         if crawls:
-            seen = read_table(spark, f"{root}/seen", RESPONSE_DDL).where(F.col("crawl_id").isin([c for _, c in crawls]))
+            seen = read_table(spark, f"{root}/seen", ddl).where(F.col("crawl_id").isin([c for _, c in crawls]))
             lines, _ = bronze_lines(spark, seen, crawl_runs, chains)
             write_bronze(lines, f"{root}/bronze", chain_ids=sorted({c for c, _ in crawls}))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.sql import functions as F
+
 from kegline.sources import tables
 from kegline.streaming import responses as S
 
@@ -80,3 +82,44 @@ def test_ingest_counts_late_attempts_of_written_chains(spark, tmp_path):
     assert run("a", first) == [(7, 0, "old"), (8, 0, "x")]
     assert run("b", [(5, 7, 0, 2, 200, '[{"id": "new"}]')]) == [(7, 0, "new"), (8, 0, "x")]
     assert run("c", [(6, 7, 0, 3, 500, None)]) == [(8, 0, "x")]
+
+
+def test_ingest_reads_a_batch_once_and_judges_no_body_again(spark, tmp_path):
+    from kegline.operators import responses as R
+    from kegline.plans import layers
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    runs = spark.createDataFrame([(7, 0, None, T0)], "crawl_id BIGINT, start_page BIGINT, resumed_from BIGINT, started_at TIMESTAMP")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(crawl):
+        reads.add(1)
+        return crawl
+
+    # Made-up responses: a key that comes twice, a missing body, a crawl that is not in the log, a row without a response.
+    bodies = [(1, 7, 0, '[{"id": "a", "id": "b"}]'), (2, 7, 1, None), (3, 9, 0, "[1"), (None, None, None, None)]
+    first = [(i, c, p, 1, 200, b, None, None, T0, T0, 1) for i, c, p, b in bodies]
+    for name, rows in (("a", first), ("b", first[:2]), ("c", first[3:])):
+        _drop(spark, src, name, rows)
+    stream = S.read_stream(spark, src, S.RESPONSE_DDL).withColumn("crawl_id", F.udf(counted, "bigint").asNondeterministic()("crawl_id"))
+    S.ingest_stream(stream, runs, out, f"{out}/ck")
+    assert [(r["crawl_id"], r["page"], r["id"]) for r in layers.read_bronze(spark, f"{out}/bronze").collect()] == [(7, 0, "b")]
+    assert reads.value <= 7
+    stored = spark.read.parquet(f"{out}/seen")
+    assert "body" not in R.attempt_flags(stored)._jdf.queryExecution().executedPlan().toString()
+    facts = {r["response_id"]: (r["is_empty"], r["is_data"], r["json_type"]) for r in R.attempt_flags(stored).collect()}
+    assert facts == {1: (False, True, "array"), 2: (True, False, None), 3: (False, False, None)}
+
+
+def test_ingest_goes_on_with_responses_stored_without_facts(spark, tmp_path):
+    from kegline.plans import layers
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    runs = spark.createDataFrame([(7, 0, None, T0)], "crawl_id BIGINT, start_page BIGINT, resumed_from BIGINT, started_at TIMESTAMP")
+    # Made-up responses: a page with one record, then the end of the crawl in two attempts.
+    page, end, again = [(i, 7, p, i, 200, b, None, None, T0, T0, 1) for i, p, b in ((1, 0, '[{"id": "a"}]'), (2, 1, "[]"), (3, 1, "[]"))]
+    spark.createDataFrame([page], tables.RESPONSE_DDL).write.partitionBy("crawl_id").parquet(f"{out}/seen")
+    for name, row in (("a", end), ("b", again)):
+        _drop(spark, src, name, [row])
+        S.ingest_stream(S.read_stream(spark, src, S.RESPONSE_DDL), runs, out, f"{out}/ck")
+        assert [r["id"] for r in layers.read_bronze(spark, f"{out}/bronze").collect()] == ["a"]
